@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.operators.iterate import RoundLimitExceeded, materialize
+from edgewise.operators.iterate import RoundLimitExceeded, discard, materialize
 
 
 def _star_fingerprint(e: DataFrame) -> tuple[int, int]:
@@ -70,7 +70,8 @@ def weakly_connected_components(
             .unionByName(small_min.select("a", F.col("m").alias("b")))
             .distinct()
         )
-        e = materialize(small)
+        old, e = e, materialize(small)
+        discard(old)
         cur = _star_fingerprint(e)
         if cur == prev:
             break
@@ -108,13 +109,19 @@ def _propagate_min(
         )
         improved = materialize(improved)
         if improved.isEmpty():
+            discard(improved, active if active is not labels else None)
             return cur
+        old = cur
         cur = materialize(
             cur.join(improved, "node_id", "left").select(
                 "node_id", "cls", *[c for c in cur.columns if c not in ("node_id", "cls", label)],
                 F.coalesce(F.col("v"), F.col(label)).alias(label),
             )
         )
+        if old is not labels:
+            discard(old)
+        if active is not labels:
+            discard(active)
         active = improved
     raise RoundLimitExceeded(f"label propagation did not converge in {max_rounds} rounds")
 

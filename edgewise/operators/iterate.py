@@ -1,23 +1,54 @@
 """Materialization for iterative algorithms.
 
 Every round of a graph algorithm adds joins to the logical plan. Left alone,
-the plan (and its size estimate, which joins multiply) grows with each
-round. ``materialize`` cuts the lineage with a reliable checkpoint in the
-session's shared checkpoint folder, so a lost executor recomputes at most
-one round and every round plans in constant time.
+the plan grows with each round, and so does its size estimate: Spark
+multiplies the children's estimates at every join, and a checkpointed
+DataFrame keeps the estimate of the plan it came from, so after a few
+dozen rounds planning itself stalls on enormous numbers. ``materialize``
+therefore writes the round's result as Parquet into the session's shared
+checkpoint folder and reads it back. The read plan is a plain file scan
+whose estimate is the real file size, a lost executor recomputes at most
+one round, and every round plans in constant time.
+
+Round folders are made by this module in this run; ``discard`` removes one
+once the next round no longer needs it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from edgewise.sources.store import checkpoint_dir
 
+_ROUND_FOLDER = "edgewise-rounds"
+_written: dict[int, str] = {}
+
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` reliably and return the checkpointed DataFrame."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` to a fresh folder under the checkpoint folder and return a scan of it."""
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{_ROUND_FOLDER}/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    out = spark.read.parquet(path)
+    _written[id(out)] = path
+    return out
+
+
+def discard(*frames: DataFrame | None) -> None:
+    """Delete the folders behind DataFrames that ``materialize`` wrote in this run."""
+    for df in frames:
+        if df is None:
+            continue
+        path = _written.pop(id(df), None)
+        if path is None:
+            continue
+        spark = df.sparkSession
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        fs.delete(hpath, True)
 
 
 class RoundLimitExceeded(RuntimeError):

@@ -58,11 +58,28 @@ def duck_rows(source_dir: str, statement: str, digits: int = 6) -> Counter:
     return Counter(tuple(norm(x, digits) for x in r) for r in rows)
 
 
+def _close(a, b, tol: float) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= tol
+    return a == b
+
+
 def assert_matches_oracle(df, source_dir: str, name: str, digits: int = 6) -> None:
     got = spark_rows(df, digits)
     want = duck_rows(source_dir, oracles.sql(name), digits)
     missing = want - got
     extra = got - want
+    # Values rounded on either side of a boundary may differ in the last digit.
+    tol = 1.5 * 10 ** (-digits)
+    for row in list(missing.elements()):
+        match = next((e for e in extra.elements() if _close(row, e, tol)), None)
+        if match is not None:
+            missing[row] -= 1
+            extra[match] -= 1
+            missing += Counter()
+            extra += Counter()
     assert not missing and not extra, (
         f"{name}: {sum(missing.values())} rows missing, {sum(extra.values())} extra; "
         f"missing sample {list(missing)[:3]}, extra sample {list(extra)[:3]}"
