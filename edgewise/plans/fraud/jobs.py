@@ -124,3 +124,72 @@ def write_entity_ids(spark: SparkSession, source_dir: str, store: TableStore | N
     out = accounts.join(entities.withColumnRenamed("entity_id", "wcc_id"), "account_id", "left")
     return store.write("fraud/accounts_with_wcc", out.select(*accounts.columns, "wcc_id"))
 
+
+
+def _quarantine(spark: SparkSession, source_dir: str):
+    """Split each source into valid rows and rows set aside with a reason."""
+    from pyspark.sql import functions as F
+
+    accounts, links, transfers = _tables(spark, source_dir)
+    acc_reason = F.when(F.col("account_id").isNull(), F.lit("null_key"))
+    link_reason = F.when(
+        F.col("account_id").isNull() | F.col("identifier_id").isNull(), F.lit("null_key")
+    ).when(~F.coalesce(F.col("relationship_type").isin(*core.IDENTIFIER_TYPES), F.lit(False)), F.lit("unknown_relationship_type"))
+    tr_reason = F.when(
+        F.col("transfer_id").isNull() | F.col("sender_id").isNull() | F.col("receiver_id").isNull(), F.lit("null_key")
+    ).when(F.col("amount") < 0, F.lit("invalid_amount"))
+    out = {}
+    for name, df, reason in (
+        ("accounts", accounts, acc_reason),
+        ("identifier_links", links, link_reason),
+        ("transfers", transfers, tr_reason),
+    ):
+        tagged = df.withColumn("reason", reason)
+        out[name] = (tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull()))
+    return out
+
+
+def fraud_ring_job(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """End-to-end fraud job: validate, link, resolve, spread risk, store tables and reports.
+
+    Every stored table is a pure function of the validated sources (link
+    edges are merged with any stored ones and de-duplicated), so a rerun or
+    a resume after a stop writes equal tables and returns equal rows.
+    """
+    from pyspark.sql import functions as F
+
+    store = store or TableStore(spark)
+    parts = _quarantine(spark, source_dir)
+    for name, (_, bad) in parts.items():
+        store.write(f"fraud/quarantine/{name}", bad)
+    accounts = parts["accounts"][0]
+    links = parts["identifier_links"][0]
+    transfers = parts["transfers"][0]
+    edges = core.link_edges(core.link_shared_card(accounts, links, transfers), core.link_shared_ids(accounts, links))
+    stored_edges = store.read("fraud/link_edges")
+    if stored_edges is not None:
+        edges = stored_edges.unionByName(edges)
+    edges = store.write("fraud/link_edges", edges.distinct())
+    entities = core.resolve_entities(accounts, edges.select("source_id", "target_id"))
+    risk = store.write("fraud/risk", core.propagate_risk_detail(accounts, entities))
+    sizes = risk.groupBy("entity_id").agg(F.count(F.lit(1)).alias("entity_size"))
+    result = store.write(
+        "fraud/accounts",
+        accounts.join(risk.select("account_id", "entity_id", F.col("labels").alias("new_labels"), "fraud_risk"), "account_id")
+        .join(sizes, "entity_id")
+        .select(*[c for c in accounts.columns if c != "labels"], F.col("new_labels").alias("labels"), "entity_id", "fraud_risk", "entity_size"),
+    )
+    store.write("fraud/community_size_report", core.community_size_report(risk))
+    store.write("fraud/risk_uplift", core.risk_uplift(risk))
+    store.write("fraud/flagged_flow_share", core.flagged_flow_share(risk, transfers))
+    store.write("fraud/new_risk_volume_share", core.new_risk_volume_share(risk, transfers))
+    return result.select("account_id", "entity_id", "labels", "fraud_risk", "entity_size")
+
+
+def fraud_risk_classifier(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Train a fraud scorer on graph features and score every account."""
+    from edgewise.plans.fraud import model
+
+    store = store or TableStore(spark)
+    accounts, links, transfers = _tables(spark, source_dir)
+    return model.train_and_score(accounts, links, transfers, store)
