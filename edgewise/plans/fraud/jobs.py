@@ -193,3 +193,20 @@ def fraud_risk_classifier(spark: SparkSession, source_dir: str, store: TableStor
     store = store or TableStore(spark)
     accounts, links, transfers = _tables(spark, source_dir)
     return model.train_and_score(accounts, links, transfers, store)
+
+
+def transfer_ingest_upsert(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Apply the transfers table in ingest-time batches to a stored current-state table."""
+    from edgewise.streaming.ingest import ingest_transfers
+
+    store = store or TableStore(spark)
+    return ingest_transfers(read_table(spark, source_dir, "transfers"), store)
+
+
+def incremental_entity_resolution(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Keep entity ids current while links and transfers arrive in time batches."""
+    from edgewise.streaming.entities import incremental_entities
+
+    store = store or TableStore(spark)
+    accounts, links, transfers = _tables(spark, source_dir)
+    return incremental_entities(accounts, links, transfers, store)
