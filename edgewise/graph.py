@@ -89,7 +89,8 @@ class Graph:
     # -- reshaping ----------------------------------------------------------
     def symmetrize(self) -> "Graph":
         """Append every edge reversed, keeping duplicates and self-loops."""
-        rev = self.edges.withColumnsRenamed({"src": "dst", "dst": "src"})
+        swap = {"src": "dst", "dst": "src"}
+        rev = self.edges.select(*[F.col(swap.get(c, c)).alias(c) for c in self.edges.columns])
         return Graph(self.nodes, self.edges.unionByName(rev))
 
     def exclude_nodes(self, ids: DataFrame | list[int]) -> "Graph":

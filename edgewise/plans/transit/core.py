@@ -35,7 +35,8 @@ def network(stations: DataFrame, links: DataFrame) -> Graph:
 
 def symmetrize_links(links: DataFrame) -> DataFrame:
     """Every link plus its reverse, duplicates and self-loops kept."""
-    rev = links.withColumnsRenamed({"source_station_id": "target_station_id", "target_station_id": "source_station_id"})
+    swap = {"source_station_id": "target_station_id", "target_station_id": "source_station_id"}
+    rev = links.select(*[F.col(swap.get(c, c)).alias(c) for c in links.columns])
     return links.unionByName(rev)
 
 
