@@ -86,43 +86,41 @@ def weakly_connected_components(
     )
 
 
-def _propagate_min(
-    labels: DataFrame, edges: DataFrame, label: str, from_col: str, to_col: str, max_rounds: int
-) -> DataFrame:
-    """Push the minimum of ``label`` along ``from_col -> to_col`` within each class.
+def _propagate_both(state: DataFrame, edges: DataFrame, max_rounds: int) -> DataFrame:
+    """Forward and backward minimum labels inside each class, in one loop.
 
-    ``labels``: (node_id, cls, <label>); ``edges``: (src, dst) inside one class.
-    Only nodes whose label dropped in the last round send messages.
+    ``state``: (node_id, f, b) with f = b = node_id; ``edges``: (src, dst)
+    inside one class. Each round sends f along edges and b against them,
+    from the nodes whose label dropped in the previous round only, and
+    updates both labels in one materialized table.
     """
-    cur = labels
-    active = labels.select("node_id", F.col(label).alias("v"))
+    cur = materialize(state.select("node_id", "f", "b", F.lit(True).alias("fc"), F.lit(True).alias("bc")))
     for _ in range(max_rounds):
-        msgs = (
-            edges.join(active, edges[from_col] == active["node_id"])
-            .groupBy(edges[to_col].alias("node_id"))
-            .agg(F.min("v").alias("v"))
+        fwd = (
+            edges.join(cur.where("fc").select(F.col("node_id").alias("src"), "f"), "src")
+            .groupBy(F.col("dst").alias("node_id"))
+            .agg(F.min("f").alias("fm"))
         )
-        improved = (
-            cur.join(msgs, "node_id")
-            .where(F.col("v") < F.col(label))
-            .select("node_id", "v")
+        bwd = (
+            edges.join(cur.where("bc").select(F.col("node_id").alias("dst"), "b"), "dst")
+            .groupBy(F.col("src").alias("node_id"))
+            .agg(F.min("b").alias("bm"))
         )
-        improved = materialize(improved)
-        if improved.isEmpty():
-            discard(improved, active if active is not labels else None)
-            return cur
-        old = cur
-        cur = materialize(
-            cur.join(improved, "node_id", "left").select(
-                "node_id", "cls", *[c for c in cur.columns if c not in ("node_id", "cls", label)],
-                F.coalesce(F.col("v"), F.col(label)).alias(label),
+        new = materialize(
+            cur.join(fwd, "node_id", "left")
+            .join(bwd, "node_id", "left")
+            .select(
+                "node_id",
+                F.least("f", "fm").alias("f"),
+                F.least("b", "bm").alias("b"),
+                F.coalesce(F.col("fm") < F.col("f"), F.lit(False)).alias("fc"),
+                F.coalesce(F.col("bm") < F.col("b"), F.lit(False)).alias("bc"),
             )
         )
-        if old is not labels:
-            discard(old)
-        if active is not labels:
-            discard(active)
-        active = improved
+        discard(cur)
+        cur = new
+        if cur.where(F.col("fc") | F.col("bc")).isEmpty():
+            return cur.select("node_id", "f", "b")
     raise RoundLimitExceeded(f"label propagation did not converge in {max_rounds} rounds")
 
 
@@ -159,33 +157,30 @@ def strongly_connected_components(
     e = e.join(cyclic.withColumnRenamed("node_id", "src"), "src", "left_semi").join(
         cyclic.withColumnRenamed("node_id", "dst"), "dst", "left_semi"
     )
-    state = materialize(cyclic.select("node_id", F.lit(0).cast("long").alias("cls")))
+    state = materialize(cyclic.select("node_id"))
     e = materialize(e.select("src", "dst"))
     done = None
     for _ in range(max_rounds):
         if state.isEmpty():
             break
-        fwd = _propagate_min(
-            state.select("node_id", "cls", F.col("node_id").alias("f")), e, "f", "src", "dst", max_rounds
-        )
-        bwd = _propagate_min(
-            state.select("node_id", "cls", F.col("node_id").alias("b")), e, "b", "dst", "src", max_rounds
+        both = _propagate_both(
+            state.select("node_id", F.col("node_id").alias("f"), F.col("node_id").alias("b")), e, max_rounds
         )
-        both = fwd.join(bwd.select("node_id", "b"), "node_id")
         finished = both.where(F.col("f") == F.col("b")).select("node_id", F.col("f").alias("scc_id"))
-        finished = materialize(finished)
-        done = finished if done is None else materialize(done.unionByName(finished))
-        rest = both.where(F.col("f") != F.col("b")).select(
-            "node_id", F.xxhash64("f", "b").alias("cls")
+        done = finished if done is None else done.unionByName(finished)
+        done = materialize(done)
+        rest = materialize(
+            both.where(F.col("f") != F.col("b")).select("node_id", F.xxhash64("f", "b").alias("cls"))
         )
-        rest = materialize(rest)
         # Keep only edges inside one refined class.
         s = rest.select(F.col("node_id").alias("src"), F.col("cls").alias("cs"))
         d = rest.select(F.col("node_id").alias("dst"), F.col("cls").alias("cd"))
+        old_e = e
         e = materialize(
             e.join(s, "src").join(d, "dst").where(F.col("cs") == F.col("cd")).select("src", "dst")
         )
-        state = rest
+        discard(old_e, state)
+        state = rest.select("node_id")
     else:
         raise RoundLimitExceeded(f"strong components did not converge in {max_rounds} passes")
 

@@ -1,21 +1,25 @@
 """Materialization for iterative algorithms.
 
-Every round of a graph algorithm adds joins to the logical plan. Left alone,
-the plan grows with each round, and so does its size estimate: Spark
-multiplies the children's estimates at every join, and a checkpointed
-DataFrame keeps the estimate of the plan it came from, so after a few
-dozen rounds planning itself stalls on enormous numbers. ``materialize``
-therefore writes the round's result as Parquet into the session's shared
-checkpoint folder and reads it back. The read plan is a plain file scan
-whose estimate is the real file size, a lost executor recomputes at most
-one round, and every round plans in constant time.
-
-Round folders are made by this module in this run; ``discard`` removes one
-once the next round no longer needs it.
+Every round of a graph algorithm adds joins to the logical plan, so each
+round's result is materialized to cut the lineage: a lost executor then
+recomputes at most one round, and every round plans in constant time.
+
+Most rounds use a reliable ``checkpoint()`` into the session's shared
+checkpoint folder, the cheapest way to cut lineage. A checkpointed
+DataFrame keeps the size estimate of the plan it came from, however, and
+Spark multiplies the children's estimates at every join; in loops that join
+a round's result with itself the estimate's number of digits doubles each
+round until planning stalls. Every few rounds ``materialize`` therefore
+writes the result as Parquet into the checkpoint folder instead and reads
+it back, which resets the estimate to the real file size.
+
+Parquet round folders are made by this module in this run; ``discard``
+removes one once the next round no longer needs it.
 """
 
 from __future__ import annotations
 
+import itertools
 import uuid
 
 from pyspark.sql import DataFrame
@@ -23,11 +27,13 @@ from pyspark.sql import DataFrame
 from edgewise.sources.store import checkpoint_dir
 
 _ROUND_FOLDER = "edgewise-rounds"
+_RESET_EVERY = 4
+_calls = itertools.count(1)
 _written: dict[int, str] = {}
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to a fresh folder under the checkpoint folder and return a scan of it."""
+def write_and_read(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a fresh Parquet folder under the checkpoint folder and return a scan of it."""
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/{_ROUND_FOLDER}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
@@ -36,8 +42,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return out
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df``: a checkpoint, or every few calls a Parquet round trip."""
+    checkpoint_dir(df.sparkSession)
+    if next(_calls) % _RESET_EVERY == 0:
+        return write_and_read(df)
+    return df.checkpoint(eager=True)
+
+
 def discard(*frames: DataFrame | None) -> None:
-    """Delete the folders behind DataFrames that ``materialize`` wrote in this run."""
+    """Delete the Parquet folders behind DataFrames that this module wrote in this run."""
     for df in frames:
         if df is None:
             continue

@@ -44,9 +44,9 @@ def shortest_path(
     e = _prepare(edges)
     frontier = materialize(spark.createDataFrame([(source, [source])], "node_id long, path array<long>"))
     visited = frontier.select("node_id")
-    found = frontier.where(F.col("node_id") == target)
     level = 0
-    while found.isEmpty():
+    reached = source == target
+    while not reached:
         level += 1
         if level > max_levels:
             raise RoundLimitExceeded(f"no path within {max_levels} levels")
@@ -59,14 +59,18 @@ def shortest_path(
         )
         old_frontier, old_visited = frontier, visited
         frontier = materialize(nxt)
-        if frontier.isEmpty():
+        # One pass over the new frontier answers both questions: is it empty, is the target in it.
+        row = frontier.agg(F.count(F.lit(1)).alias("n"), F.max(F.col("node_id") == F.lit(target)).alias("hit")).first()
+        if row["n"] == 0:
             discard(frontier, old_frontier, e)
             return spark.createDataFrame([], "source_id long, target_id long, total_cost double, node_ids array<long>")
-        visited = materialize(visited.unionByName(frontier.select("node_id")))
+        reached = bool(row["hit"])
+        if not reached:
+            visited = materialize(visited.unionByName(frontier.select("node_id")))
+            if level > 1:
+                discard(old_visited)
         discard(old_frontier)
-        if level > 1:
-            discard(old_visited)
-        found = frontier.where(F.col("node_id") == target)
+    found = frontier.where(F.col("node_id") == target)
     return found.select(
         F.lit(source).cast("long").alias("source_id"),
         F.lit(target).cast("long").alias("target_id"),
