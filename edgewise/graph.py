@@ -129,6 +129,35 @@ class Graph:
         )
         return Graph(self.nodes.join(ends, "node_id", "left_semi"), self.edges)
 
+    def sql(self, query: str, **params) -> DataFrame:
+        """Run a parameterized Spark SQL query over this graph's ``nodes`` and ``edges``.
+
+        The query names the tables as ``{nodes}`` and ``{edges}``; values are
+        bound as named parameters (``:name``), never pasted into the text.
+        """
+        spark = self.nodes.sparkSession
+        return spark.sql(query, args=params or None, nodes=self.nodes, edges=self.edges)
+
+    def write_node_property(self, result: DataFrame, column: str, *, key: str = "node_id") -> "Graph":
+        """Store an algorithm result as a node property.
+
+        ``result`` holds ``key`` and ``column``; nodes outside it keep their
+        previous value of the property (null when they had none).
+        """
+        res = result.select(F.col(key).alias("node_id"), F.col(column).alias("_new"))
+        if column in self.nodes.columns:
+            joined = self.nodes.join(res, "node_id", "left")
+            nodes = joined.withColumn(column, F.coalesce(F.col("_new"), F.col(column))).drop("_new")
+        else:
+            nodes = self.nodes.join(res, "node_id", "left").withColumnRenamed("_new", column)
+        return Graph(nodes, self.edges)
+
+    def add_label(self, label: str, when) -> "Graph":
+        """Add ``label`` to nodes matching ``when`` (a Column); labels stay distinct and sorted."""
+        extra = F.when(when, F.array(F.lit(label))).otherwise(F.array().cast("array<string>"))
+        labels = F.array_sort(F.array_distinct(F.concat(F.coalesce("labels", F.array().cast("array<string>")), extra)))
+        return Graph(self.nodes.withColumn("labels", labels), self.edges)
+
     def label_counts(self) -> DataFrame:
         """Nodes per label; a node counts once under each of its distinct labels."""
         return (
