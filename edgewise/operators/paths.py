@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from edgewise.operators.iterate import RoundLimitExceeded, discard, materialize
 
 
+_COMPACT_EVERY = 16
+
+
 def _prepare(edges: DataFrame) -> DataFrame:
     e = (
         edges.select(F.col("src").cast("long").alias("src"), F.col("dst").cast("long").alias("dst"))
@@ -57,7 +60,7 @@ def shortest_path(
             .groupBy("node_id")
             .agg(F.min("path").alias("path"))
         )
-        old_frontier, old_visited = frontier, visited
+        old_frontier = frontier
         frontier = materialize(nxt)
         # One pass over the new frontier answers both questions: is it empty, is the target in it.
         row = frontier.agg(F.count(F.lit(1)).alias("n"), F.max(F.col("node_id") == F.lit(target)).alias("hit")).first()
@@ -66,10 +69,9 @@ def shortest_path(
             return spark.createDataFrame([], "source_id long, target_id long, total_cost double, node_ids array<long>")
         reached = bool(row["hit"])
         if not reached:
-            visited = materialize(visited.unionByName(frontier.select("node_id")))
-            if level > 1:
-                discard(old_visited)
-        discard(old_frontier)
+            visited = visited.unionByName(frontier.select("node_id"))
+            if level % _COMPACT_EVERY == 0:
+                visited = materialize(visited)
     found = frontier.where(F.col("node_id") == target)
     return found.select(
         F.lit(source).cast("long").alias("source_id"),
@@ -86,7 +88,9 @@ def hop_distances(nodes: DataFrame, edges: DataFrame, source: int, *, max_levels
         return spark.createDataFrame([], "node_id long, hops int")
     e = _prepare(edges)
     frontier = materialize(spark.createDataFrame([(source,)], "node_id long"))
-    reached = materialize(frontier.select("node_id", F.lit(0).alias("hops")))
+    # The reached set is a union of the checkpointed level frontiers, compacted now and then,
+    # so a level costs one written table and one check instead of rewriting everything reached.
+    reached = frontier.select("node_id", F.lit(0).alias("hops"))
     level = 0
     while True:
         level += 1
@@ -98,14 +102,12 @@ def hop_distances(nodes: DataFrame, edges: DataFrame, source: int, *, max_levels
             .distinct()
             .join(reached, "node_id", "left_anti")
         )
-        old = frontier
         frontier = materialize(nxt)
-        discard(old)
         if frontier.isEmpty():
             return reached
-        old_reached = reached
-        reached = materialize(reached.unionByName(frontier.select("node_id", F.lit(level).alias("hops"))))
-        discard(old_reached)
+        reached = reached.unionByName(frontier.select("node_id", F.lit(level).alias("hops")))
+        if level % _COMPACT_EVERY == 0:
+            reached = materialize(reached)
 
 
 def hops_with_closures(

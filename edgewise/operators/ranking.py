@@ -39,6 +39,7 @@ def pagerank(
     )
     weighted = materialize(weighted.repartition("src"))
     ranks = materialize(ids.select("node_id", F.lit(base).alias("score")))
+    held = ranks
     for _ in range(max_iterations):
         sums = (
             weighted.join(ranks.withColumnRenamed("node_id", "src"), "src")
@@ -46,17 +47,18 @@ def pagerank(
             .agg(F.sum(F.col("w") * F.col("score")).alias("s"))
         )
         new = materialize(
-            ids.join(sums, "node_id", "left").select(
-                "node_id", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0))).alias("score")
+            ids.join(sums, "node_id", "left")
+            .join(ranks.withColumnRenamed("score", "old"), "node_id")
+            .select(
+                "node_id",
+                (F.lit(base) + F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0))).alias("score"),
+                "old",
             )
         )
-        moved = (
-            new.join(ranks.withColumnRenamed("score", "old"), "node_id")
-            .agg(F.max(F.abs(F.col("score") - F.col("old"))).alias("d"))
-            .first()["d"]
-        )
-        discard(ranks)
-        ranks = new
+        moved = new.agg(F.max(F.abs(F.col("score") - F.col("old")))).first()[0]
+        discard(held)
+        held = new
+        ranks = new.select("node_id", "score")
         if moved is None or moved <= tolerance:
             break
     discard(weighted)
