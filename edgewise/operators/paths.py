@@ -1,14 +1,26 @@
-"""Fewest-hop paths by level-synchronous breadth-first search.
-
-Each level joins the frontier to the edge table and keeps, per newly reached
-node, the lexicographically smallest path: for paths of equal length the
-smallest of ``p + [v]`` is ``min(p) + [v]``, so a grouped ``min`` over path
-arrays yields, at every node, the smallest among all its shortest paths.
-The search stops as soon as the target is reached or the frontier empties.
-
-Several searches that differ only in which node is closed run as one search
-keyed by scenario, so closing each stop of a route costs one pass of
-levels rather than one search per stop.
+"""Fewest-hop paths by breadth-first search that advances several levels per round.
+
+A plain breadth-first search needs one Spark round per level, so a network
+with a diameter of hundreds pays hundreds of rounds. Before searching, a
+shortcut table is built by doubling: ``E_2k`` holds, for every pair within
+``2k`` hops, the fewest hops and the lexicographically smallest sequence
+of intermediate nodes, computed as ``E_k`` joined with itself. Doubling
+stops at ``max_hops`` or as soon as the next table would exceed
+``max_growth`` times the edge count; that bound is checked beforehand
+from the exact number of two-step paths (the sum over nodes of in-degree
+times out-degree), so a hub never makes the table explode.
+
+Each round then joins the current frontier (all nodes at the deepest level
+reached) with the shortcut table and settles every node up to ``K`` levels
+further in one step. For each newly reached node the smallest
+``(hops, path)`` over all frontier nodes is kept; since every shortest path
+passes through the frontier level, and both its prefix and its suffix are
+themselves lexicographically smallest, this is the smallest of all its
+shortest paths. The next frontier is the set of nodes exactly ``K`` levels
+further, as every deeper node has a shortest path through them.
+
+Several searches that differ only in which node is closed run as one plain
+search keyed by scenario, so closing each stop of a route costs one pass.
 """
 
 from __future__ import annotations
@@ -18,8 +30,8 @@ from pyspark.sql import functions as F
 
 from edgewise.operators.iterate import RoundLimitExceeded, discard, materialize
 
-
 _COMPACT_EVERY = 16
+_EMPTY_PATHS = "source_id long, target_id long, total_cost double, node_ids array<long>"
 
 
 def _prepare(edges: DataFrame) -> DataFrame:
@@ -31,8 +43,53 @@ def _prepare(edges: DataFrame) -> DataFrame:
     return materialize(e.repartition("src"))
 
 
+def shortcuts(edges: DataFrame, *, max_hops: int = 8, max_growth: float = 16.0) -> tuple[DataFrame, int]:
+    """(src, dst, d, mids) for every pair within K hops, and K.
+
+    ``edges``: distinct (src, dst) without self-loops. ``mids`` is the
+    smallest sequence of intermediate nodes among the pair's shortest paths.
+    """
+    cur = materialize(
+        edges.select("src", "dst", F.lit(1).alias("d"), F.array().cast("array<long>").alias("mids"))
+    )
+    limit = max_growth * max(1, cur.count())
+    k = 1
+    while k * 2 <= max_hops:
+        into = cur.groupBy(F.col("dst").alias("v")).agg(F.count(F.lit(1)).alias("i"))
+        out = cur.groupBy(F.col("src").alias("v")).agg(F.count(F.lit(1)).alias("o"))
+        two_step = into.join(out, "v").agg(F.sum(F.col("i") * F.col("o"))).first()[0] or 0
+        if two_step > limit:
+            break
+        a = cur.select(F.col("src"), F.col("dst").alias("m"), F.col("d").alias("da"), F.col("mids").alias("ma"))
+        b = cur.select(F.col("src").alias("m"), F.col("dst"), F.col("d").alias("db"), F.col("mids").alias("mb"))
+        composed = (
+            a.join(b, "m")
+            .where(F.col("src") != F.col("dst"))
+            .select(
+                "src", "dst", (F.col("da") + F.col("db")).alias("d"),
+                F.concat("ma", F.array("m"), "mb").alias("mids"),
+            )
+        )
+        nxt = (
+            cur.unionByName(composed)
+            .groupBy("src", "dst")
+            .agg(F.min(F.struct("d", "mids")).alias("best"))
+            .select("src", "dst", "best.d", "best.mids")
+        )
+        old, cur = cur, materialize(nxt.repartition("src"))
+        discard(old)
+        k *= 2
+    return cur, k
+
+
 def shortest_path(
-    nodes: DataFrame, edges: DataFrame, source: int, target: int, *, max_levels: int = 100_000
+    nodes: DataFrame,
+    edges: DataFrame,
+    source: int,
+    target: int,
+    *,
+    max_levels: int = 100_000,
+    max_hops: int = 8,
 ) -> DataFrame:
     """One row (source_id, target_id, total_cost, node_ids) when ``target`` is reachable, else none.
 
@@ -43,71 +100,77 @@ def shortest_path(
     ids = nodes.select(F.col("node_id").cast("long").alias("node_id"))
     present = ids.where(F.col("node_id").isin(source, target)).distinct().count()
     if present < (1 if source == target else 2):
-        return spark.createDataFrame([], "source_id long, target_id long, total_cost double, node_ids array<long>")
-    e = _prepare(edges)
+        return spark.createDataFrame([], _EMPTY_PATHS)
+    if source == target:
+        return spark.createDataFrame([(source, target, 0.0, [source])], _EMPTY_PATHS)
+    table, k = shortcuts(_prepare(edges), max_hops=max_hops)
     frontier = materialize(spark.createDataFrame([(source, [source])], "node_id long, path array<long>"))
     visited = frontier.select("node_id")
     level = 0
-    reached = source == target
-    while not reached:
-        level += 1
-        if level > max_levels:
+    while True:
+        level += k
+        if level > max_levels + k:
             raise RoundLimitExceeded(f"no path within {max_levels} levels")
-        nxt = (
-            frontier.join(e, frontier["node_id"] == e["src"])
-            .select(F.col("dst").alias("node_id"), F.concat("path", F.array("dst")).alias("path"))
+        settled = materialize(
+            frontier.join(table, frontier["node_id"] == table["src"])
+            .select(
+                F.col("dst").alias("node_id"),
+                F.col("d"),
+                F.concat("path", "mids", F.array("dst")).alias("path"),
+            )
             .join(visited, "node_id", "left_anti")
             .groupBy("node_id")
-            .agg(F.min("path").alias("path"))
+            .agg(F.min(F.struct("d", "path")).alias("best"))
+            .select("node_id", "best.d", "best.path")
         )
-        old_frontier = frontier
-        frontier = materialize(nxt)
-        # One pass over the new frontier answers both questions: is it empty, is the target in it.
-        row = frontier.agg(F.count(F.lit(1)).alias("n"), F.max(F.col("node_id") == F.lit(target)).alias("hit")).first()
+        row = settled.agg(
+            F.count(F.lit(1)).alias("n"), F.max(F.col("node_id") == F.lit(target)).alias("hit")
+        ).first()
         if row["n"] == 0:
-            discard(frontier, old_frontier, e)
-            return spark.createDataFrame([], "source_id long, target_id long, total_cost double, node_ids array<long>")
-        reached = bool(row["hit"])
-        if not reached:
-            visited = visited.unionByName(frontier.select("node_id"))
-            if level % _COMPACT_EVERY == 0:
-                visited = materialize(visited)
-    found = frontier.where(F.col("node_id") == target)
-    return found.select(
-        F.lit(source).cast("long").alias("source_id"),
-        F.lit(target).cast("long").alias("target_id"),
-        (F.size("path") - 1).cast("double").alias("total_cost"),
-        F.col("path").alias("node_ids"),
-    )
-
-
-def hop_distances(nodes: DataFrame, edges: DataFrame, source: int, *, max_levels: int = 100_000) -> DataFrame:
+            return spark.createDataFrame([], _EMPTY_PATHS)
+        if row["hit"]:
+            return settled.where(F.col("node_id") == target).select(
+                F.lit(source).cast("long").alias("source_id"),
+                F.lit(target).cast("long").alias("target_id"),
+                (F.size("path") - 1).cast("double").alias("total_cost"),
+                F.col("path").alias("node_ids"),
+            )
+        visited = visited.unionByName(settled.select("node_id"))
+        if (level // k) % _COMPACT_EVERY == 0:
+            visited = materialize(visited)
+        frontier = settled.where(F.col("d") == k).select("node_id", "path")
+
+
+def hop_distances(
+    nodes: DataFrame, edges: DataFrame, source: int, *, max_levels: int = 100_000, max_hops: int = 8
+) -> DataFrame:
     """(node_id, hops) for every node reachable from ``source``, the source at 0."""
     spark = nodes.sparkSession
     if nodes.where(F.col("node_id") == source).isEmpty():
         return spark.createDataFrame([], "node_id long, hops int")
-    e = _prepare(edges)
+    table, k = shortcuts(_prepare(edges), max_hops=max_hops)
+    table = materialize(table.select("src", "dst", "d"))
     frontier = materialize(spark.createDataFrame([(source,)], "node_id long"))
-    # The reached set is a union of the checkpointed level frontiers, compacted now and then,
-    # so a level costs one written table and one check instead of rewriting everything reached.
     reached = frontier.select("node_id", F.lit(0).alias("hops"))
     level = 0
     while True:
-        level += 1
         if level > max_levels:
             raise RoundLimitExceeded(f"search did not finish within {max_levels} levels")
-        nxt = (
-            frontier.join(e, frontier["node_id"] == e["src"])
-            .select(F.col("dst").alias("node_id"))
-            .distinct()
-            .join(reached, "node_id", "left_anti")
+        settled = materialize(
+            frontier.join(table, frontier["node_id"] == table["src"])
+            .select(F.col("dst").alias("node_id"), "d")
+            .join(reached.select("node_id"), "node_id", "left_anti")
+            .groupBy("node_id")
+            .agg(F.min("d").alias("d"))
+            .select("node_id", (F.col("d") + F.lit(level)).cast("int").alias("hops"))
         )
-        frontier = materialize(nxt)
-        if frontier.isEmpty():
+        if settled.isEmpty():
             return reached
-        reached = reached.unionByName(frontier.select("node_id", F.lit(level).alias("hops")))
-        if level % _COMPACT_EVERY == 0:
+        reached = reached.unionByName(settled)
+        level += k
+        if (level // k) % _COMPACT_EVERY == 0:
             reached = materialize(reached)
+        frontier = settled.where(F.col("hops") == level).select("node_id")
 
 
 def hops_with_closures(
@@ -116,7 +179,8 @@ def hops_with_closures(
     """Fewest hops from ``source`` to ``target`` once per closed node, in one search.
 
     ``closed``: (scenario, closed_id). Returns (scenario, hops) for the
-    scenarios in which the target stays reachable.
+    scenarios in which the target stays reachable. Shortcuts are not used
+    here, as each scenario removes a different node from the network.
     """
     spark = nodes.sparkSession
     e = _prepare(edges)
