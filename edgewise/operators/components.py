@@ -90,10 +90,16 @@ def _propagate_both(state: DataFrame, edges: DataFrame, max_rounds: int) -> Data
     """Forward and backward minimum labels inside each class, in one loop.
 
     ``state``: (node_id, f, b) with f = b = node_id; ``edges``: (src, dst)
-    inside one class. Each round sends f along edges and b against them,
-    from the nodes whose label dropped in the previous round only, and
-    updates both labels in one materialized table.
+    inside one class. Labels travel over a shortcut table that links every
+    pair within several hops (built by doubling under a checked size bound),
+    so a long chain needs proportionally fewer rounds. Each round sends f
+    along the links and b against them, from the nodes whose label dropped
+    in the previous round only, and updates both labels in one table.
     """
+    from edgewise.operators.paths import shortcuts
+
+    links, _ = shortcuts(edges, keep_paths=False)
+    edges = materialize(links.select("src", "dst"))
     cur = materialize(state.select("node_id", "f", "b", F.lit(True).alias("fc"), F.lit(True).alias("bc")))
     for _ in range(max_rounds):
         fwd = (

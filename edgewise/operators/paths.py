@@ -43,11 +43,15 @@ def _prepare(edges: DataFrame) -> DataFrame:
     return materialize(e.repartition("src"))
 
 
-def shortcuts(edges: DataFrame, *, max_hops: int = 8, max_growth: float = 16.0) -> tuple[DataFrame, int]:
+def shortcuts(
+    edges: DataFrame, *, max_hops: int = 8, max_growth: float = 16.0, keep_paths: bool = True
+) -> tuple[DataFrame, int]:
     """(src, dst, d, mids) for every pair within K hops, and K.
 
     ``edges``: distinct (src, dst) without self-loops. ``mids`` is the
-    smallest sequence of intermediate nodes among the pair's shortest paths.
+    smallest sequence of intermediate nodes among the pair's shortest paths;
+    with ``keep_paths=False`` it is left empty, which is all that
+    reachability needs.
     """
     cur = materialize(
         edges.select("src", "dst", F.lit(1).alias("d"), F.array().cast("array<long>").alias("mids"))
@@ -67,7 +71,7 @@ def shortcuts(edges: DataFrame, *, max_hops: int = 8, max_growth: float = 16.0)
             .where(F.col("src") != F.col("dst"))
             .select(
                 "src", "dst", (F.col("da") + F.col("db")).alias("d"),
-                F.concat("ma", F.array("m"), "mb").alias("mids"),
+                (F.concat("ma", F.array("m"), "mb") if keep_paths else F.col("ma")).alias("mids"),
             )
         )
         nxt = (
