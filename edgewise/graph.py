@@ -120,6 +120,14 @@ class Graph:
         edges = edges.join(ids.withColumnRenamed("node_id", "dst"), "dst", "left_semi")
         return Graph(nodes, edges)
 
+    def with_property(self, column: str) -> "Graph":
+        """Nodes that have ``column`` (not null), carrying it, and the edges among them."""
+        nodes = self.nodes.where(F.col(column).isNotNull()).select("node_id", "labels", column)
+        ids = nodes.select("node_id")
+        edges = self.edges.join(ids.withColumnRenamed("node_id", "src"), "src", "left_semi")
+        edges = edges.join(ids.withColumnRenamed("node_id", "dst"), "dst", "left_semi")
+        return Graph(nodes, edges)
+
     def endpoints_only(self) -> "Graph":
         """Drop nodes that no edge touches (the projection of a stored graph)."""
         ends = (

@@ -86,3 +86,9 @@ def test_read_csv_trims_and_fails_on_bad_values(spark, tmp_path):
     bad.write_text("a,b\n1,x\n")
     with pytest.raises(Exception):
         read_csv(spark, str(bad), "a long, b long").collect()
+
+
+def test_with_property_keeps_nodes_that_have_it(spark):
+    g = _graph(spark).with_property("name")
+    assert {r["node_id"] for r in g.nodes.collect()} == {1, 2}
+    assert [(r["src"], r["dst"]) for r in g.edges.collect()] == [(1, 2)]
