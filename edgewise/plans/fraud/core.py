@@ -31,14 +31,17 @@ def distinct_links(links: DataFrame) -> DataFrame:
     return links.select("account_id", "identifier_id", "relationship_type").distinct()
 
 
-def latest_transfers(transfers: DataFrame) -> DataFrame:
+def latest_transfers(transfers: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per transfer_id: the version with the greatest ingest_ts.
 
     Rows equal in (transfer_id, ingest_ts) are copies, so the pick is exact.
     A grouped ``max_by`` combines map-side, so repeated ids never gather in
-    one task.
+    one task. Pass ``columns`` to carry only what the caller uses: the
+    version struct is opaque to column pruning, so listing the columns keeps
+    the scan from reading the others.
     """
-    cols = [c for c in transfers.columns if c != "transfer_id"]
+    keep = [c for c in (columns or transfers.columns) if c not in ("transfer_id", "ingest_ts")]
+    cols = keep + ["ingest_ts"]
     return (
         transfers.groupBy("transfer_id")
         .agg(F.max_by(F.struct(*cols), "ingest_ts").alias("t"))
@@ -271,7 +274,11 @@ def _transfers_with_flags(risk: DataFrame, transfers: DataFrame) -> DataFrame:
         F.col("flagged").alias("r_flag"),
         F.coalesce("at_risk", F.lit(False)).alias("r_risk"),
     )
-    t = latest_transfers(transfers).where(F.col("amount").isNotNull()).select("sender_id", "receiver_id", "amount")
+    t = (
+        latest_transfers(transfers, ["sender_id", "receiver_id", "amount"])
+        .where(F.col("amount").isNotNull())
+        .select("sender_id", "receiver_id", "amount")
+    )
     j = t.join(s, "sender_id", "left").join(r, "receiver_id", "left")
     return j.fillna(False, subset=["s_known", "s_flag", "s_risk", "r_flag", "r_risk"])
 
@@ -309,7 +316,7 @@ def entity_profiles(risk: DataFrame, transfers: DataFrame) -> DataFrame:
         F.coalesce(F.max("at_risk"), F.lit(False)).alias("at_risk"),
     )
     ent = risk.select("account_id", "entity_id")
-    t = latest_transfers(transfers).where(F.col("amount").isNotNull())
+    t = latest_transfers(transfers, ["sender_id", "receiver_id", "amount"]).where(F.col("amount").isNotNull())
     j = t.join(ent.withColumnsRenamed({"account_id": "sender_id", "entity_id": "s_ent"}), "sender_id").join(
         ent.withColumnsRenamed({"account_id": "receiver_id", "entity_id": "r_ent"}), "receiver_id", "left"
     )
@@ -332,7 +339,7 @@ def entity_profiles(risk: DataFrame, transfers: DataFrame) -> DataFrame:
 # -- transfer summaries ---------------------------------------------------------
 def p2p_pair_totals(transfers: DataFrame) -> DataFrame:
     return (
-        latest_transfers(transfers)
+        latest_transfers(transfers, ["sender_id", "receiver_id", "amount", "transfer_ts"])
         .groupBy("sender_id", "receiver_id")
         .agg(
             F.count(F.lit(1)).alias("transfer_count"),

@@ -51,7 +51,7 @@ def features(accounts: DataFrame, links: DataFrame, transfers: DataFrame) -> Dat
         .groupBy("account_id")
         .agg(F.sum("shared_cards").alias("shared_cards"), F.sum("shared_devices").alias("shared_devices"))
     )
-    t = core.latest_transfers(transfers).select("sender_id", "receiver_id", F.coalesce("amount", F.lit(0)).cast("double").alias("amt"))
+    t = core.latest_transfers(transfers, ["sender_id", "receiver_id", "amount"]).select("sender_id", "receiver_id", F.coalesce("amount", F.lit(0)).cast("double").alias("amt"))
     sent = t.groupBy(F.col("sender_id").alias("account_id")).agg(F.count(F.lit(1)).alias("sent_n"), F.sum("amt").alias("sent_amt"))
     recv = t.groupBy(F.col("receiver_id").alias("account_id")).agg(F.count(F.lit(1)).alias("recv_n"), F.sum("amt").alias("recv_amt"))
     partners = (

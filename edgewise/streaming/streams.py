@@ -42,7 +42,7 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 def alert_batch(current: DataFrame | None, batch: DataFrame, at_risk: DataFrame) -> DataFrame:
     """Merge one batch into the alert table: latest version per transfer_id, kept when it touches risk."""
     risky = at_risk.select("account_id").distinct()
-    latest = latest_transfers(batch).select(
+    latest = latest_transfers(batch, ["sender_id", "receiver_id", "amount", "status"]).select(
         "transfer_id", "sender_id", "receiver_id", "amount", "status", "ingest_ts"
     )
     flagged = (
