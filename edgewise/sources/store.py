@@ -79,7 +79,7 @@ class TableStore:
             return None
         rows = (
             log.where(F.col("table") == name)
-            .orderBy(F.col("version").desc())
+            .orderBy(F.col("version").desc(), F.col("committed_at").desc(), F.col("path").desc_nulls_first())
             .limit(1)
             .collect()
         )
