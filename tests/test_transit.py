@@ -1,6 +1,5 @@
 """Transit jobs against a brute-force breadth-first search written here."""
 
-import os
 from collections import defaultdict
 
 import duckdb
