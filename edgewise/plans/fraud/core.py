@@ -368,17 +368,25 @@ def top_counterparties(transfers: DataFrame, k: int = 5) -> DataFrame:
 def approx_counterparty_counts(transfers: DataFrame, exact_below: int = 2000, rsd: float = 0.01) -> DataFrame:
     """Distinct counterparties per account: a sketch for hubs, exact for the rest.
 
-    Every account gets a HyperLogLog estimate, merged map-side. Accounts
-    estimated at ``exact_below`` or more keep it (relative error about
-    ``rsd``); the others, whose pairs are few, are counted exactly, so small
-    counts carry no sketch error.
+    A plain row count per account (cheap, combined map-side) bounds the
+    distinct count from above, so only accounts with at least
+    ``exact_below`` rows can be hubs and only they get a HyperLogLog sketch,
+    whose buffer is the large part of the aggregation state. Accounts whose
+    sketch stays below ``exact_below`` are counted exactly with the rest, so
+    small counts carry no sketch error; hubs keep the estimate (relative
+    error about ``rsd``).
     """
     ends = transfers.select(F.col("sender_id").alias("account_id"), F.col("receiver_id").alias("other")).unionByName(
         transfers.select(F.col("receiver_id").alias("account_id"), F.col("sender_id").alias("other"))
     )
     ids = ends.select("account_id").distinct()
     others = ends.where(F.col("account_id") != F.col("other"))
-    est = others.groupBy("account_id").agg(F.approx_count_distinct("other", rsd).alias("est"))
+    heavy = others.groupBy("account_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= exact_below)
+    est = (
+        others.join(heavy.select("account_id"), "account_id", "left_semi")
+        .groupBy("account_id")
+        .agg(F.approx_count_distinct("other", rsd).alias("est"))
+    )
     hubs = est.where(F.col("est") >= exact_below)
     exact = (
         others.join(hubs.select("account_id"), "account_id", "left_anti")
