@@ -115,6 +115,25 @@ class TableStore:
         latest = self._latest(name)
         return None if latest is None else latest["note"]
 
+    def read_all(self, prefix: str) -> DataFrame | None:
+        """Union of the current versions of every table named ``prefix/...``.
+
+        Lets an incremental job keep one small table per batch (written once,
+        never rewritten) and combine them when reading.
+        """
+        log = self._log()
+        if log is None:
+            return None
+        rows = (
+            log.where(F.col("table").startswith(prefix.rstrip("/") + "/"))
+            .groupBy("table")
+            .agg(F.max_by("path", F.struct("version", "committed_at")).alias("path"))
+            .where(F.col("path").isNotNull())
+            .collect()
+        )
+        paths = sorted(r["path"] for r in rows)
+        return self.spark.read.parquet(*paths) if paths else None
+
     def exists(self, name: str) -> bool:
         latest = self._latest(name)
         return latest is not None and latest["path"] is not None

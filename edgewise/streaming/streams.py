@@ -1,11 +1,13 @@
 """Structured Streaming jobs over arriving transfers and sensor readings.
 
-Each stream processes micro-batches with ``foreachBatch``: the batch is
-merged into a stored table (see ``edgewise.sources.store``) and committed
-with the batch id. The stream's checkpoint records which batches were
-handed out; the table note records which were committed, so a batch replayed
-after a failure is skipped and a restarted stream resumes without loss or
-duplicates. Sinks are updated in place per key by merging, not appended.
+Each stream processes micro-batches with ``foreachBatch``. A batch writes
+one small table of its own (``<sink>/epoch=N``, see
+``edgewise.sources.store``), so the work and the writes of a batch grow
+with the batch, not with everything stored so far; readers combine the
+batch tables per key. The stream's checkpoint records which batches were
+handed out and the batch tables record which were committed, so a batch
+replayed after a failure is skipped and a restarted stream resumes without
+loss or duplicates.
 """
 
 from __future__ import annotations
@@ -28,9 +30,8 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     )
 
 
-def _committed(store: TableStore, name: str) -> int:
-    note = store.note(name)
-    return int(note.split("=")[1]) if note and note.startswith("epoch=") else -1
+def _epoch_table(prefix: str, epoch: int) -> str:
+    return f"{prefix}/epoch={epoch:010d}"
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -39,8 +40,14 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 # -- transfer alerts ------------------------------------------------------------
-def alert_batch(current: DataFrame | None, batch: DataFrame, at_risk: DataFrame) -> DataFrame:
-    """Merge one batch into the alert table: latest version per transfer_id, kept when it touches risk."""
+def alert_batch(
+    current: DataFrame | None, batch: DataFrame, at_risk: DataFrame, keep_cleared: bool = False
+) -> DataFrame:
+    """Merge one batch into alerts: newest version per transfer_id, kept when it touches risk.
+
+    With ``keep_cleared`` the rows of versions that touch no risk are kept
+    too (risky_party null), so they can withdraw an earlier alert.
+    """
     risky = at_risk.select("account_id").distinct()
     latest = latest_transfers(batch, ["sender_id", "receiver_id", "amount", "status"]).select(
         "transfer_id", "sender_id", "receiver_id", "amount", "status", "ingest_ts"
@@ -63,19 +70,39 @@ def alert_batch(current: DataFrame | None, batch: DataFrame, at_risk: DataFrame)
         .agg(F.max_by(F.struct(*cols), "ingest_ts").alias("x"))
         .select("transfer_id", "x.*")
     )
+    return newest if keep_cleared else newest.where(F.col("risky_party").isNotNull())
+
+
+def current_alerts(store: TableStore, name: str) -> DataFrame | None:
+    """Alerts as of the last committed batch: newest version per transfer_id, kept when risky."""
+    deltas = store.read_all(name)
+    if deltas is None:
+        return None
+    cols = [c for c in deltas.columns if c != "transfer_id"]
+    newest = (
+        deltas.groupBy("transfer_id").agg(F.max_by(F.struct(*cols), "ingest_ts").alias("x")).select("transfer_id", "x.*")
+    )
     return newest.where(F.col("risky_party").isNotNull())
 
 
 def risky_transfer_alerts(
     stream: DataFrame, at_risk: DataFrame, store: TableStore, checkpoint: str, name: str = "fraud/alerts"
 ) -> DataFrame:
+    """Stream transfers into an alert table keyed by transfer_id.
+
+    Each batch stores the newest version of each of its transfers with its
+    risky party, or none when that version touches no account at risk, so
+    a later version can also withdraw an alert.
+    """
+
     def handle(batch: DataFrame, epoch: int) -> None:
-        if epoch <= _committed(store, name):
+        table = _epoch_table(name, epoch)
+        if store.exists(table):
             return
-        store.write(name, alert_batch(store.read(name), batch, at_risk), note=f"epoch={epoch}")
+        store.write(table, alert_batch(None, batch, at_risk, keep_cleared=True))
 
     _run(stream, handle, checkpoint)
-    return store.read(name)
+    return current_alerts(store, name)
 
 
 # -- sensor readings --------------------------------------------------------------
@@ -123,21 +150,25 @@ def merge_reading_stream(
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        # Statistics are committed before edges, so edges mark a finished batch.
-        if epoch <= _committed(store, edges_name):
+        # Statistics are committed before edges, so the edge table marks a finished batch.
+        edges_table, stats_table = _epoch_table(edges_name, epoch), _epoch_table(stats_name, epoch)
+        if store.exists(edges_table):
             return
-        current = store.read(edges_name)
-        if epoch > _committed(store, stats_name):
-            fresh = merge_reading_edges(batch)
-            if current is not None:
-                # Null-safe anti join: readings with null values are matched as equal.
-                fresh = fresh.alias("f").join(
-                    current.select(*READING_KEY).alias("c"),
-                    [F.col(f"f.{k}").eqNullSafe(F.col(f"c.{k}")) for k in READING_KEY],
-                    "left_anti",
-                )
-            store.write(stats_name, hourly_stats_batch(store.read(stats_name), fresh), note=f"epoch={epoch}")
-        store.write(edges_name, merge_reading_edges(batch, current), note=f"epoch={epoch}")
+        seen = store.read_all(edges_name)
+        fresh = merge_reading_edges(batch)
+        if seen is not None:
+            # Null-safe anti join: readings with null values are matched as equal.
+            fresh = fresh.alias("f").join(
+                seen.select(*READING_KEY).alias("c"),
+                [F.col(f"f.{k}").eqNullSafe(F.col(f"c.{k}")) for k in READING_KEY],
+                "left_anti",
+            )
+        fresh = fresh.select(*READING_KEY, "first_received_ts")
+        if not store.exists(stats_table):
+            store.write(stats_table, hourly_stats_batch(None, fresh))
+        store.write(edges_table, fresh)
 
     _run(stream, handle, checkpoint)
-    return store.read(edges_name), hourly_stats_view(store.read(stats_name))
+    edges = store.read_all(edges_name)
+    stats = hourly_stats_batch(store.read_all(stats_name), edges.limit(0))
+    return edges, hourly_stats_view(stats)

@@ -24,3 +24,13 @@ def test_reading_while_replacing_the_same_table(spark, tmp_path):
     # The new version is computed from the current one and stored beside it.
     store.write("t", current.selectExpr("x * 10 AS x"))
     assert sorted(r["x"] for r in store.read("t").collect()) == [10, 20]
+
+
+def test_read_all_unions_current_batch_tables(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "s"))
+    assert store.read_all("sink") is None
+    store.write("sink/epoch=0", spark.createDataFrame([(1,)], "x long"))
+    store.write("sink/epoch=1", spark.createDataFrame([(2,)], "x long"))
+    store.write("sink/epoch=1", spark.createDataFrame([(3,)], "x long"))
+    store.write("other/epoch=0", spark.createDataFrame([(9,)], "x long"))
+    assert sorted(r["x"] for r in store.read_all("sink").collect()) == [1, 3]
