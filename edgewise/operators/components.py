@@ -51,18 +51,21 @@ def weakly_connected_components(
     prev = _star_fingerprint(e)
     for _ in range(max_rounds):
         # Large star: every neighbour larger than x attaches to min(N(x) + x).
+        # Both minimum tables are stored before they are joined back: a join of two
+        # scans is one whose skewed partitions Spark splits, so the many edges of a
+        # hub do not meet in one task.
         both = e.select(F.col("a").alias("x"), F.col("b").alias("y")).unionByName(
             e.select(F.col("b").alias("x"), F.col("a").alias("y"))
         )
-        mins = both.groupBy("x").agg(F.least(F.min("y"), F.first("x")).alias("m"))
-        large = (
+        mins = materialize(both.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("m")))
+        large = materialize(
             both.where(F.col("y") > F.col("x"))
             .join(mins, "x")
             .select(F.col("y").alias("a"), F.col("m").alias("b"))
             .distinct()
         )
         # Small star: a node and its smaller neighbours attach to the smallest of them.
-        small_min = large.groupBy("a").agg(F.min("b").alias("m"))
+        small_min = materialize(large.groupBy("a").agg(F.min("b").alias("m")))
         small = (
             large.join(small_min, "a")
             .where(F.col("b") != F.col("m"))
@@ -71,7 +74,7 @@ def weakly_connected_components(
             .distinct()
         )
         old, e = e, materialize(small)
-        discard(old)
+        discard(old, mins, large, small_min)
         cur = _star_fingerprint(e)
         if cur == prev:
             break
