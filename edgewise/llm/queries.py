@@ -5,16 +5,58 @@ Each takes ``(spark, source_dir)`` and reads ``<source_dir>/<table>.parquet``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewise.llm import simhash
+from edgewise.llm import language, quality, simhash, toxicity
+from edgewise.llm.learning import labelled_sample
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def _fold(key: str, folds: int) -> Column:
+    """Fold of a row by its id, the same in every table and at every size."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % folds
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, source_dir: str) -> toxicity.ToxicityModel:
+    """Learn toxicity from labelled documents outside fold 1 of 3."""
+    labels = _table(spark, source_dir, "labels").where(_fold("doc_id", 3) != 1).select("doc_id", "toxic")
+    sample = labelled_sample(labels, "toxic", "doc_id", toxicity.SAMPLE_PER_LABEL)
+    return toxicity.train(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
+
+
+def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance that each document is toxic, and the sentences that make it so."""
+    docs = _table(spark, source_dir, "documents")
+    scored = toxicity.score(docs, toxicity_model(spark, docs, source_dir))
+    held_out = F.coalesce(_fold("doc_id", 3) == 1, F.lit(False))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "sentences")
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document, learnt from those outside fold 0 of 5 that name theirs."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text", "lang")
+    known = docs.where(_fold("doc_id", 5) != 0)
+    model = language.train(labelled_sample(known, "lang", "doc_id", language.SAMPLE_PER_LANGUAGE))
+    held_out = F.coalesce(_fold("doc_id", 5) == 0, F.lit(False))
+    return language.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance that each document is good, learnt outside fold 0 of 5 from good documents and unlabelled ones."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    good = _table(spark, source_dir, "labels").where((F.col("quality") == 1) & (_fold("doc_id", 5) != 0)).select("doc_id", "quality")
+    trusted = docs.join(F.broadcast(labelled_sample(good, "quality", "doc_id", quality.SAMPLE_TRUSTED)), "doc_id")
+    web = docs.where(_fold("doc_id", 5) != 0).withColumn("unlabelled", F.lit(1))
+    model = quality.train(trusted, labelled_sample(web, "unlabelled", "doc_id", quality.SAMPLE_UNLABELLED))
+    held_out = F.coalesce(_fold("doc_id", 5) == 0, F.lit(False))
+    scored = quality.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def simhash_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint and near-copy component of every document."""
     found = simhash.near_duplicates(_table(spark, source_dir, "documents"))

@@ -42,11 +42,15 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each ``values[start:end]``; equal spans have equal hashes wherever they lie."""
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * _power("base", len(values)), out=sums[1:])
-    return mix((sums[end] - sums[start]) * _power("inverse", len(values) + 1)[start])
+class SpanHashes:
+    """64-bit hashes of any spans of an array; equal spans have equal hashes wherever they lie."""
+
+    def __init__(self, values: np.ndarray):
+        self._sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum((values.astype(np.uint64) + np.uint64(1)) * _power("base", len(values)), out=self._sums[1:])
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self._sums[end] - self._sums[start]) * _power("inverse", len(self._sums))[start])
 
 
 def window_hashes(words: np.ndarray, k: int) -> np.ndarray:
