@@ -94,9 +94,9 @@ def _machine(x: np.ndarray, positive: np.ndarray) -> tuple[np.ndarray, float]:
     share = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum()))
 
     def gradient(w: np.ndarray) -> np.ndarray:
-        short = np.maximum(0, 1 - sign * (x @ w[1:] + w[0]))
+        short = np.maximum(0, 1 - sign * (x @ w[1:].astype(np.float32) + w[0]))
         pull = -2 * share * sign * short
-        return np.append(pull.sum(), pull @ x + 1e-4 * w[1:])
+        return np.append(pull.sum(), pull.astype(np.float32) @ x + 1e-4 * w[1:])
 
     w = adam(gradient, np.zeros(x.shape[1] + 1), rounds=150, rate=0.05)
     return w[1:], float(w[0])

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewise.llm import language, quality, simhash, toxicity
+from edgewise.llm import language, quality, rules, sharding, simhash, toxicity
 from edgewise.llm.learning import labelled_sample
 
 
@@ -61,3 +61,16 @@ def simhash_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint and near-copy component of every document."""
     found = simhash.near_duplicates(_table(spark, source_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_quality_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether the quality rules keep it."""
+    return rules.apply_rules(_table(spark, source_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eight shards with the corpus's mixture of sources, their row counts at most one apart."""
+    found = sharding.interleaved_shards(_table(spark, source_dir, "documents"))
+    return found.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
