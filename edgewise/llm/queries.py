@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewise.llm import language, quality, rules, sharding, simhash, toxicity
+from edgewise.llm import language, packing, quality, rules, sharding, simhash, toxicity
 from edgewise.llm.learning import labelled_sample
 
 
@@ -74,3 +74,8 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Place of every piece of every document in training sequences of 2048 tokens."""
+    return packing.pack(_table(spark, source_dir, "documents"))
