@@ -220,7 +220,8 @@ def pack(
     is a piece of one token. Repeated rows are packed each. Places in a sequence are gapless.
     """
     ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    cut = pieces(docs, ranks_file, capacity=capacity, id_col=id_col, text_col=text_col)
+    # Stored first: sorting reads its input twice, once to find the ranges.
+    cut = materialize(pieces(docs, ranks_file, capacity=capacity, id_col=id_col, text_col=text_col))
     cut = materialize(numbered(cut, F.desc("length"), F.xxhash64(id_col, "piece"), F.col(id_col), F.col("piece"), name="rank"))
     limit = capacity // 8
     lengths = _counts(cut, "length", F.desc("length"))
