@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewise.llm import language, packing, quality, rules, sharding, simhash, toxicity
+from edgewise.llm import contamination, language, packing, passages, quality, rules, sharding, simhash, toxicity
 from edgewise.llm.learning import labelled_sample
 
 
@@ -79,3 +79,13 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Place of every piece of every document in training sequences of 2048 tokens."""
     return packing.pack(_table(spark, source_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Benchmark items that documents hold, with the share of each that is there."""
+    return contamination.contained_items(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with another one."""
+    return passages.repeated_passages(_table(spark, source_dir, "documents"))

@@ -123,3 +123,9 @@ def slices(column: pa.Array) -> Iterator[Texts]:
         j = min(j, n)
         yield Texts(i, data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
         i = j
+
+
+def lists(values: np.ndarray, row: np.ndarray, rows: int) -> pa.ListArray:
+    """A list per row from values whose rows rise."""
+    offsets = np.searchsorted(row, np.arange(rows + 1))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))

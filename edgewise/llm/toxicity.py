@@ -167,3 +167,18 @@ def score(
 
     picked = docs.select(F.col(id_col), F.col(text_col).cast("binary"))
     return picked.mapInArrow(run, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, score double, sentences array<string>")
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text", threshold: float = 0.7) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``threshold``, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in slices(batch.column(text_col)):
+                features, sentences, first, _ = _features(texts)
+                z = shared.value.sentence_logits(features, sentences)
+                scores = -np.expm1(-sums(np.logaddexp(0, z), first, np.float64))
+                yield batch.slice(texts.first, len(texts)).filter(pa.array(scores < threshold))
+
+    return docs.mapInArrow(run, docs.schema)
