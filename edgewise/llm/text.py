@@ -19,7 +19,7 @@ _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _powers = {"base": np.ones(1, np.uint64), "inverse": np.ones(1, np.uint64)}
 
 #: Bytes of text handled at once. A longer text is handled whole, alone.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LETTER_OR_DIGIT = np.array([c >= 128 or chr(c).isalnum() for c in range(256)])

@@ -11,7 +11,7 @@ import tiktoken
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A space amid white space belongs to a longer token; elsewhere a token always begins at a space.
 _SPACE_AMID_SPACE = re.compile(r"\s \s")
-_MOST_CACHED = 400_000
+_MOST_CACHED = 200_000
 
 
 class Encoder:

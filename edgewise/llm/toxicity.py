@@ -73,7 +73,7 @@ class ToxicityModel:
 def train(examples: DataFrame, *, text_col: str = "text", label_col: str = "toxic", rounds: int = 80) -> ToxicityModel:
     """Fit the sentence model to documents labelled 0 or 1. ``examples`` must be a bounded sample.
 
-    Rows without a label are ignored. With no toxic example every score is near 0.
+    Rows without a label are ignored. With no toxic example, or nothing that sets them apart, every score is near 0.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,25 +102,30 @@ def train(examples: DataFrame, *, text_col: str = "text", label_col: str = "toxi
     lengths = [np.frombuffer(x.as_py(), "<i8") for x in rows.column("lengths")]
     per_document = np.append(0, np.cumsum([len(x) for x in lengths]))
     per_sentence = np.append(0, np.cumsum(np.concatenate(lengths))) * width
-    hashes = np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in rows.column("words")])
+    documents = [np.frombuffer(x.as_py(), np.uint64) for x in rows.column("words")]
     del rows
-    vocabulary, index = np.unique(hashes, return_inverse=True)
-    del hashes
-    # All features without clear evidence share a place whose weight stays 0.
-    document = np.repeat(np.arange(len(label)), np.diff(per_sentence[per_document]))
-    both = np.unique(index * np.int64(len(label)) + document)
-    toxic = label[both % len(label)] == 1
-    in_toxic, in_clean = (np.bincount(both[some] // len(label), minlength=len(vocabulary)) for some in (toxic, ~toxic))
+    by_label = [np.unique(np.concatenate([np.unique(d) for d, y in zip(documents, label) if y == of] or [np.zeros(0, np.uint64)]), return_counts=True) for of in (0, 1)]
+    vocabulary = np.union1d(by_label[0][0], by_label[1][0])
+    # A feature without clear evidence is left out of the model.
+    in_clean, in_toxic = np.zeros(len(vocabulary)), np.zeros(len(vocabulary))
+    for counts, (features, n) in zip((in_clean, in_toxic), by_label):
+        counts[np.searchsorted(vocabulary, features)] = n
     n_toxic, n_clean = label.sum(), max(1, (label == 0).sum())
     share = (in_toxic + in_clean) / len(label)
     error = np.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_clean)) + 1e-9
-    common = np.abs(in_toxic / n_toxic - in_clean / n_clean) > _LEAST_DIFFERENCE * error
-    del both, document, toxic
-    renumbered = np.where(common, np.cumsum(common), 0)
-    keep = common[index]
-    index = renumbered[index[keep]]
-    per_sentence = np.append(0, np.cumsum(keep))[per_sentence]
-    vocabulary = vocabulary[common]
+    vocabulary = vocabulary[np.abs(in_toxic / n_toxic - in_clean / n_clean) > _LEAST_DIFFERENCE * error]
+    del by_label, in_clean, in_toxic, share, error
+    if not len(vocabulary):
+        return ToxicityModel.of(-20.0, vocabulary, np.zeros(0))
+    found, kept = [], []
+    for d in documents:
+        place = np.minimum(np.searchsorted(vocabulary, d), len(vocabulary) - 1)
+        known = vocabulary[place] == d
+        found.append(place[known] + 1)
+        kept.append(known)
+    index = np.concatenate(found)
+    per_sentence = np.append(0, np.cumsum(np.concatenate(kept)))[per_sentence]
+    del documents, found, kept
     per_feature = np.diff(per_sentence)
 
     def gradient(w: np.ndarray) -> np.ndarray:
