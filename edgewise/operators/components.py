@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.operators.iterate import RoundLimitExceeded, discard, materialize
+from edgewise.operators.iterate import RoundLimitExceeded, discard, materialize, write_and_read
 
 
 def _star_fingerprint(e: DataFrame) -> tuple[int, int]:
@@ -31,13 +31,20 @@ def weakly_connected_components(
     src: str = "src",
     dst: str = "dst",
     max_rounds: int = 64,
+    split_hubs: bool = False,
 ) -> DataFrame:
     """Label every node with the smallest node id of its weak component.
 
     ``nodes`` holds every node (isolated ones become their own component);
     ``edges`` may repeat, point both ways or loop. Returns
     ``(node_id, component_id)``, one row per distinct node.
+
+    With ``split_hubs`` each table of minimums is stored before it is joined
+    back. A join of two stored tables is one whose skewed partitions Spark
+    splits, so the edges of a hub do not meet in one task; it costs three more
+    writes a round.
     """
+    stored = write_and_read if split_hubs else lambda df: df
     # Undirected edge set, oriented from the larger id to the smaller: (a -> b), b < a.
     e = (
         edges.select(
@@ -51,21 +58,18 @@ def weakly_connected_components(
     prev = _star_fingerprint(e)
     for _ in range(max_rounds):
         # Large star: every neighbour larger than x attaches to min(N(x) + x).
-        # Both minimum tables are stored before they are joined back: a join of two
-        # scans is one whose skewed partitions Spark splits, so the many edges of a
-        # hub do not meet in one task.
         both = e.select(F.col("a").alias("x"), F.col("b").alias("y")).unionByName(
             e.select(F.col("b").alias("x"), F.col("a").alias("y"))
         )
-        mins = materialize(both.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("m")))
-        large = materialize(
+        mins = stored(both.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("m")))
+        large = stored(
             both.where(F.col("y") > F.col("x"))
             .join(mins, "x")
             .select(F.col("y").alias("a"), F.col("m").alias("b"))
             .distinct()
         )
         # Small star: a node and its smaller neighbours attach to the smallest of them.
-        small_min = materialize(large.groupBy("a").agg(F.min("b").alias("m")))
+        small_min = stored(large.groupBy("a").agg(F.min("b").alias("m")))
         small = (
             large.join(small_min, "a")
             .where(F.col("b") != F.col("m"))

@@ -1,48 +1,69 @@
-"""Storage of intermediate results.
-
-An iterative algorithm adds joins to the logical plan in every round, and a
-job with several consumers of one expensive result would compute it again
-for each of them. ``materialize`` writes such a result as Parquet into a
-fresh folder under the session's shared checkpoint folder and returns a scan
-of it. A lost executor then costs at most the current step, every round
-plans in constant time, and the optimizer sees real file sizes, so it can
-broadcast small results and split skewed joins.
-
-The folder travels with the returned DataFrame; ``discard`` removes it once
-nothing reads it any more.
+"""Materialization for iterative algorithms.
+
+Every round of a graph algorithm adds joins to the logical plan, so each
+round's result is materialized to cut the lineage: a lost executor then
+recomputes at most one round, and every round plans in constant time.
+
+Most rounds use a reliable ``checkpoint()`` into the session's shared
+checkpoint folder, the cheapest way to cut lineage. A checkpointed
+DataFrame keeps the size estimate of the plan it came from, however, and
+Spark multiplies the children's estimates at every join; in loops that join
+a round's result with itself the estimate's number of digits doubles each
+round until planning stalls. Every few rounds ``materialize`` therefore
+writes the result as Parquet into the checkpoint folder instead and reads
+it back, which resets the estimate to the real file size.
+
+Parquet round folders are made by this module in this run. The folder's path
+travels with the DataFrame that reads it, and ``discard`` removes the folder
+once the next round no longer needs it.
 """
 
 from __future__ import annotations
 
+import itertools
 import uuid
 
 from pyspark.sql import DataFrame
 
 from edgewise.sources.store import checkpoint_dir
 
-_FOLDER = "edgewise-rounds"
+_ROUND_FOLDER = "edgewise-rounds"
+_RESET_EVERY = 4
+_calls = itertools.count(1)
 _STORED_AT = "_edgewise_stored_at"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to a fresh folder under the checkpoint folder and return a scan of it."""
+def write_and_read(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a fresh Parquet folder under the checkpoint folder and return a scan of it."""
     spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/{_FOLDER}/{uuid.uuid4().hex}"
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{_ROUND_FOLDER}/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     out = spark.read.schema(df.schema).parquet(path)
     setattr(out, _STORED_AT, path)
     return out
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df``: a checkpoint, or every few calls a Parquet round trip."""
+    checkpoint_dir(df.sparkSession)
+    if next(_calls) % _RESET_EVERY == 0:
+        return write_and_read(df)
+    return df.checkpoint(eager=True)
+
+
 def discard(*frames: DataFrame | None) -> None:
-    """Delete the folders that ``materialize`` wrote for these DataFrames; others are left alone."""
+    """Delete the Parquet folders behind DataFrames that this module wrote in this run."""
     for df in frames:
-        path = df.__dict__.pop(_STORED_AT, None) if df is not None else None
+        if df is None:
+            continue
+        path = df.__dict__.pop(_STORED_AT, None)
         if path is None:
             continue
-        context = df.sparkSession.sparkContext
-        folder = context._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+        spark = df.sparkSession
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        fs.delete(hpath, True)
 
 
 class RoundLimitExceeded(RuntimeError):
