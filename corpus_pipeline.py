@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewise.llm import contamination, packing, passages, queries, simhash, toxicity
-from edgewise.operators.iterate import discard, materialize
+from edgewise.operators.iterate import discard, write_and_read
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str)
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     items = spark.read.parquet(f"{source_dir}/benchmark.parquet")
-    leaving = materialize(contamination.contained_items(docs, items).select("doc_id").distinct())
+    leaving = write_and_read(contamination.contained_items(docs, items).select("doc_id").distinct())
     return docs.join(leaving, "doc_id", "left_anti").select(docs.columns)
 
 
@@ -53,6 +53,6 @@ def run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Packed sequences of ``<source_dir>/documents.parquet``."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     for _, stage in STAGES:
-        before, docs = docs, materialize(stage(spark, docs, source_dir))
+        before, docs = docs, write_and_read(stage(spark, docs, source_dir))
         discard(before)
     return docs

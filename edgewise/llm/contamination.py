@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from edgewise.llm.sieve import Sieve
 from edgewise.llm.text import LETTER_OR_DIGIT, LOWER, SpanHashes, Texts, lists, mix, slices, window_hashes
-from edgewise.operators.iterate import materialize
+from edgewise.operators.iterate import write_and_read
 
 SHINGLE_WORDS = 5
 LEAST_CONTAINED = 0.8
@@ -67,7 +67,7 @@ def _item_rows(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
     kind = items.schema[id_col].dataType.simpleString()
     picked = items.select(F.col(id_col), F.col(text_col).cast("binary"))
     found = picked.mapInArrow(run, f"`{id_col}` {kind}, shingles array<long>, keys array<long>, size_class int")
-    return materialize(found.withColumn("item", F.monotonically_increasing_id()))
+    return write_and_read(found.withColumn("item", F.monotonically_increasing_id()))
 
 
 def _window_keys(shingles: np.ndarray, first: np.ndarray, size_classes: list[int], known: Sieve) -> tuple[np.ndarray, np.ndarray]:
@@ -119,8 +119,8 @@ def contained_items(
     empty texts match nothing. Repeated rows on either side are reported each.
     """
     item_rows = _item_rows(items, item_id_col, item_text_col)
-    signatures = materialize(item_rows.select("item", F.explode("keys").alias("key")))
-    wanted = materialize(item_rows.select("item", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")))
+    signatures = write_and_read(item_rows.select("item", F.explode("keys").alias("key")))
+    wanted = write_and_read(item_rows.select("item", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")))
     size_classes = sorted(r[0] for r in item_rows.select("size_class").distinct().collect())
     shared = docs.sparkSession.sparkContext.broadcast((Sieve(signatures, "key"), Sieve(wanted, "shingle")))
 
@@ -141,8 +141,8 @@ def contained_items(
     kind = docs.schema[id_col].dataType.simpleString()
     picked = docs.select(F.col(id_col), F.col(text_col).cast("binary"))
     scanned = picked.mapInArrow(run, f"`{id_col}` {kind}, keys array<long>, shingles array<long>")
-    scanned = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
-    candidates = materialize(scanned.select("row", F.explode("keys").alias("key")).join(signatures, "key").select("row", "item").distinct())
+    scanned = write_and_read(scanned.withColumn("row", F.monotonically_increasing_id()))
+    candidates = write_and_read(scanned.select("row", F.explode("keys").alias("key")).join(signatures, "key").select("row", "item").distinct())
     held = scanned.select("row", F.explode(F.array_distinct("shingles")).alias("shingle"))
     counted = candidates.join(wanted, "item").join(held, ["row", "shingle"]).groupBy("row", "item").agg((F.count(F.lit(1)) / F.first("n")).alias("containment"))
     return (

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from edgewise.llm.order import numbered
 from edgewise.llm.tokens import Encoder
-from edgewise.operators.iterate import materialize
+from edgewise.operators.iterate import write_and_read
 
 SEQUENCE_TOKENS = 2048
 GROUPS = 64
@@ -221,17 +221,17 @@ def pack(
     """
     ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     # Stored first: sorting reads its input twice, once to find the ranges.
-    cut = materialize(pieces(docs, ranks_file, capacity=capacity, id_col=id_col, text_col=text_col))
-    cut = materialize(numbered(cut, F.desc("length"), F.xxhash64(id_col, "piece"), F.col(id_col), F.col("piece"), name="rank"))
+    cut = write_and_read(pieces(docs, ranks_file, capacity=capacity, id_col=id_col, text_col=text_col))
+    cut = write_and_read(numbered(cut, F.desc("length"), F.xxhash64(id_col, "piece"), F.col(id_col), F.col("piece"), name="rank"))
     limit = capacity // 8
     lengths = _counts(cut, "length", F.desc("length"))
     long_lengths, short_lengths = ([x for x in lengths if (x[0] > limit) == is_long] for is_long in (True, False))
     n_long = sum(n for _, n in long_lengths)
     places, sequences = place_long(long_lengths, capacity, groups)
-    placed = materialize(places.assign(cut.where(F.col("rank") < n_long), "rank", "sequence_id"))
+    placed = write_and_read(places.assign(cut.where(F.col("rank") < n_long), "rank", "sequence_id"))
 
     room = placed.groupBy("sequence_id").agg((F.lit(capacity) - F.sum("length")).alias("room")).where("room > 0")
-    rooms = materialize(numbered(room, F.col("room"), F.col("sequence_id"), name="at"))
+    rooms = write_and_read(numbered(room, F.col("room"), F.col("sequence_id"), name="at"))
     free = _counts(rooms, "room", F.asc("room"))
     n_rooms = sum(n for _, n in free)
     fits, _ = place_short(short_lengths, free, capacity)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.llm.text import LOWER, SPACE, SpanHashes, Texts, repeated, slices, sums, window_hashes
-from edgewise.operators.iterate import materialize
+from edgewise.operators.iterate import write_and_read
 
 #: A line is boilerplate if at least this share, and at least this number, of a host's documents hold it.
 LINE_SHARE = 0.05
@@ -107,17 +107,17 @@ def apply_rules(
     boilerplate lines hold at most ``most_removed`` of the words. A null text counts as
     empty and fails. Rows without a host form one host. Repeated rows get equal verdicts.
     """
-    rows = materialize(measure(docs, id_col=id_col, host_col=host_col, text_col=text_col).withColumn("row", F.monotonically_increasing_id()))
+    rows = write_and_read(measure(docs, id_col=id_col, host_col=host_col, text_col=text_col).withColumn("row", F.monotonically_increasing_id()))
     texts = rows.groupBy("host", "text_hash").agg(F.count(F.lit(1)).alias("copies"))
-    hosts = materialize(texts.groupBy("host").agg(F.count(F.lit(1)).alias("documents")))
+    hosts = write_and_read(texts.groupBy("host").agg(F.count(F.lit(1)).alias("documents")))
     lines = rows.select("row", "host", "text_hash", F.explode(F.arrays_zip("lines", "line_words")).alias("l")).select(
         "row", "host", "text_hash", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words")
     )
     shared = lines.select("host", "line", "text_hash").distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
     shared = shared.where(F.col("n") >= line_documents).join(hosts, "host").where(F.col("n") >= line_share * F.col("documents"))
     # Stored, so that the join below is one whose hot lines Spark can split.
-    boilerplate = materialize(shared.select("host", "line"))
-    removed = materialize(lines.join(boilerplate, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("removed_words")))
+    boilerplate = write_and_read(shared.select("host", "line"))
+    removed = write_and_read(lines.join(boilerplate, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("removed_words")))
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     depleted = F.col("removed_words") > most_removed * F.col("n_words")
     return (

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.llm.order import numbered
-from edgewise.operators.iterate import materialize
+from edgewise.operators.iterate import write_and_read
 
 
 def interleaved_shards(
@@ -32,8 +32,8 @@ def interleaved_shards(
         F.crc32(text).alias("text_crc32"),
         F.xxhash64(F.lit(seed), F.col(id_col), text).alias("draw"),
     )
-    by_source = materialize(numbered(rows, F.col("source"), F.col("draw"), F.col("id"), name="place"))
-    sources = materialize(by_source.groupBy("source").agg(F.min("place").alias("start"), F.count(F.lit(1)).alias("rows")))
+    by_source = write_and_read(numbered(rows, F.col("source"), F.col("draw"), F.col("id"), name="place"))
+    sources = write_and_read(by_source.groupBy("source").agg(F.min("place").alias("start"), F.count(F.lit(1)).alias("rows")))
     total = sources.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
     spread = by_source.join(sources, "source").withColumn("fraction", (F.col("place") - F.col("start") + 0.5) / F.col("rows"))
     mixed = numbered(spread.drop("place", "start", "rows"), F.col("fraction"), F.col("draw"), F.col("id"))

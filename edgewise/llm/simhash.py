@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.operators.components import weakly_connected_components
-from edgewise.operators.iterate import materialize
+from edgewise.operators.iterate import write_and_read
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -106,7 +106,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         for i, m in enumerate(masks)
     ])
     index = prints.select("fingerprint", F.explode(entries).alias("entry")).select("entry.*", "fingerprint")
-    lists = materialize(
+    lists = write_and_read(
         index.groupBy("choice", "kept_bytes")
         .agg(F.count(F.lit(1)).alias("n"), F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b"))
         .where("n > 1")
@@ -144,14 +144,14 @@ def near_duplicates(
     included; null only if no row of the component has an id. Repeated rows stay
     repeated, an empty table gives an empty result, and other columns are ignored.
     """
-    marked = materialize(fingerprints(docs, id_col=id_col, text_col=text_col, shingle_words=shingle_words))
-    distinct = materialize(marked.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")))
-    links = materialize(fingerprint_links(distinct, max_bits))
-    groups = weakly_connected_components(distinct, links, node_col="fingerprint", src="a", dst="b")
-    members = materialize(groups.withColumnRenamed("node_id", "fingerprint").join(distinct, "fingerprint"))
+    marked = write_and_read(fingerprints(docs, id_col=id_col, text_col=text_col, shingle_words=shingle_words))
+    distinct = write_and_read(marked.groupBy("fingerprint").agg(F.min(id_col).alias("first_id")))
+    links = write_and_read(fingerprint_links(distinct, max_bits))
+    groups = weakly_connected_components(distinct, links, node_col="fingerprint", src="a", dst="b", split_hubs=True)
+    members = write_and_read(groups.withColumnRenamed("node_id", "fingerprint").join(distinct, "fingerprint"))
     smallest = members.groupBy("component_id").agg(F.min("first_id").alias("smallest"))
-    labels = materialize(
-        members.join(materialize(smallest), "component_id").select("fingerprint", F.col("smallest").alias("component_id"))
+    labels = write_and_read(
+        members.join(write_and_read(smallest), "component_id").select("fingerprint", F.col("smallest").alias("component_id"))
     )
     return marked.join(labels, "fingerprint").select(id_col, "fingerprint", "component_id")
 
@@ -162,5 +162,5 @@ def keep_one_of_each(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     A row without an id stays, since nothing tells it from others.
     """
     groups = near_duplicates(docs, id_col=id_col, text_col=text_col, **settings)
-    leaving = materialize(groups.where(F.col("component_id") != F.col(id_col)).select(id_col).distinct())
+    leaving = write_and_read(groups.where(F.col("component_id") != F.col(id_col)).select(id_col).distinct())
     return docs.join(leaving, id_col, "left_anti").select(docs.columns)

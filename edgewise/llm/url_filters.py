@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgewise.operators.iterate import materialize
+from edgewise.operators.iterate import write_and_read
 
 _HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)"
 _PATH = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*/([^?#]*)"
@@ -60,14 +60,14 @@ def filter_captures(captures: DataFrame, entries: DataFrame, *, url_col: str = "
     day an entry joins the list counts as covered, the day it leaves does not (session time
     zone). Columns of ``captures`` named ``blocked`` or ``categories`` are replaced.
     """
-    intervals = materialize(validity_intervals(entries))
+    intervals = write_and_read(validity_intervals(entries))
     most = intervals.agg(F.max(F.size(F.split("entry", "/")))).first()[0]
-    rows = materialize(captures.withColumn("_row", F.monotonically_increasing_id()))
+    rows = write_and_read(captures.withColumn("_row", F.monotonically_increasing_id()))
     last = rows.agg(F.max(F.to_date(time_col))).first()[0]
     # Months make the join an equality; without them every capture of a busy host would meet the entry's whole history.
     month = lambda day: F.trunc(day, "month")
     until = F.coalesce(F.col("valid_until"), F.lit(last).cast("date"))
-    valid = materialize(
+    valid = write_and_read(
         intervals.where(F.col("valid_from") <= until).select(
             "*", F.explode(F.sequence(month(F.col("valid_from")), month(until), F.expr("interval 1 month"))).alias("month")
         )
@@ -82,6 +82,6 @@ def filter_captures(captures: DataFrame, entries: DataFrame, *, url_col: str = "
         .groupBy("_row")
         .agg(F.array_sort(F.collect_set("category")).alias("categories"))
     )
-    found = rows.drop("blocked", "categories").join(materialize(hits), "_row", "left")
+    found = rows.drop("blocked", "categories").join(write_and_read(hits), "_row", "left")
     categories = F.coalesce("categories", F.array().cast("array<string>"))
     return found.withColumn("blocked", F.col("categories").isNotNull()).withColumn("categories", categories).drop("_row")
