@@ -66,20 +66,20 @@ def flag_fraud_users(accounts: DataFrame) -> DataFrame:
 
 # -- same-actor links ---------------------------------------------------------
 def link_shared_card(accounts: DataFrame, links: DataFrame, transfers: DataFrame) -> DataFrame:
-    """Directed (source_id, target_id) for users who paid each other and share a card."""
-    users = user_ids(accounts)
+    """Directed (source_id, target_id) for users who paid each other and share a card.
+
+    Only cards of users take part, so the joins with them also hold both ends to users.
+    """
     cards = (
         links.where(F.col("relationship_type") == CARD)
         .select("account_id", F.col("identifier_id").alias("card"))
         .distinct()
-        .join(users, "account_id", "left_semi")
+        .join(user_ids(accounts), "account_id", "left_semi")
     )
     pairs = (
         transfers.select(F.col("sender_id").alias("source_id"), F.col("receiver_id").alias("target_id"))
         .where(F.col("source_id") != F.col("target_id"))
         .distinct()
-        .join(users.withColumnRenamed("account_id", "source_id"), "source_id", "left_semi")
-        .join(users.withColumnRenamed("account_id", "target_id"), "target_id", "left_semi")
     )
     with_card = pairs.join(cards.withColumnRenamed("account_id", "source_id"), "source_id")
     return (
@@ -199,19 +199,25 @@ def resolve_entities(accounts: DataFrame, edges: DataFrame) -> DataFrame:
     return comps.select(F.col("node_id").alias("account_id"), F.col("component_id").alias("entity_id"))
 
 
-def propagate_risk_detail(accounts: DataFrame, entities: DataFrame) -> DataFrame:
+def propagate_risk_detail(accounts: DataFrame, entities: DataFrame, slices: int = 32) -> DataFrame:
     """Mark every account whose entity holds a flagged account.
 
     Returns the stored columns (account_id, entity_id, labels, fraud_risk)
-    plus ``flagged`` and ``at_risk`` booleans for the reports. The
-    per-entity flag is a grouped aggregate joined back, rather than a window
-    over the entity, so one giant entity is combined map-side instead of
-    landing in a single task.
+    plus ``flagged`` and ``at_risk`` booleans for the reports. The ids of
+    entities at risk are a map-side combined aggregate. Each is joined back
+    once per slice of accounts, so the members of a giant entity are spread
+    over ``slices`` tasks.
     """
     flagged = F.coalesce(F.col("fraud_money_transfer") == 1, F.lit(False))
     base = accounts.select("account_id", "labels", flagged.alias("flagged")).join(entities, "account_id")
-    risky = base.groupBy("entity_id").agg(F.max("flagged").alias("at_risk"))
-    joined = base.join(risky, "entity_id")
+    risky = base.where("flagged").select("entity_id").distinct().select(
+        "entity_id", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"), F.lit(True).alias("at_risk")
+    )
+    joined = (
+        base.withColumn("slice", F.pmod(F.xxhash64("account_id"), F.lit(slices)).cast("int"))
+        .join(risky, ["entity_id", "slice"], "left")
+        .fillna(False, subset=["at_risk"])
+    )
     labels = with_label(with_label(F.col("labels"), FLAGGED, F.col("flagged")), AT_RISK, F.col("at_risk"))
     return joined.select(
         "account_id",
@@ -309,8 +315,7 @@ def new_risk_volume_share(risk: DataFrame, transfers: DataFrame) -> DataFrame:
 
 
 def entity_profiles(risk: DataFrame, transfers: DataFrame) -> DataFrame:
-    members = _risk_flags(risk).join(risk.select("account_id", "entity_id"), "account_id")
-    profile = members.groupBy("entity_id").agg(
+    profile = risk.groupBy("entity_id").agg(
         F.count(F.lit(1)).alias("member_count"),
         F.count_if("flagged").alias("flagged_count"),
         F.coalesce(F.max("at_risk"), F.lit(False)).alias("at_risk"),
@@ -365,38 +370,19 @@ def top_counterparties(transfers: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def approx_counterparty_counts(transfers: DataFrame, exact_below: int = 2000, rsd: float = 0.01) -> DataFrame:
-    """Distinct counterparties per account: a sketch for hubs, exact for the rest.
+def approx_counterparty_counts(transfers: DataFrame) -> DataFrame:
+    """Distinct counterparties per account, self-transfers left out.
 
-    A plain row count per account (cheap, combined map-side) bounds the
-    distinct count from above, so only accounts with at least
-    ``exact_below`` rows can be hubs and only they get a HyperLogLog sketch,
-    whose buffer is the large part of the aggregation state. Accounts whose
-    sketch stays below ``exact_below`` are counted exactly with the rest, so
-    small counts carry no sketch error; hubs keep the estimate (relative
-    error about ``rsd``).
+    Distinct pairs are counted in a second, map-side combined step, so a hub's
+    counterparties are spread by pair and never held together in one task. That
+    makes the count exact at the price of one shuffle of distinct pairs.
     """
-    ends = transfers.select(F.col("sender_id").alias("account_id"), F.col("receiver_id").alias("other")).unionByName(
-        transfers.select(F.col("receiver_id").alias("account_id"), F.col("sender_id").alias("other"))
-    )
-    ids = ends.select("account_id").distinct()
-    others = ends.where(F.col("account_id") != F.col("other"))
-    heavy = others.groupBy("account_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= exact_below)
-    est = (
-        others.join(heavy.select("account_id"), "account_id", "left_semi")
-        .groupBy("account_id")
-        .agg(F.approx_count_distinct("other", rsd).alias("est"))
-    )
-    hubs = est.where(F.col("est") >= exact_below)
-    exact = (
-        others.join(hubs.select("account_id"), "account_id", "left_anti")
-        .distinct()
-        .groupBy("account_id")
-        .agg(F.count(F.lit(1)).cast("double").alias("n"))
-    )
-    counts = exact.unionByName(hubs.select("account_id", F.col("est").cast("double").alias("n")))
-    return ids.join(counts, "account_id", "left").select(
-        "account_id", F.coalesce(F.col("n"), F.lit(0.0)).alias("counterparties")
+    pairs = transfers.select("sender_id", "receiver_id").distinct()
+    ends = pairs.unionByName(pairs.select(F.col("receiver_id").alias("sender_id"), F.col("sender_id").alias("receiver_id")))
+    return (
+        ends.distinct()
+        .groupBy(F.col("sender_id").alias("account_id"))
+        .agg(F.count_if(F.col("sender_id") != F.col("receiver_id")).cast("double").alias("counterparties"))
     )
 
 

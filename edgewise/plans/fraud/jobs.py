@@ -7,6 +7,7 @@ tables to the session's table store (see ``edgewise.sources.store``).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from edgewise.plans.fraud import core
 from edgewise.sources.store import TableStore
@@ -118,67 +119,53 @@ def approx_counterparty_counts(spark: SparkSession, source_dir: str) -> DataFram
 
 def write_entity_ids(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Store the account table with ``wcc_id`` added; the new version replaces the old atomically."""
-    store = store or TableStore(spark)
+    store = store or TableStore.of_source(spark, source_dir)
     accounts = read_table(spark, source_dir, "accounts")
     entities = resolve_entities(spark, source_dir)
     out = accounts.join(entities.withColumnRenamed("entity_id", "wcc_id"), "account_id", "left")
     return store.write("fraud/accounts_with_wcc", out.select(*accounts.columns, "wcc_id"))
 
 
-
-def _quarantine(spark: SparkSession, source_dir: str):
-    """Split each source into valid rows and rows set aside with a reason."""
-    from pyspark.sql import functions as F
-
-    accounts, links, transfers = _tables(spark, source_dir)
-    acc_reason = F.when(F.col("account_id").isNull(), F.lit("null_key"))
-    link_reason = F.when(
-        F.col("account_id").isNull() | F.col("identifier_id").isNull(), F.lit("null_key")
-    ).when(~F.coalesce(F.col("relationship_type").isin(*core.IDENTIFIER_TYPES), F.lit(False)), F.lit("unknown_relationship_type"))
-    tr_reason = F.when(
-        F.col("transfer_id").isNull() | F.col("sender_id").isNull() | F.col("receiver_id").isNull(), F.lit("null_key")
-    ).when(F.col("amount") < 0, F.lit("invalid_amount"))
-    out = {}
-    for name, df, reason in (
-        ("accounts", accounts, acc_reason),
-        ("identifier_links", links, link_reason),
-        ("transfers", transfers, tr_reason),
-    ):
-        tagged = df.withColumn("reason", reason)
-        out[name] = (tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull()))
-    return out
+def _failing_rows(accounts: DataFrame, links: DataFrame, transfers: DataFrame) -> dict[str, DataFrame]:
+    """Rows of each source that fail validation, each with a reason."""
+    reasons = {
+        "accounts": (accounts, F.when(F.col("account_id").isNull(), F.lit("null_key"))),
+        "identifier_links": (
+            links,
+            F.when(F.col("account_id").isNull() | F.col("identifier_id").isNull(), F.lit("null_key")).when(
+                ~F.coalesce(F.col("relationship_type").isin(*core.IDENTIFIER_TYPES), F.lit(False)),
+                F.lit("unknown_relationship_type"),
+            ),
+        ),
+        "transfers": (
+            transfers,
+            F.when(
+                F.col("transfer_id").isNull() | F.col("sender_id").isNull() | F.col("receiver_id").isNull(),
+                F.lit("null_key"),
+            ).when(F.col("amount") < 0, F.lit("invalid_amount")),
+        ),
+    }
+    return {name: df.withColumn("reason", reason).where(F.col("reason").isNotNull()) for name, (df, reason) in reasons.items()}
 
 
 def fraud_ring_job(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
-    """End-to-end fraud job: validate, link, resolve, spread risk, store tables and reports.
+    """End-to-end fraud job: link, resolve, spread risk, store tables and reports.
 
-    Every stored table is a pure function of the validated sources (link
-    edges are merged with any stored ones and de-duplicated), so a rerun or
-    a resume after a stop writes equal tables and returns equal rows.
+    Rows that fail validation are stored apart with a reason; they still take
+    part in links and reports, whose definitions cover the whole input. Every
+    stored table replaces its predecessor and depends on the sources alone, so a
+    rerun or a resume after a stop writes equal tables and returns equal rows.
     """
-    from pyspark.sql import functions as F
-
-    store = store or TableStore(spark)
-    parts = _quarantine(spark, source_dir)
-    for name, (_, bad) in parts.items():
-        store.write(f"fraud/quarantine/{name}", bad)
-    accounts = parts["accounts"][0]
-    links = parts["identifier_links"][0]
-    transfers = parts["transfers"][0]
-    edges = core.link_edges(core.link_shared_card(accounts, links, transfers), core.link_shared_ids(accounts, links))
-    stored_edges = store.read("fraud/link_edges")
-    if stored_edges is not None:
-        edges = stored_edges.unionByName(edges)
-    edges = store.write("fraud/link_edges", edges.distinct())
-    entities = core.resolve_entities(accounts, edges.select("source_id", "target_id"))
+    store = store or TableStore.of_source(spark, source_dir)
+    accounts, links, transfers = _tables(spark, source_dir)
+    for name, rows in _failing_rows(accounts, links, transfers).items():
+        store.write(f"fraud/quarantine/{name}", rows)
+    edges = store.write("fraud/link_edges", link_edges(spark, source_dir).distinct())
+    entities = core.resolve_entities(accounts, edges)
     risk = store.write("fraud/risk", core.propagate_risk_detail(accounts, entities))
     sizes = risk.groupBy("entity_id").agg(F.count(F.lit(1)).alias("entity_size"))
-    result = store.write(
-        "fraud/accounts",
-        accounts.join(risk.select("account_id", "entity_id", F.col("labels").alias("new_labels"), "fraud_risk"), "account_id")
-        .join(sizes, "entity_id")
-        .select(*[c for c in accounts.columns if c != "labels"], F.col("new_labels").alias("labels"), "entity_id", "fraud_risk", "entity_size"),
-    )
+    found = risk.join(sizes, "entity_id").select("account_id", "entity_id", "labels", "fraud_risk", "entity_size")
+    result = store.write("fraud/accounts", accounts.drop("labels").join(found, "account_id"))
     store.write("fraud/community_size_report", core.community_size_report(risk))
     store.write("fraud/risk_uplift", core.risk_uplift(risk))
     store.write("fraud/flagged_flow_share", core.flagged_flow_share(risk, transfers))
@@ -190,7 +177,7 @@ def fraud_risk_classifier(spark: SparkSession, source_dir: str, store: TableStor
     """Train a fraud scorer on graph features and score every account."""
     from edgewise.plans.fraud import model
 
-    store = store or TableStore(spark)
+    store = store or TableStore.of_source(spark, source_dir)
     accounts, links, transfers = _tables(spark, source_dir)
     return model.train_and_score(accounts, links, transfers, store)
 
@@ -199,7 +186,7 @@ def transfer_ingest_upsert(spark: SparkSession, source_dir: str, store: TableSto
     """Apply the transfers table in ingest-time batches to a stored current-state table."""
     from edgewise.streaming.ingest import ingest_transfers
 
-    store = store or TableStore(spark)
+    store = store or TableStore.of_source(spark, source_dir)
     return ingest_transfers(read_table(spark, source_dir, "transfers"), store)
 
 
@@ -207,6 +194,6 @@ def incremental_entity_resolution(spark: SparkSession, source_dir: str, store: T
     """Keep entity ids current while links and transfers arrive in time batches."""
     from edgewise.streaming.entities import incremental_entities
 
-    store = store or TableStore(spark)
+    store = store or TableStore.of_source(spark, source_dir)
     accounts, links, transfers = _tables(spark, source_dir)
     return incremental_entities(accounts, links, transfers, store)

@@ -23,20 +23,32 @@ def merge_feed_edges(spark: SparkSession, source_dir: str) -> DataFrame:
     return core.merge_feed_edges(_read(spark, source_dir, "machines"), _read(spark, source_dir, "feeds"))
 
 
-def merge_reading_edges(spark: SparkSession, source_dir: str) -> DataFrame:
+def _reading_edges(spark: SparkSession, source_dir: str) -> DataFrame:
     return core.merge_reading_edges(_read(spark, source_dir, "sensor_readings"))
 
 
+def merge_reading_edges(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """LOGS edges of all readings; sensors and machines that only readings name are stored as nodes."""
+    store = store or TableStore.of_source(spark, source_dir)
+    edges = _reading_edges(spark, source_dir)
+    for name, key in (("sensors", "sensor_id"), ("machines", "machine_id")):
+        store.write(f"plant/created_{name}", core.created_nodes(_read(spark, source_dir, name), key, edges))
+    return edges
+
+
 def graph_construct_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     return core.graph_construct_validation(_read(spark, source_dir, "machines"), _read(spark, source_dir, "feeds"))
 
 
-def quarantine_bad_readings(spark: SparkSession, source_dir: str) -> DataFrame:
-    return core.quarantine_bad_readings(
+def quarantine_bad_readings(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Store readings that fail a check apart from the source, each with its reason, and return them."""
+    store = store or TableStore.of_source(spark, source_dir)
+    bad = core.quarantine_bad_readings(
         _read(spark, source_dir, "sensor_readings"),
         _read(spark, source_dir, "sensors"),
         _read(spark, source_dir, "machines"),
     )
+    return store.write("plant/quarantined_readings", bad)
 
 
 def machine_type_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -44,11 +56,11 @@ def machine_type_value_counts(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def approx_reading_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return core.approx_reading_percentiles(merge_reading_edges(spark, source_dir))
+    return core.approx_reading_percentiles(_reading_edges(spark, source_dir))
 
 
 def plant_projection(spark: SparkSession, source_dir: str) -> DataFrame:
-    return core.plant_projection(merge_feed_edges(spark, source_dir), merge_reading_edges(spark, source_dir))
+    return core.plant_projection(merge_feed_edges(spark, source_dir), _reading_edges(spark, source_dir))
 
 
 def _projection(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -100,7 +112,7 @@ def structural_twins(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reload_sensors(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Replace the stored sensor table with the source rows; the swap is atomic."""
-    store = store or TableStore(spark)
+    store = store or TableStore.of_source(spark, source_dir)
     return store.write("plant/sensors", _read(spark, source_dir, "sensors"))
 
 
@@ -111,7 +123,7 @@ def plant_load_job(spark: SparkSession, source_dir: str, store: TableStore | Non
     already stored, so a rerun or a resume after a stop writes equal
     tables. Invalid readings are stored apart with their reason.
     """
-    store = store or TableStore(spark)
+    store = store or TableStore.of_source(spark, source_dir)
     machines = _read(spark, source_dir, "machines")
     sensors = _read(spark, source_dir, "sensors")
     feeds = _read(spark, source_dir, "feeds")
@@ -130,11 +142,8 @@ def plant_load_job(spark: SparkSession, source_dir: str, store: TableStore | Non
     logs = store.write("plant/logs", logs)
     extra_machines = core.created_nodes(machine_nodes, "machine_id", logs)
     machine_nodes = store.write("plant/machines", machine_nodes.unionByName(extra_machines, allowMissingColumns=True).distinct())
-    sensor_nodes = store.write("plant/sensors", sensors)
-    extra_sensors = core.created_nodes(sensor_nodes, "sensor_id", logs)
-    sensor_nodes = store.write(
-        "plant/sensors", sensor_nodes.unionByName(extra_sensors, allowMissingColumns=True)
-    )
+    extra_sensors = core.created_nodes(sensors, "sensor_id", logs)
+    sensor_nodes = store.write("plant/sensors", sensors.unionByName(extra_sensors, allowMissingColumns=True))
     feed_edges = store.write("plant/feeds", feed_edges)
 
     counts = (
@@ -148,7 +157,7 @@ def plant_load_job(spark: SparkSession, source_dir: str, store: TableStore | Non
 
 def plant_analysis_job(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Project the plant, run every algorithm on the whole projection and store the results."""
-    store = store or TableStore(spark)
+    store = store or TableStore.of_source(spark, source_dir)
     machines = _read(spark, source_dir, "machines")
     projection = _projection(spark, source_dir)
     wcc = materialize(core.machine_wcc(projection))

@@ -77,6 +77,8 @@ def transit_route_job(
     """
     store = store or TableStore(spark)
     stations, links = _tables(spark, source_dir)
+    for name in (source_name, target_name):
+        core.station_id(stations, name)  # an unknown name leaves the stored network as it is
     stations = stations.select(
         "station_id", F.trim("station_name").alias("station_name"), F.trim("area_code").alias("area_code")
     )

@@ -16,6 +16,7 @@ otherwise a folder under the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import tempfile
 import uuid
 
@@ -64,6 +65,15 @@ class TableStore:
         self.root = (root or store_root(spark)).rstrip("/")
         self.commit_log = f"{self.root}/_commits"
 
+    @classmethod
+    def of_source(cls, spark: SparkSession, source_dir: str) -> TableStore:
+        """The default store for tables loaded from one source folder.
+
+        Every source has a folder of its own, so loads of two sources never mix.
+        """
+        key = hashlib.md5(source_dir.rstrip("/").encode()).hexdigest()[:16]
+        return cls(spark, f"{store_root(spark)}/source-{key}")
+
     # -- commit log -------------------------------------------------------
     def _log(self) -> DataFrame | None:
         try:

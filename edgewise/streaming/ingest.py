@@ -1,17 +1,19 @@
-"""Incremental loads with resume: every step commits a new table version with a progress note.
+"""Incremental loads with resume: every step commits a new table version with its progress.
 
-A batch is applied by merging its rows into the current stored table and
-committing the result together with the batch number. After a stop, the job
-reads the note of the current version and continues with the next batch; a
-batch that was applied already is skipped, and applying one twice gives
-the same table, so reruns and resumes never lose or duplicate rows.
+Rows are applied in slices of arrival time. Each commit notes the time up to
+which rows are applied, with the number and a digest of those rows. The next
+run goes on from that time, so rows that arrived since are picked up, wherever
+the slices of either run end. If the rows before that time are no longer the
+noted ones (older rows came in afterwards, or it is another source), the whole
+source is applied again; merging a row twice changes nothing.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.plans.fraud.core import latest_transfers
@@ -19,8 +21,8 @@ from edgewise.sources.store import TableStore
 
 
 def time_batches(df: DataFrame, ts: str, batches: int) -> list[tuple[int, int]]:
-    """Equal-width [lo, hi) ranges of ``ts`` in microseconds, covering every row."""
-    row = df.agg(F.min(F.unix_micros(ts)).alias("lo"), F.max(F.unix_micros(ts)).alias("hi")).first()
+    """Equal-width [lo, hi) ranges of ``ts`` in microseconds, covering every row that has a time."""
+    row = df.agg(F.unix_micros(F.min(ts)).alias("lo"), F.unix_micros(F.max(ts)).alias("hi")).first()
     if row["lo"] is None:
         return []
     lo, hi = int(row["lo"]), int(row["hi"]) + 1
@@ -28,9 +30,22 @@ def time_batches(df: DataFrame, ts: str, batches: int) -> list[tuple[int, int]]:
     return [(lo + i * step, min(hi, lo + (i + 1) * step)) for i in range(batches) if lo + i * step < hi]
 
 
-def _done(store: TableStore, name: str) -> int:
-    note = store.note(name)
-    return int(note.split("=")[1]) if note and note.startswith("batch=") else -1
+def arrived(ts: str, until: int | None) -> Column:
+    """Rows that arrived before ``until`` (microseconds); rows without a time come first.
+
+    The limit is a timestamp literal, which Spark pushes into the scan.
+    """
+    if until is None:
+        return F.lit(False)
+    return F.col(ts).isNull() | (F.col(ts) < F.timestamp_micros(F.lit(until)))
+
+
+def progress(df: DataFrame, ts: str, key: str, until: int | None) -> dict:
+    """``until`` with the number and an order-free digest of the rows that arrived before it."""
+    row = df.where(arrived(ts, until)).agg(
+        F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64(key, ts)).alias("digest")
+    ).first()
+    return {"until": until, "rows": row["rows"], "digest": row["digest"]}
 
 
 def apply_batches(
@@ -38,21 +53,27 @@ def apply_batches(
     name: str,
     source: DataFrame,
     ts: str,
+    key: str,
     batches: int,
     merge: Callable[[DataFrame | None, DataFrame], DataFrame],
     stop_after: int | None = None,
-) -> DataFrame | None:
-    """Apply ``source`` in ``batches`` slices of ``ts`` order, resuming after the last committed one."""
-    ranges = time_batches(source, ts, batches)
-    done = _done(store, name)
-    for i, (lo, hi) in enumerate(ranges):
-        if i <= done:
-            continue
+) -> DataFrame:
+    """Merge the rows of ``source`` that ``name`` lacks, in ``batches`` slices of ``ts`` order.
+
+    ``stop_after`` ends the run after the slice of that number, as a stop would.
+    """
+    note = store.note(name)
+    done = json.loads(note) if note else None
+    since = done["until"] if done and progress(source, ts, key, done["until"]) == done else None
+    pending = source.where(~arrived(ts, since))
+    for i, (_, until) in enumerate(time_batches(pending, ts, batches)):
         if stop_after is not None and i > stop_after:
             break
-        rows = source.where((F.unix_micros(ts) >= lo) & (F.unix_micros(ts) < hi))
-        store.write(name, merge(store.read(name), rows), note=f"batch={i}")
-    return store.read(name)
+        rows = pending.where(arrived(ts, until) & ~arrived(ts, since))
+        store.write(name, merge(store.read(name), rows), note=json.dumps(progress(source, ts, key, until)))
+        since = until
+    current = store.read(name)
+    return store.write(name, merge(None, source)) if current is None else current
 
 
 def merge_transfers(current: DataFrame | None, rows: DataFrame) -> DataFrame:
@@ -65,4 +86,4 @@ def ingest_transfers(
     transfers: DataFrame, store: TableStore, *, batches: int = 8, name: str = "fraud/transfers_current",
     stop_after: int | None = None,
 ) -> DataFrame:
-    return apply_batches(store, name, transfers, "ingest_ts", batches, merge_transfers, stop_after)
+    return apply_batches(store, name, transfers, "ingest_ts", "transfer_id", batches, merge_transfers, stop_after)
