@@ -145,6 +145,64 @@ def shortest_path(
         frontier = settled.where(F.col("d") == k).select("node_id", "path")
 
 
+def cheapest_path(
+    nodes: DataFrame, edges: DataFrame, source: int, target: int, *, max_rounds: int = 100_000
+) -> DataFrame:
+    """One row (source_id, target_id, total_cost, node_ids) when ``target`` is reachable, else none.
+
+    ``edges``: (src, dst, cost) with costs of zero or more. Fewer edges win among
+    equal costs, then the lexicographically smallest id sequence. Each round
+    passes on the labels that improved in the round before, unless they already
+    cost more than the best route found to the target.
+    """
+    spark = nodes.sparkSession
+    found = nodes.where(F.col("node_id").isin(source, target)).select("node_id").distinct().count()
+    if found < (1 if source == target else 2):
+        return spark.createDataFrame([], "source_id long, target_id long, total_cost long, node_ids array<long>")
+    steps = materialize(
+        edges.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.min("cost").cast("long").alias("cost"))
+    )
+    labels = materialize(
+        spark.createDataFrame([(source, (0, 0, [source]), True)], "node_id long, best struct<cost:long,hops:int,path:array<long>>, fresh boolean")
+    )
+    for _ in range(max_rounds):
+        state = labels.agg(
+            F.max("fresh").alias("fresh"), F.min(F.when(F.col("node_id") == target, F.col("best.cost"))).alias("bound")
+        ).first()
+        if not state["fresh"]:
+            break
+        moving = labels.where("fresh")
+        if state["bound"] is not None:
+            moving = moving.where(F.col("best.cost") <= state["bound"])
+        offers = (
+            moving.join(steps, moving["node_id"] == steps["src"])
+            .where(~F.array_contains("best.path", F.col("dst")))
+            .select(
+                F.col("dst").alias("node_id"),
+                F.struct(
+                    (F.col("best.cost") + F.col("cost")).alias("cost"),
+                    (F.col("best.hops") + 1).alias("hops"),
+                    F.concat("best.path", F.array("dst")).alias("path"),
+                ).alias("offer"),
+            )
+            .groupBy("node_id")
+            .agg(F.min("offer").alias("offer"))
+        )
+        better = F.col("offer").isNotNull() & (F.col("best").isNull() | (F.col("offer") < F.col("best")))
+        old, labels = labels, materialize(
+            labels.select("node_id", "best").join(offers, "node_id", "full").select(
+                "node_id", F.when(better, F.col("offer")).otherwise(F.col("best")).alias("best"), better.alias("fresh")
+            )
+        )
+        discard(old)
+    else:
+        raise RoundLimitExceeded(f"routes still improve after {max_rounds} rounds")
+    return labels.where(F.col("node_id") == target).select(
+        F.lit(source).cast("long").alias("source_id"), F.col("node_id").alias("target_id"),
+        F.col("best.cost").alias("total_cost"), F.col("best.path").alias("node_ids"),
+    )
+
+
 def hop_distances(
     nodes: DataFrame, edges: DataFrame, source: int, *, max_levels: int = 100_000, max_hops: int = 8
 ) -> DataFrame:

@@ -117,6 +117,44 @@ def approx_counterparty_counts(spark: SparkSession, source_dir: str) -> DataFram
     return core.approx_counterparty_counts(read_table(spark, source_dir, "transfers"))
 
 
+FLAGGED_PARTNERS = """
+WITH flagged AS (SELECT node_id FROM {nodes} WHERE array_contains(labels, :flag)),
+met AS (
+    SELECT source_id AS node_id, target_id AS other, amount FROM {edges}
+    UNION ALL
+    SELECT target_id, source_id, amount FROM {edges}
+)
+SELECT m.node_id, count(*) AS transfer_count,
+       CAST(coalesce(sum(m.amount), 0) AS DECIMAL(28, 2)) AS total_amount
+FROM met m
+LEFT SEMI JOIN flagged f ON m.other = f.node_id
+LEFT SEMI JOIN (
+    SELECT node_id FROM {nodes} WHERE array_contains(labels, :label) AND NOT array_contains(labels, :flag)
+) n ON m.node_id = n.node_id
+GROUP BY m.node_id
+"""
+
+
+def graph_sql_query(
+    spark: SparkSession, source_dir: str, query: str = FLAGGED_PARTNERS, parameters: dict | None = None
+) -> DataFrame:
+    """Answer a SQL question over the payment graph.
+
+    The query names the tables ``{nodes}`` (node_id, labels) and ``{edges}``
+    (source_id, target_id, relationship_type, amount), and its parameters as
+    ``:name``. By default: unflagged users who exchanged money with flagged ones.
+    """
+    accounts, _, transfers = _tables(spark, source_dir)
+    nodes = core.flag_fraud_users(accounts).select(F.col("account_id").alias("node_id"), "labels")
+    edges = core.latest_transfers(transfers, ["sender_id", "receiver_id", "amount"]).select(
+        F.col("sender_id").alias("source_id"), F.col("receiver_id").alias("target_id"),
+        F.lit("P2P").alias("relationship_type"), "amount",
+    )
+    if parameters is None:
+        parameters = {"label": "User", "flag": core.FLAGGED} if query is FLAGGED_PARTNERS else {}
+    return spark.sql(query, args=parameters, nodes=nodes, edges=edges)
+
+
 def write_entity_ids(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Store the account table with ``wcc_id`` added; the new version replaces the old atomically."""
     store = store or TableStore.of_source(spark, source_dir)

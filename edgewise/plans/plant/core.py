@@ -192,6 +192,21 @@ def machine_knn(embeddings: DataFrame, machines: DataFrame, k: int = 5, method:
     return knn(machine_vectors(embeddings, machines), k=k, method=method)
 
 
+def embedding_projection(projection: DataFrame, embeddings: DataFrame, machines: DataFrame) -> DataFrame:
+    """Relationships among machines that have an embedding, with both embeddings.
+
+    A machine without an outgoing relationship keeps one row with no target.
+    """
+    nodes = machine_vectors(embeddings, machines)
+    ends = nodes.select(F.col("node_id").alias("target_id"), F.col("embedding").alias("target_embedding"))
+    edges = projection.select("source_id", "target_id", "relationship_type").join(ends, "target_id")
+    return (
+        nodes.select(F.col("node_id").alias("source_id"), F.col("embedding").alias("source_embedding"))
+        .join(edges, "source_id", "left")
+        .select("source_id", "target_id", "relationship_type", "source_embedding", "target_embedding")
+    )
+
+
 def structural_twins(pairs: DataFrame, top: int = 10) -> DataFrame:
     return pairs.orderBy(F.col("similarity").desc(), F.col("node1").asc(), F.col("node2").asc()).limit(top)
 

@@ -84,6 +84,13 @@ def fastrp_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     return core.fastrp_embeddings(_projection(spark, source_dir))
 
 
+def embedding_projection(spark: SparkSession, source_dir: str) -> DataFrame:
+    projection = _projection(spark, source_dir)
+    return core.embedding_projection(
+        projection, core.fastrp_embeddings(projection), _read(spark, source_dir, "machines")
+    )
+
+
 def component_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
     return core.component_sizes(machine_wcc(spark, source_dir), _read(spark, source_dir, "machines"))
 

@@ -141,3 +141,58 @@ def closure_sensitivity(stations: DataFrame, links: DataFrame, source_id: int, t
             (F.col("hops") - F.col("baseline_hops")).cast("int").alias("delta"),
         )
     )
+
+
+def weighted_route(stations: DataFrame, links: DataFrame, source_id: int, target_id: int) -> DataFrame:
+    """The route of least travel time; links without a usable time can't be travelled."""
+    ids = stations.select("station_id")
+    timed = (
+        links.where(F.col("travel_seconds") >= 0)
+        .select(F.col("source_station_id").alias("src"), F.col("target_station_id").alias("dst"), F.col("travel_seconds").alias("cost"))
+        .join(ids.withColumnRenamed("station_id", "src"), "src", "left_semi")
+        .join(ids.withColumnRenamed("station_id", "dst"), "dst", "left_semi")
+    )
+    route = paths.cheapest_path(ids.withColumnRenamed("station_id", "node_id"), timed, source_id, target_id)
+    return route.withColumnRenamed("total_cost", "total_seconds")
+
+
+# -- default route ----------------------------------------------------------------
+def _named_alone(stations: DataFrame) -> DataFrame:
+    """Stations whose trimmed name no other station has."""
+    return stations.groupBy(F.trim("station_name").alias("station_name")).agg(
+        F.min("station_id").alias("station_id"), F.count_distinct("station_id").alias("n")
+    ).where(F.col("n") == 1).drop("n")
+
+
+def default_ends(stations: DataFrame, links: DataFrame) -> tuple[int, int] | None:
+    """(source, target) of the route that jobs use when the caller names none.
+
+    The source is the smallest uniquely named station that reaches another one
+    in two hops or more, the target the farthest of those. None if there is none.
+    """
+    g = network(stations, links)
+    unique = _named_alone(stations)
+    # Whoever reaches a station in two hops or more has one exactly two hops away.
+    a = g.edges.select(F.col("src").alias("station_id"), F.col("dst").alias("via"))
+    b = g.edges.select(F.col("src").alias("via"), F.col("dst").alias("end"))
+    two = a.join(b, "via").where(F.col("station_id") != F.col("end")).select("station_id", "end")
+    far = two.join(a.withColumnRenamed("via", "end"), ["station_id", "end"], "left_anti")
+    starts = unique.join(far, "station_id", "left_semi").select("station_id")
+    row = starts.agg(F.min("station_id").alias("source")).first()
+    while row["source"] is not None:
+        source = int(row["source"])
+        reached = hop_distances(stations, links, source).where(F.col("hops") >= 2)
+        end = reached.join(unique, "station_id").orderBy(F.col("hops").desc(), "station_id").first()
+        if end is not None:
+            return source, int(end["station_id"])
+        row = starts.where(F.col("station_id") > source).agg(F.min("station_id").alias("source")).first()
+    return None
+
+
+def default_closure(stations: DataFrame, links: DataFrame, route: list[int]) -> int:
+    """The inner stop nearest the target that can close without cutting the route, else the last one."""
+    inner = route[1:-1]
+    for stop in reversed(inner):
+        if not shortest_path(*exclude_nodes(stations, links, [stop]), route[0], route[-1]).isEmpty():
+            return stop
+    return inner[-1]

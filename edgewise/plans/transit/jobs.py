@@ -1,7 +1,7 @@
 """Transit jobs that read stations and track links from a folder.
 
 Route parameters (station names or ids) are arguments; ``job(spark,
-source_dir, ...)``.
+source_dir, ...)``. Without them a job uses those of ``route_parameters``.
 """
 
 from __future__ import annotations
@@ -24,48 +24,112 @@ def symmetrize_links(spark: SparkSession, source_dir: str) -> DataFrame:
     return core.symmetrize_links(read_table(spark, source_dir, "track_links"))
 
 
-def exclude_nodes(spark: SparkSession, source_dir: str, station_ids: list[int]) -> DataFrame:
+def _ends(stations: DataFrame, links: DataFrame, source_id: int | None, target_id: int | None) -> tuple[int, int]:
+    if source_id is None or target_id is None:
+        ends = core.default_ends(stations, links)
+        if ends is None:
+            raise core.UnknownStation("no station reaches another in two hops or more; name the ends of the route")
+        source_id, target_id = (ends[0] if source_id is None else source_id), (ends[1] if target_id is None else target_id)
+    return source_id, target_id
+
+
+def _names(stations: DataFrame, links: DataFrame, source_name: str | None, target_name: str | None) -> tuple[str, str]:
+    if source_name is None or target_name is None:
+        ids = _ends(stations, links, None, None)
+        rows = stations.where(F.col("station_id").isin(*ids)).select("station_id", "station_name").collect()
+        names = {r["station_id"]: r["station_name"] for r in rows}
+        source_name, target_name = source_name or names[ids[0]], target_name or names[ids[1]]
+    return source_name, target_name
+
+
+def _route(stations: DataFrame, links: DataFrame) -> list[int]:
+    return list(core.shortest_path(stations, links, *_ends(stations, links, None, None)).first()["node_ids"])
+
+
+def route_parameters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ends and the closed station that the other jobs use by default; no row without a route."""
     stations, links = _tables(spark, source_dir)
+    schema = "source_id long, target_id long, closed_station_id long"
+    rows = []
+    if core.default_ends(stations, links) is not None:
+        route = _route(stations, links)
+        rows = [(route[0], route[-1], core.default_closure(stations, links, route))]
+    names = stations.select("station_id", F.trim("station_name").alias("name"))
+    return (
+        spark.createDataFrame(rows, schema)
+        .join(names.withColumnsRenamed({"station_id": "source_id", "name": "source_name"}), "source_id")
+        .join(names.withColumnsRenamed({"station_id": "target_id", "name": "target_name"}), "target_id")
+        .select("source_id", "source_name", "target_id", "target_name", "closed_station_id")
+    )
+
+
+def exclude_nodes(spark: SparkSession, source_dir: str, station_ids: list[int] | None = None) -> DataFrame:
+    """Links that touch none of the stations, by default the one that ``route_parameters`` closes."""
+    stations, links = _tables(spark, source_dir)
+    if station_ids is None:
+        station_ids = [core.default_closure(stations, links, _route(stations, links))]
     return core.exclude_nodes(stations, links, station_ids)[1]
 
 
-def shortest_path(spark: SparkSession, source_dir: str, source_id: int, target_id: int) -> DataFrame:
+def shortest_path(
+    spark: SparkSession, source_dir: str, source_id: int | None = None, target_id: int | None = None
+) -> DataFrame:
     stations, links = _tables(spark, source_dir)
-    return core.shortest_path(stations, links, source_id, target_id)
+    return core.shortest_path(stations, links, *_ends(stations, links, source_id, target_id))
 
 
-def hop_distances_from_station(spark: SparkSession, source_dir: str, source_id: int) -> DataFrame:
+def weighted_route(
+    spark: SparkSession, source_dir: str, source_id: int | None = None, target_id: int | None = None
+) -> DataFrame:
     stations, links = _tables(spark, source_dir)
+    return core.weighted_route(stations, links, *_ends(stations, links, source_id, target_id))
+
+
+def hop_distances_from_station(spark: SparkSession, source_dir: str, source_id: int | None = None) -> DataFrame:
+    stations, links = _tables(spark, source_dir)
+    if source_id is None:
+        source_id, _ = _ends(stations, links, None, None)
     return core.hop_distances(stations, links, source_id)
 
 
-def named_route(spark: SparkSession, source_dir: str, source_name: str, target_name: str) -> DataFrame:
+def named_route(
+    spark: SparkSession, source_dir: str, source_name: str | None = None, target_name: str | None = None
+) -> DataFrame:
     stations, links = _tables(spark, source_dir)
-    return core.named_route(stations, links, source_name, target_name)
+    return core.named_route(stations, links, *_names(stations, links, source_name, target_name))
 
 
-def decode_path(spark: SparkSession, source_dir: str, station_ids: list[int]) -> DataFrame:
-    stations = read_table(spark, source_dir, "stations")
-    return core.decode_path(stations, core.path_of_ids(spark, station_ids))
+def decode_path(spark: SparkSession, source_dir: str, station_ids: list[int] | None = None) -> DataFrame:
+    stations, links = _tables(spark, source_dir)
+    return core.decode_path(stations, core.path_of_ids(spark, station_ids or _route(stations, links)))
 
 
 def reroute_after_closure(
-    spark: SparkSession, source_dir: str, source_name: str, target_name: str, closed_id: int
+    spark: SparkSession,
+    source_dir: str,
+    source_name: str | None = None,
+    target_name: str | None = None,
+    closed_id: int | None = None,
 ) -> DataFrame:
     stations, links = _tables(spark, source_dir)
-    return core.reroute_after_closure(stations, links, source_name, target_name, closed_id)
+    names = _names(stations, links, source_name, target_name)
+    if closed_id is None:
+        closed_id = core.default_closure(stations, links, _route(stations, links))
+    return core.reroute_after_closure(stations, links, *names, closed_id)
 
 
-def closure_sensitivity(spark: SparkSession, source_dir: str, source_id: int, target_id: int) -> DataFrame:
+def closure_sensitivity(
+    spark: SparkSession, source_dir: str, source_id: int | None = None, target_id: int | None = None
+) -> DataFrame:
     stations, links = _tables(spark, source_dir)
-    return core.closure_sensitivity(stations, links, source_id, target_id)
+    return core.closure_sensitivity(stations, links, *_ends(stations, links, source_id, target_id))
 
 
 def transit_route_job(
     spark: SparkSession,
     source_dir: str,
-    source_name: str,
-    target_name: str,
+    source_name: str | None = None,
+    target_name: str | None = None,
     network_name: str = "transit",
     store: TableStore | None = None,
 ) -> DataFrame:
@@ -77,6 +141,7 @@ def transit_route_job(
     """
     store = store or TableStore(spark)
     stations, links = _tables(spark, source_dir)
+    source_name, target_name = _names(stations, links, source_name, target_name)
     for name in (source_name, target_name):
         core.station_id(stations, name)  # an unknown name leaves the stored network as it is
     stations = stations.select(

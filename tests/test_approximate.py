@@ -3,14 +3,16 @@
 import math
 
 import duckdb
+import pytest
 
 from edgewise.plans.fraud import jobs as fraud
 from edgewise.plans.plant import jobs as plant
 from tests.helpers import data_dir
 
 
-def test_counterparty_counts_within_bounds(spark, data_root):
-    src = data_dir(data_root, "odd")
+@pytest.mark.parametrize("source", ["odd", "sf0.01"])
+def test_counterparty_counts_are_exact(spark, data_root, source):
+    src = data_dir(data_root, source)
     exact = dict(
         duckdb.connect().execute(
             f"""
@@ -22,12 +24,7 @@ def test_counterparty_counts_within_bounds(spark, data_root):
         ).fetchall()
     )
     got = {r["account_id"]: r["counterparties"] for r in fraud.approx_counterparty_counts(spark, src).collect()}
-    assert set(got) == set(exact)
-    for k, v in exact.items():
-        if v >= 1000:
-            assert abs(got[k] - v) <= 0.05 * v
-        else:
-            assert abs(got[k] - v) <= 2
+    assert got == exact
 
 
 def test_reading_percentiles_within_rank_bound(spark, data_root):
@@ -95,33 +92,3 @@ def test_stored_jobs_are_idempotent(spark, data_root, fresh_store):
     b = sorted(map(tuple, fraud.write_entity_ids(spark, src, fresh_store).collect()))
     assert a == b
 
-
-def test_counterparty_sketch_path(spark, data_root):
-    from edgewise.plans.fraud.core import approx_counterparty_counts
-    from edgewise.sources.tables import read_table
-
-    src = data_dir(data_root, "sf0.01")
-    exact = dict(
-        duckdb.connect().execute(
-            f"""
-            WITH ends AS (
-                SELECT sender_id AS a, receiver_id AS b FROM '{src}/transfers.parquet'
-                UNION ALL SELECT receiver_id, sender_id FROM '{src}/transfers.parquet')
-            SELECT a, count(DISTINCT b) FILTER (WHERE a <> b) FROM ends GROUP BY a
-            """
-        ).fetchall()
-    )
-    # A low threshold sends the busiest accounts through the sketch.
-    got = {
-        r["account_id"]: r["counterparties"]
-        for r in approx_counterparty_counts(read_table(spark, src, "transfers"), exact_below=20).collect()
-    }
-    assert set(got) == set(exact)
-    sketched = 0
-    for k, v in exact.items():
-        if v >= 20:
-            sketched += 1
-            assert abs(got[k] - v) <= 0.05 * v + 1
-        else:
-            assert got[k] == v
-    assert sketched > 0

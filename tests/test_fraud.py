@@ -4,6 +4,7 @@ from edgewise.plans.fraud import jobs
 from tests.helpers import assert_matches_oracle, data_dir
 
 ORACLE_QUERIES = [
+    "graph_sql_query",
     "label_counts",
     "relationship_type_counts",
     "fraud_flag_distribution",

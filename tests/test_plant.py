@@ -29,3 +29,17 @@ def test_matches_oracle(spark, data_root, folder, name):
     src = data_dir(data_root, folder)
     digits = 5 if name in ("machine_pagerank", "fastrp_embeddings") else 6
     assert_matches_oracle(getattr(jobs, name)(spark, src), src, name, digits=digits)
+
+
+def test_embedding_projection_covers_all_machines_with_an_embedding(spark, data_root):
+    src = data_dir(data_root, "odd")
+    rows = jobs.embedding_projection(spark, src).collect()
+    machines = {r["machine_id"] for r in jobs.merge_machine_nodes(spark, src).collect()}
+    vectors = {r["node_id"]: r["embedding"] for r in jobs.fastrp_embeddings(spark, src).collect() if r["node_id"] in machines}
+    edges = {
+        (r["source_id"], r["target_id"]) for r in jobs.plant_projection(spark, src).collect()
+        if r["source_id"] in vectors and r["target_id"] in vectors
+    }
+    assert {r["source_id"] for r in rows} == set(vectors)
+    assert {(r["source_id"], r["target_id"]) for r in rows if r["target_id"] is not None} == edges
+    assert all(r["target_embedding"] == vectors.get(r["target_id"]) for r in rows)

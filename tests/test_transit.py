@@ -1,11 +1,13 @@
 """Transit jobs against a brute-force breadth-first search written here."""
 
+import heapq
 from collections import defaultdict
 
 import duckdb
 import pytest
 
 from edgewise.plans.transit import jobs
+from edgewise.plans.transit.core import UnknownStation
 from tests.helpers import data_dir
 
 
@@ -93,3 +95,56 @@ def test_symmetrize_doubles_rows(spark, case):
     src = case[0]
     n = duckdb.connect().execute(f"select count(*) from '{src}/track_links.parquet'").fetchone()[0]
     assert jobs.symmetrize_links(spark, src).count() == 2 * n
+
+
+def test_default_route_and_its_jobs(spark, case):
+    src, st, adj, *_ = case
+    names = list(st.values())
+    alone = sorted(n for n in st if names.count(st[n]) == 1)
+    for source in alone:
+        paths = _lex_bfs(adj, source)
+        far = [n for n in alone if len(paths.get(n, ())) > 2]
+        if far:
+            break
+    target = max(far, key=lambda n: (len(paths[n]), -n))
+    inner = paths[target][1:-1]
+    closed = next((s for s in reversed(inner) if target in _lex_bfs(adj, source, {s})), inner[-1])
+    assert [tuple(r) for r in jobs.route_parameters(spark, src).collect()] == [
+        (source, st[source], target, st[target], closed)
+    ]
+    stops = jobs.named_route(spark, src).collect()
+    assert [(r["position"], r["station_id"], r["station_name"]) for r in stops] == [
+        (i, n, st[n]) for i, n in enumerate(paths[target])
+    ]
+    around = {r["scenario"]: tuple(r["node_ids"]) for r in jobs.reroute_after_closure(spark, src).collect()}
+    want = {"baseline": paths[target], "closed": _lex_bfs(adj, source, {closed}).get(target)}
+    assert around == {k: v for k, v in want.items() if v}
+
+
+def test_weighted_route_is_the_fastest(spark, case):
+    src, st, adj, source, target, paths = case
+    cost = {}
+    rows = duckdb.connect().execute(
+        f"select source_station_id, target_station_id, travel_seconds from '{src}/track_links.parquet'"
+    ).fetchall()
+    for a, b, s in rows:
+        if a in st and b in st and a != b and s is not None and s >= 0:
+            cost[a, b] = min(s, cost.get((a, b), s))
+    heap, done = [(0, 0, (source,))], {}
+    while heap:
+        seconds, hops, path = heapq.heappop(heap)
+        if path[-1] in done:
+            continue
+        done[path[-1]] = (source, path[-1], seconds, list(path))
+        for nxt in adj[path[-1]]:
+            if (path[-1], nxt) in cost and nxt not in done:
+                heapq.heappush(heap, (seconds + cost[path[-1], nxt], hops + 1, path + (nxt,)))
+    got = [tuple(r) for r in jobs.weighted_route(spark, src, source, target).collect()]
+    assert got == ([done[target]] if target in done else [])
+
+
+def test_unknown_name_keeps_the_stored_network(spark, case, fresh_store):
+    src = case[0]
+    with pytest.raises(UnknownStation):
+        jobs.transit_route_job(spark, src, "no such station", "nor this", store=fresh_store)
+    assert not fresh_store.exists("graphs/transit/nodes")
