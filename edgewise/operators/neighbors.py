@@ -13,8 +13,8 @@ list minus itself.
   so no pair table is ever written. It is quadratic in compute and serves
   as ground truth and for inputs of moderate size.
 - ``lsh`` buckets classes with random hyperplanes (Charikar, STOC 2002)
-  in several tables, compares classes only within a bucket (oversized
-  buckets are split), and re-scores candidates exactly.
+  in several tables and compares classes within a bucket in the same blocks,
+  however large the bucket, so every returned score is exact.
 
 Similarity is the cosine rounded to ``digits`` decimals, 0 when either
 vector is all zeros; ties go to the smaller ``node2``.
@@ -34,13 +34,18 @@ _PAIR_SCHEMA = "class_id long, node2 long, similarity double"
 
 
 def _classes(vectors: DataFrame, k: int, digits: int = 9):
-    """(members, classes, reps): node -> class, class vector, and k+1 smallest ids per class."""
+    """(members, classes, reps): node -> class, class vector, and k+1 smallest ids per class.
+
+    Rounded vectors only tell which nodes are equal; scores use the vector as given.
+    """
     keyed = vectors.select(
         F.col("node_id").cast("long").alias("node_id"),
-        F.transform("embedding", lambda x: F.round(x, digits)).alias("vec"),
+        F.col("embedding").alias("vec"),
+        F.transform("embedding", lambda x: F.round(x, digits) + F.lit(0.0)).alias("key"),
     )
-    classes = keyed.groupBy("vec").agg(F.min("node_id").alias("class_id"))
-    members = keyed.join(classes, "vec").select("node_id", "class_id")
+    keys = keyed.groupBy("key").agg(F.min("node_id").alias("class_id"), F.min_by("vec", "node_id").alias("vec"))
+    members = keyed.select("node_id", "key").join(keys, "key").select("node_id", "class_id")
+    classes = keys.select("class_id", "vec")
     w = Window.partitionBy("class_id").orderBy("node_id")
     reps = (
         members.withColumn("rn", F.row_number().over(w))
@@ -136,15 +141,8 @@ def _dot(vec: F.Column, plane: list[float]) -> F.Column:
     )
 
 
-def _cosine(a: F.Column, b: F.Column, digits: int) -> F.Column:
-    dot = F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
-    na = F.sqrt(F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x * x))
-    nb = F.sqrt(F.aggregate(b, F.lit(0.0), lambda acc, x: acc + x * x))
-    return F.when((na > 0) & (nb > 0), F.round(dot / (na * nb), digits)).otherwise(F.lit(0.0))
-
-
 def _lsh_lists(
-    classes: DataFrame, reps: DataFrame, k: int, digits: int, tables: int, bits: int, max_bucket: int, seed: int
+    classes: DataFrame, reps: DataFrame, k: int, digits: int, tables: int, bits: int, block_rows: int, seed: int
 ) -> DataFrame:
     dim = len(classes.select("vec").first()["vec"])
     planes = _hyperplanes(tables, bits, dim, seed)
@@ -155,28 +153,34 @@ def _lsh_lists(
             F.lit(0),
         )
         sigs.append(F.struct(F.lit(t).alias("t"), code.alias("code")))
-    buckets = classes.select("class_id", F.explode(F.array(*sigs)).alias("s")).select("class_id", "s.t", "s.code")
-    sizes = buckets.groupBy("t", "code").agg(F.count(F.lit(1)).alias("size"))
-    # Oversized buckets are cut into chunks of at most max_bucket classes.
-    buckets = buckets.join(sizes, ["t", "code"]).withColumn(
-        "chunk", F.pmod(F.xxhash64("class_id"), F.ceil(F.col("size") / F.lit(max_bucket)))
+    coded = classes.select("class_id", "vec", F.explode(F.array(*sigs)).alias("s")).select("class_id", "vec", "s.*")
+    # A large bucket is cut into blocks, and every block meets every other one.
+    sizes = coded.groupBy("t", "code").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).alias("blocks"))
+    coded = coded.join(sizes, ["t", "code"]).withColumn("block", F.pmod(F.xxhash64("class_id"), F.col("blocks")))
+    others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    left = coded.select("t", "code", F.col("block").alias("qb"), others.alias("rb"), "class_id", "vec")
+    right = (
+        coded.select(
+            F.col("t").alias("t2"), F.col("code").alias("code2"), others.alias("qb2"), F.col("block").alias("rb2"),
+            "class_id", F.col("vec").alias("vec2"),
+        )
+        .join(reps.select("class_id", "node_id"), "class_id")
+        .select("t2", "code2", "qb2", "rb2", "node_id", F.col("vec2").alias("vec"))
     )
-    a = buckets.select("t", "code", "chunk", F.col("class_id"))
-    b = buckets.select("t", "code", "chunk", F.col("class_id").alias("other"))
-    cand = a.join(b, ["t", "code", "chunk"]).select("class_id", "other").distinct()
-    # Every class is also compared with itself and with the all-zero class, if any.
-    own = classes.select("class_id", F.col("class_id").alias("other"))
-    cand = cand.unionByName(own)
-    zero = classes.where(F.aggregate("vec", F.lit(True), lambda acc, x: acc & (x == 0))).first()
-    if zero is not None:
-        cand = cand.unionByName(classes.select("class_id", F.lit(zero["class_id"]).alias("other")))
-    cand = cand.distinct()
     pairs = (
-        cand.join(classes.select("class_id", F.col("vec").alias("qv")), "class_id")
-        .join(reps.select(F.col("class_id").alias("other"), F.col("node_id").alias("node2"), F.col("vec").alias("rv")), "other")
-        .select("class_id", "node2", _cosine(F.col("qv"), F.col("rv"), digits).alias("similarity"))
+        left.groupBy("t", "code", "qb", "rb")
+        .cogroup(right.groupBy("t2", "code2", "qb2", "rb2"))
+        .applyInPandas(_block_top(k, digits), _PAIR_SCHEMA)
     )
-    return _top_per_class(pairs, k)
+    # A vector of zeros scores 0 with all others, in whatever bucket they are.
+    zeros = reps.where(F.forall("vec", lambda x: x == 0)).select("node_id").orderBy("node_id").limit(k + 1).collect()
+    if zeros:
+        ids = F.array(*[F.lit(r["node_id"]) for r in zeros])
+        pairs = pairs.unionByName(
+            classes.select("class_id", F.explode(ids).alias("node2"), F.lit(0.0).alias("similarity"))
+        )
+    # The same pair can meet in several tables, and differ there in the last bit of its score.
+    return _top_per_class(pairs.groupBy("class_id", "node2").agg(F.max("similarity").alias("similarity")), k)
 
 
 def knn(
@@ -188,7 +192,6 @@ def knn(
     block_rows: int = 1024,
     tables: int = 12,
     bits: int | None = None,
-    max_bucket: int = 256,
     seed: int = 42,
 ) -> DataFrame:
     """For each node, its ``k`` most cosine-similar other nodes.
@@ -202,7 +205,7 @@ def knn(
     elif method == "lsh":
         n = classes.count()
         b = bits if bits is not None else max(4, int(math.ceil(math.log2(max(n, 2) / 16.0))))
-        lists = _lsh_lists(classes, reps, k, digits, tables, b, max_bucket, seed)
+        lists = _lsh_lists(classes, reps, k, digits, tables, b, block_rows, seed)
     else:
         raise ValueError(f"unknown method {method!r}")
     return _expand(members, lists, k)

@@ -92,3 +92,19 @@ def test_stored_jobs_are_idempotent(spark, data_root, fresh_store):
     b = sorted(map(tuple, fraud.write_entity_ids(spark, src, fresh_store).collect()))
     assert a == b
 
+
+
+def test_one_bucket_far_above_the_block_size_loses_no_neighbour(spark):
+    from edgewise.operators.neighbors import knn
+    from edgewise.operators.similarity import node_similarity, node_similarity_minhash
+
+    vectors = spark.createDataFrame(
+        [(i, [1.0, (i * 37 % 101) / 101, (i * 53 % 97) / 97]) for i in range(400)], "node_id long, embedding array<double>"
+    )
+    exact = sorted(map(tuple, knn(vectors, k=3).collect()))
+    assert sorted(map(tuple, knn(vectors, k=3, method="lsh", tables=1, bits=0, block_rows=16).collect())) == exact
+
+    # Item 0 is in every set, so many nodes share their smallest hash.
+    edges = spark.createDataFrame([(i, j) for i in range(120) for j in (0, 1 + i % 7, 10 + i % 11)], "src long, dst long")
+    exact = sorted(map(tuple, node_similarity(edges, top_k=5).collect()))
+    assert sorted(map(tuple, node_similarity_minhash(edges, top_k=5, block_rows=8).collect())) == exact
