@@ -111,7 +111,10 @@ def hourly_stats_batch(current: DataFrame | None, new_readings: DataFrame, max_d
     timely = new_readings.where(
         F.col("first_received_ts") <= F.col("reading_ts") + F.expr(f"INTERVAL {max_delay_hours} HOURS")
     )
-    part = timely.groupBy("sensor_id", "reading_type", F.date_trunc("hour", "reading_ts").alias("window_start")).agg(
+    # Hours of UTC, whatever the session's time zone.
+    micros = F.unix_micros("reading_ts")
+    hour = F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+    part = timely.groupBy("sensor_id", "reading_type", hour.alias("window_start")).agg(
         F.count(F.lit(1)).alias("reading_count"),
         F.count("reading_value").alias("value_count"),
         F.sum("reading_value").alias("value_sum"),
