@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from edgewise.functions.columns import rounded_ratio, size_band, with_label
 from edgewise.operators.components import weakly_connected_components
+from edgewise.operators.iterate import discard, write_and_read
 
 CARD, DEVICE, IP = "HAS_CC", "USED", "HAS_IP"
 IDENTIFIER_TYPES = (CARD, DEVICE, IP)
@@ -233,6 +234,36 @@ def propagate_risk(accounts: DataFrame, entities: DataFrame) -> DataFrame:
     return propagate_risk_detail(accounts, entities).select("account_id", "entity_id", "labels", "fraud_risk")
 
 
+def new_risk_evidence(risk: DataFrame, edges: DataFrame) -> DataFrame:
+    """The shortest chain of links from each newly found risk account to a flagged one.
+
+    ``risk`` has the columns of ``propagate_risk_detail``. Chains grow outwards from all flagged accounts at
+    once, one link a round. Of several shortest chains the smallest id sequence is kept;
+    its rest is the smallest chain of the next account, so one chain per account suffices.
+    """
+    links = edges.select(F.col("source_id").alias("near"), F.col("target_id").alias("account_id"))
+    links = links.unionByName(links.select(F.col("account_id").alias("near"), F.col("near").alias("account_id")))
+    links = write_and_read(links.where("near != account_id").distinct())
+    risky = write_and_read(risk.where("at_risk").select("account_id", "entity_id", "flagged"))
+    last = write_and_read(risky.where("flagged").select("account_id", F.array("account_id").alias("link_path")))
+    open_ids = write_and_read(risky.where("NOT flagged").select("account_id"))
+    found = last.limit(0)
+    while True:
+        step = links.join(last.select(F.col("account_id").alias("near"), "link_path"), "near").join(open_ids, "account_id", "left_semi")
+        last = write_and_read(
+            step.groupBy("account_id").agg(F.min("link_path").alias("rest")).select("account_id", F.concat(F.array("account_id"), "rest").alias("link_path"))
+        )
+        if last.isEmpty():
+            break
+        found = found.unionByName(last)
+        left = write_and_read(open_ids.join(last, "account_id", "left_anti"))
+        discard(open_ids)
+        open_ids = left
+    return found.join(risky.select("account_id", "entity_id"), "account_id").select(
+        "account_id", "entity_id", F.element_at("link_path", -1).alias("flagged_id"), "link_path"
+    )
+
+
 def _risk_flags(risk: DataFrame) -> DataFrame:
     return risk.select("account_id", "flagged", "at_risk")
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgewise.operators.iterate import write_and_read
 from edgewise.plans.fraud import core
 from edgewise.sources.store import TableStore
 from edgewise.sources.tables import read_table
@@ -85,6 +86,12 @@ def propagate_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     return _risk(spark, source_dir).select("account_id", "entity_id", "labels", "fraud_risk")
 
 
+def new_risk_evidence(spark: SparkSession, source_dir: str) -> DataFrame:
+    accounts = read_table(spark, source_dir, "accounts")
+    edges = write_and_read(link_edges(spark, source_dir))
+    return core.new_risk_evidence(core.propagate_risk_detail(accounts, core.resolve_entities(accounts, edges)), edges)
+
+
 def risk_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
     return core.risk_uplift(_risk(spark, source_dir))
 

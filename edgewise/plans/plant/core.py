@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from edgewise.graph import Graph
 from edgewise.operators.components import strongly_connected_components, weakly_connected_components
+from edgewise.operators.iterate import write_and_read
+from edgewise.operators.medians import exact_medians
 from edgewise.operators.neighbors import knn
 from edgewise.operators.ranking import fastrp, pagerank
 
@@ -211,6 +213,27 @@ def structural_twins(pairs: DataFrame, top: int = 10) -> DataFrame:
     return pairs.orderBy(F.col("similarity").desc(), F.col("node1").asc(), F.col("node2").asc()).limit(top)
 
 
+def unusual_machines(machines: DataFrame, reading_edges: DataFrame) -> DataFrame:
+    """Per machine and reading type: its median reading, that of the plant, and how far it deviates.
+
+    The deviation counts in median absolute differences of all machines with that type;
+    it is null where those differences have a median of 0.
+    """
+    kind = F.lower(F.regexp_replace("reading_type", r"^\s+|\s+$", ""))
+    values = (
+        reading_edges.where(F.col("reading_value").isNotNull() & ~F.isnan("reading_value"))
+        .join(machines.select("machine_id").distinct(), "machine_id", "left_semi")
+        .select("machine_id", kind.alias("reading_type"), "reading_value")
+    )
+    own = write_and_read(exact_medians(values, ["machine_id", "reading_type"], "reading_value").withColumnRenamed("median", "machine_median"))
+    plant = write_and_read(exact_medians(own, ["reading_type"], "machine_median").withColumnRenamed("median", "plant_median"))
+    both = own.join(plant, "reading_type")
+    apart = both.select("reading_type", F.abs(F.col("machine_median") - F.col("plant_median")).alias("apart"))
+    spread = write_and_read(exact_medians(apart, ["reading_type"], "apart").withColumnRenamed("median", "spread"))
+    deviation = F.when(F.col("spread") != 0, (F.col("machine_median") - F.col("plant_median")) / F.nullif("spread", F.lit(0.0)))
+    return both.join(spread, "reading_type").select("machine_id", "reading_type", "machine_median", "plant_median", deviation.alias("deviation"))
+
+
 def approx_reading_percentiles(reading_edges: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per machine and reading type: exact count, approximate median and 95th percentile.
 

@@ -9,6 +9,7 @@ from edgewise.operators.iterate import materialize
 from edgewise.plans.plant import core
 from edgewise.sources.store import TableStore
 from edgewise.sources.tables import read_table
+from edgewise.streaming.feeds import ingest_feeds
 
 
 def _read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -59,6 +60,16 @@ def approx_reading_percentiles(spark: SparkSession, source_dir: str) -> DataFram
     return core.approx_reading_percentiles(_reading_edges(spark, source_dir))
 
 
+def unusual_machines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return core.unusual_machines(_read(spark, source_dir, "machines"), _reading_edges(spark, source_dir))
+
+
+def feed_ingest_changes(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Merge arriving feeds into the stored edges and say what each row did."""
+    store = store or TableStore.of_source(spark, source_dir)
+    return ingest_feeds(_read(spark, source_dir, "machines"), _read(spark, source_dir, "feeds"), store)
+
+
 def plant_projection(spark: SparkSession, source_dir: str) -> DataFrame:
     return core.plant_projection(merge_feed_edges(spark, source_dir), _reading_edges(spark, source_dir))
 

@@ -144,6 +144,15 @@ class TableStore:
         paths = sorted(r["path"] for r in rows)
         return self.spark.read.parquet(*paths) if paths else None
 
+    def notes(self, prefix: str) -> dict[str, str | None]:
+        """Notes of all current tables named ``prefix/...``, one for each batch of an incremental job."""
+        log = self._log()
+        if log is None:
+            return {}
+        last = F.max_by(F.struct("path", "note"), F.struct("version", "committed_at")).alias("last")
+        rows = log.where(F.col("table").startswith(prefix.rstrip("/") + "/")).groupBy("table").agg(last)
+        return {r["table"]: r["last"]["note"] for r in rows.where("last.path IS NOT NULL").collect()}
+
     def exists(self, name: str) -> bool:
         latest = self._latest(name)
         return latest is not None and latest["path"] is not None
