@@ -9,6 +9,10 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 from edgewise.sources.schemas import TABLE_SCHEMAS
 
 
+#: Stands for an unquoted empty field while a file is parsed; the default would turn empty text into null, too.
+_NOTHING = "\0nothing\0"
+
+
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
@@ -34,7 +38,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     text = StructType([StructField(f.name, StringType()) for f in fields])
     raw = (
         spark.read.schema(text)
-        .options(header=True, enforceSchema=False, multiLine=True, quote='"', escape='"', lineSep="\n", mode="FAILFAST")
+        .options(header=True, enforceSchema=False, multiLine=True, quote='"', escape='"', lineSep="\n", nullValue=_NOTHING, mode="FAILFAST")
         .csv(path)
     )
     return raw.select(*[_typed(f).alias(f.name) for f in fields])

@@ -20,6 +20,8 @@ ORACLE_QUERIES = [
     "fastrp_embeddings",
     "machine_knn",
     "structural_twins",
+    "unusual_machines",
+    "feed_ingest_changes",
 ]
 
 
