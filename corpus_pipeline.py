@@ -36,7 +36,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Places of all token pieces in training sequences."""
+    """All token pieces, with their ids and their places in training sequences."""
     return packing.pack(docs)
 
 

@@ -17,8 +17,8 @@ by their rank in the sorted order, in parallel.
 
 from __future__ import annotations
 
+import itertools
 import os
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,34 +33,38 @@ from edgewise.operators.iterate import write_and_read
 
 SEQUENCE_TOKENS = 2048
 GROUPS = 64
-_PIECES = "start long, length long, ids_crc32 long"
+_PIECES = ["piece", "start", "length", "ids"]
+_BATCH_PIECES = 4096
 
 
 def pieces(docs: DataFrame, ranks_file: str, *, capacity: int, id_col: str, text_col: str) -> DataFrame:
-    """Token pieces ``(id_col, piece, start, length, ids_crc32)`` of every text, each text ended by id 0.
+    """Token pieces ``(id_col, piece, start, length, ids)`` of every text, each text ended by id 0.
 
-    Longer texts are cut into pieces of ``capacity`` tokens, the first one shorter
-    where the length does not divide.
+    ``ids`` has four bytes for each token, the lowest first. Longer texts are cut into
+    pieces of ``capacity`` tokens, the first one shorter where the length does not divide.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = Encoder(ranks_file)
-        for batch in batches:
-            row, piece, start, length, crc = [], [], [], [], []
+
+        def cut(batch: pa.RecordBatch) -> Iterator[tuple[int, int, int, int, bytes]]:
             for i, text in enumerate(batch.column(1)):
                 ids = encode((text.as_py() or b"").decode(errors="replace")) + b"\0\0\0\0"
-                total = len(ids) // 4
-                ends = range((total - 1) % capacity + 1, total + 1, capacity)
-                for n, end in enumerate(ends):
-                    begin = max(0, end - capacity)
-                    begin = ends[n - 1] if n else begin
-                    row.append(i), piece.append(n), start.append(begin), length.append(end - begin)
-                    crc.append(zlib.crc32(memoryview(ids)[4 * begin : 4 * end]))
-            columns = [batch.column(0).take(pa.array(row, pa.int64())), pa.array(piece, pa.int32())]
-            yield pa.RecordBatch.from_arrays(columns + [pa.array(x, pa.int64()) for x in (start, length, crc)], [id_col, "piece", "start", "length", "ids_crc32"])
+                total, begin = len(ids) // 4, 0
+                for n, end in enumerate(range((total - 1) % capacity + 1, total + 1, capacity)):
+                    yield i, n, begin, end - begin, ids[4 * begin : 4 * end]
+                    begin = end
+
+        for batch in batches:
+            found = cut(batch)
+            while some := list(itertools.islice(found, _BATCH_PIECES)):
+                row, piece, start, length, ids = zip(*some)
+                columns = [batch.column(0).take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64())]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(length, pa.int64()), pa.array(ids, pa.binary())], [id_col, *_PIECES])
 
     picked = docs.select(F.col(id_col), F.col(text_col).cast("binary"))
-    return picked.mapInArrow(run, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, piece int, {_PIECES}")
+    kind = docs.schema[id_col].dataType.simpleString()
+    return picked.mapInArrow(run, f"`{id_col}` {kind}, piece int, start long, length long, ids binary")
 
 
 def best_configurations(sizes: list[int], counts: list[int], capacity: int) -> list[tuple[np.ndarray, int]]:
@@ -213,16 +217,20 @@ def pack(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Pieces of all documents with their sequence: ``(id_col, piece, start, length, ids_crc32, sequence_id, offset)``.
+    """Pieces of all documents with their sequence: ``(id_col, piece, start, length, ids, sequence_id, offset)``.
 
+    The ``ids`` of a sequence's pieces, joined by rising ``offset``, are the training sequence;
+    each token id takes four bytes, the lowest first.
     ``ranks_file`` is read by every executor; by default it is ``byte_bpe_50k.tiktoken``
     in the folder that the environment variable TOKENIZER_DIR names. A null or empty text
     is a piece of one token. Repeated rows are packed each. Places in a sequence are gapless.
     """
     ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     # Stored first: sorting reads its input twice, once to find the ranges.
-    cut = write_and_read(pieces(docs, ranks_file, capacity=capacity, id_col=id_col, text_col=text_col))
-    cut = write_and_read(numbered(cut, F.desc("length"), F.xxhash64(id_col, "piece"), F.col(id_col), F.col("piece"), name="rank"))
+    tokens = pieces(docs, ranks_file, capacity=capacity, id_col=id_col, text_col=text_col)
+    tokens = write_and_read(tokens.withColumn("_row", F.monotonically_increasing_id()))
+    # The ids stay behind while places are sought; ``_row`` finds them again, also for repeated or null document ids.
+    cut = write_and_read(numbered(tokens.drop("ids"), F.desc("length"), F.xxhash64(id_col, "piece"), F.col(id_col), F.col("piece"), name="rank"))
     limit = capacity // 8
     lengths = _counts(cut, "length", F.desc("length"))
     long_lengths, short_lengths = ([x for x in lengths if (x[0] > limit) == is_long] for is_long in (True, False))
@@ -242,4 +250,4 @@ def pack(
 
     before = Window.partitionBy("sequence_id").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
     everything = placed.unionByName(filled).withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
-    return everything.select(id_col, "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    return everything.join(tokens.select("_row", "ids"), "_row").select(id_col, *_PIECES, "sequence_id", "offset")

@@ -1,11 +1,11 @@
 import collections
 import os
 import random
-import zlib
 
 import numpy as np
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from edgewise.llm import packing
 from edgewise.llm.tokens import Encoder
 
@@ -46,7 +46,7 @@ def check(rows, texts, capacity):
             r = found[i][n]
             assert r["start"] == at and (n == 0 or r["length"] == capacity)
             at += r["length"]
-            assert r["ids_crc32"] == zlib.crc32(np.array(all_ids[r["start"] : at], "<u4").tobytes())
+            assert r["ids"] == np.array(all_ids[r["start"] : at], "<u4").tobytes()
         assert at == len(all_ids)
     return len(sequences)
 
@@ -64,3 +64,14 @@ def test_packs_every_token_into_few_sequences(spark):
     for few in ({1: None}, {1: "long " * 600}, {1: "word " * 100, 2: "word " * 100}):
         rows = packing.pack(spark.createDataFrame(list(few.items()), "doc_id long, text string"), capacity=128).collect()
         check(rows, few, 128)
+
+
+def test_pipeline_keeps_the_tokens_of_every_row(spark):
+    texts = ["sun and moon", "rivers", "", "moon " * 3000]
+    docs = spark.createDataFrame([(i, t) for t in texts for i in (7, None)], "doc_id long, text string")
+    sequences = collections.defaultdict(list)
+    for r in corpus_pipeline.pack(spark, docs, "").collect():
+        sequences[r["sequence_id"]].append((r["offset"], bytes(r["ids"])))
+    ids = reference()
+    packed = np.frombuffer(b"".join(part for s in sequences.values() for _, part in sorted(s)), "<u4")
+    assert collections.Counter(packed.tolist()) == collections.Counter(i for t in texts for i in 2 * [*ids(t), 0])
