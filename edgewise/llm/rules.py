@@ -2,8 +2,8 @@
 
 Menus, notices and footers stand in many documents of one host. Lines are compared
 after lower-casing and joining white space, by 64-bit hashes; a line that stands in
-more than a share of the host's documents is removed, and a document that loses most
-of its words is rejected. Equal texts count as one document, so mere copies do not
+more than a share of the host's documents is removed (``without_boilerplate``), and a
+document that loses most of its words is rejected (``apply_rules``). Equal texts count as one document, so mere copies do not
 turn each other's lines into boilerplate.
 """
 
@@ -12,9 +12,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from edgewise.llm.text import LOWER, SPACE, SpanHashes, Texts, repeated, slices, sums, window_hashes
 from edgewise.operators.iterate import write_and_read
@@ -30,12 +32,19 @@ _LATER_BYTE = (np.arange(256) & 0xC0) == 0x80  # of a character of several bytes
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
+def _normal_lines(data: np.ndarray, words: tuple[np.ndarray, np.ndarray], lines: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which lines hold words; and of those the hash, as a sequence of lower-cased words, and the number of words."""
+    first, last = (np.searchsorted(words[0], border) for border in lines)
+    filled = last > first
+    return filled, SpanHashes(SpanHashes(LOWER[data])(*words))(first[filled], last[filled]), (last - first)[filled]
+
+
 def _measure(texts: Texts) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The counts per text; hashes of texts; and per text its distinct lines by hash, with their words."""
     data, n = texts.data, len(texts)
     in_word = ~SPACE[data]
     start, end, first = texts.spans(in_word)
-    exact, folded = SpanHashes(data), SpanHashes(LOWER[data])
+    exact = SpanHashes(data)
     words = exact(start, end)
     document = np.repeat(np.arange(n), np.diff(first))
     salt = document.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
@@ -49,16 +58,12 @@ def _measure(texts: Texts) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np
         again[shift : shift + len(triples)] |= several
 
     line_start, line_end, line_first = texts.spans(data != 10)
-    word_of_line = np.searchsorted(start, line_start), np.searchsorted(start, line_end)
-    filled = word_of_line[1] > word_of_line[0]
+    filled, normal, in_line = _normal_lines(data, (start, end), (line_start, line_end))
     line_document = np.repeat(np.arange(n), np.diff(line_first))
     line_salt = line_document.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
     _, seen = repeated((exact(line_start, line_end) ^ line_salt)[filled])
     duplicates = np.bincount(line_document[filled][seen], minlength=n)
 
-    # A normalised line is the sequence of its lower-cased words.
-    normal = SpanHashes(folded(start, end))(word_of_line[0][filled], word_of_line[1][filled])
-    in_line = (word_of_line[1] - word_of_line[0])[filled]
     order = np.lexsort((normal, line_document[filled]))
     normal, in_line, of = normal[order], in_line[order], line_document[filled][order]
     new = np.ones(len(of), bool)
@@ -68,6 +73,10 @@ def _measure(texts: Texts) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np
     return counts, exact(texts.offsets[:-1], texts.offsets[1:]), np.searchsorted(of[at], np.arange(n + 1)), normal[at], sums(in_line, np.append(at, len(of)))
 
 
+def _host(host_col: str) -> Column:
+    return F.coalesce(F.xxhash64(F.col(host_col).cast("string")), F.lit(0))
+
+
 def measure(docs: DataFrame, *, id_col: str, host_col: str, text_col: str) -> DataFrame:
     """Counts and distinct normalised lines of every row, with the row's ``host`` and a hash of its text."""
 
@@ -83,13 +92,66 @@ def measure(docs: DataFrame, *, id_col: str, host_col: str, text_col: str) -> Da
                     [id_col, "host", "text_hash", *_COUNTS, "lines", "line_words"],
                 )
 
-    host = F.coalesce(F.xxhash64(F.col(host_col).cast("string")), F.lit(0))
-    picked = docs.select(F.col(id_col), host.alias("host"), F.col(text_col).cast("binary"))
+    picked = docs.select(F.col(id_col), _host(host_col).alias("host"), F.col(text_col).cast("binary"))
     counts = ", ".join(f"{c} long" for c in _COUNTS)
     kind = docs.schema[id_col].dataType.simpleString()
     return picked.mapInArrow(run, f"`{id_col}` {kind}, host long, text_hash long, {counts}, lines array<long>, line_words array<long>")
 
 
+def _boilerplate(rows: DataFrame, key: str, line_share: float, line_documents: int) -> DataFrame:
+    """Boilerplate lines in measured rows: ``(host, line, key, words)``."""
+    texts = rows.groupBy("host", "text_hash").agg(F.count(F.lit(1)).alias("copies"))
+    hosts = write_and_read(texts.groupBy("host").agg(F.count(F.lit(1)).alias("documents")))
+    lines = rows.select(key, "host", "text_hash", F.explode(F.arrays_zip("lines", "line_words")).alias("l")).select(
+        key, "host", "text_hash", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words")
+    )
+    shared = lines.select("host", "line", "text_hash").distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
+    shared = shared.where(F.col("n") >= line_documents).join(hosts, "host").where(F.col("n") >= line_share * F.col("documents"))
+    # Stored, so that the join below is one whose hot lines Spark can split.
+    boilerplate = write_and_read(shared.select("host", "line"))
+    return lines.join(boilerplate, ["host", "line"]).select("host", "line", key, "words")
+
+
+def without_boilerplate(
+    docs: DataFrame,
+    *,
+    host_col: str = "source",
+    text_col: str = "text",
+    line_share: float = LINE_SHARE,
+    line_documents: int = LINE_DOCUMENTS,
+) -> DataFrame:
+    """``docs`` with the boilerplate lines of their host cut out of the texts; all rows and columns stay."""
+    marked = docs.withColumn("_host", _host(host_col)).withColumn("_text_hash", F.xxhash64(text_col))
+    rows = write_and_read(measure(marked, id_col="_text_hash", host_col=host_col, text_col=text_col))
+    found = _boilerplate(rows, "_text_hash", line_share, line_documents)
+    cuts = write_and_read(found.groupBy(F.col("host").alias("_host"), "_text_hash").agg(F.collect_set("line").alias("_lines")))
+    joined = marked.join(cuts, ["_host", "_text_hash"], "left")
+    # Only texts with such lines go through Python.
+    cut = _cut_lines(F.when(F.col("_lines").isNotNull(), F.col(text_col).cast("binary")), F.col("_lines")).cast(docs.schema[text_col].dataType)
+    new = F.when(F.col("_lines").isNull(), F.col(text_col)).otherwise(cut)
+    return joined.select(*(new.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns))
+
+
+@F.pandas_udf(BinaryType())
+def _cut_lines(texts: pd.Series, lines: pd.Series) -> pd.Series:
+    """Texts without the lines of the given hashes and the line breaks after them."""
+
+    def one(text, hashes):
+        if text is None or hashes is None:
+            return None
+        (whole,) = slices(pa.array([text], pa.large_binary()))
+        start, end, _ = whole.spans(~SPACE[whole.data])
+        line_start, line_end, _ = whole.spans(whole.data != 10)
+        filled, normal, _ = _normal_lines(whole.data, (start, end), (line_start, line_end))
+        leaves = np.isin(normal.view(np.int64), np.asarray(hashes, np.int64))
+        keep = np.ones(len(whole.data), bool)
+        for i, j in zip(line_start[filled][leaves], line_end[filled][leaves]):
+            keep[i : j + 1] = False
+        return whole.data[keep].tobytes()
+
+    return pd.Series([one(*row) for row in zip(texts, lines)], dtype=object)
+
+
 def apply_rules(
     docs: DataFrame,
     *,
@@ -108,16 +170,8 @@ def apply_rules(
     empty and fails. Rows without a host form one host. Repeated rows get equal verdicts.
     """
     rows = write_and_read(measure(docs, id_col=id_col, host_col=host_col, text_col=text_col).withColumn("row", F.monotonically_increasing_id()))
-    texts = rows.groupBy("host", "text_hash").agg(F.count(F.lit(1)).alias("copies"))
-    hosts = write_and_read(texts.groupBy("host").agg(F.count(F.lit(1)).alias("documents")))
-    lines = rows.select("row", "host", "text_hash", F.explode(F.arrays_zip("lines", "line_words")).alias("l")).select(
-        "row", "host", "text_hash", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words")
-    )
-    shared = lines.select("host", "line", "text_hash").distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
-    shared = shared.where(F.col("n") >= line_documents).join(hosts, "host").where(F.col("n") >= line_share * F.col("documents"))
-    # Stored, so that the join below is one whose hot lines Spark can split.
-    boilerplate = write_and_read(shared.select("host", "line"))
-    removed = write_and_read(lines.join(boilerplate, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("removed_words")))
+    found = _boilerplate(rows, "row", line_share, line_documents)
+    removed = write_and_read(found.groupBy("row").agg(F.sum("words").alias("removed_words")))
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     depleted = F.col("removed_words") > most_removed * F.col("n_words")
     return (

@@ -49,6 +49,17 @@ def test_boilerplate_depletes_documents_of_its_host_only(spark):
     assert got == {i: not 100 <= i < 200 for i, _, _ in rows}
 
 
+def test_boilerplate_lines_leave_the_texts(spark):
+    own = lambda i: f"First words of text {i}\n"
+    rows = [(i % 7 or None, "h1", f"{own(i)}Home  | About\n\nlast {i}\nhome | ABOUT") for i in range(30)]
+    rows += [(99, "h2", "Home | About\nelsewhere"), (100, "h1", None), (101, None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = [tuple(r) for r in rules.without_boilerplate(docs).collect()]
+    want = [(d, h, f"{own(i)}\nlast {i}\n" if i < 30 else t) for i, (d, h, t) in enumerate(rows)]
+    assert collections.Counter(got) == collections.Counter(want)
+    assert {r["removed_words"] for r in rules.apply_rules(docs.where("source = 'h1' and text is not null")).collect()} == {6}
+
+
 def test_shards_hold_the_mixture(spark):
     rows = [(i, "big" if i % 3 else f"s{i % 4}", f"text {i}") for i in range(1003)] + [(5000, None, None), (None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
