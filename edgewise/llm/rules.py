@@ -1,8 +1,8 @@
 """Quality rules for documents, among them lines that many documents of a host share.
 
 Menus, notices and footers stand in many documents of one host. Lines are compared
-after lower-casing and joining white space, by 64-bit hashes; a line that stands in
-more than a share of the host's documents is removed (``without_boilerplate``), and a
+after lower-casing and joining white space, by 64-bit hashes; a line that stands in many
+documents of a host, or in a large enough share of them, is removed (``without_boilerplate``), and a
 document that loses most of its words is rejected (``apply_rules``). Equal texts count as one document, so mere copies do not
 turn each other's lines into boilerplate.
 """
@@ -21,9 +21,11 @@ from pyspark.sql.types import BinaryType
 from edgewise.llm.text import LOWER, SPACE, SpanHashes, Texts, repeated, slices, sums, window_hashes
 from edgewise.operators.iterate import write_and_read
 
-#: A line is boilerplate if at least this share, and at least this number, of a host's documents hold it.
-LINE_SHARE = 0.05
+#: A line is boilerplate if at least this number of a host's documents hold it, however large the host is,
 LINE_DOCUMENTS = 20
+#: or at least this share of them, which must be a few documents.
+LINE_SHARE = 0.05
+FEW_DOCUMENTS = 6
 #: A document is rejected if boilerplate makes up more than this share of its words.
 MOST_REMOVED = 0.5
 
@@ -106,7 +108,8 @@ def _boilerplate(rows: DataFrame, key: str, line_share: float, line_documents: i
         key, "host", "text_hash", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words")
     )
     shared = lines.select("host", "line", "text_hash").distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
-    shared = shared.where(F.col("n") >= line_documents).join(hosts, "host").where(F.col("n") >= line_share * F.col("documents"))
+    shared = shared.where(F.col("n") >= min(FEW_DOCUMENTS, line_documents)).join(hosts, "host")
+    shared = shared.where((F.col("n") >= line_documents) | ((F.col("n") >= FEW_DOCUMENTS) & (F.col("n") >= line_share * F.col("documents"))))
     # Stored, so that the join below is one whose hot lines Spark can split.
     boilerplate = write_and_read(shared.select("host", "line"))
     return lines.join(boilerplate, ["host", "line"]).select("host", "line", key, "words")

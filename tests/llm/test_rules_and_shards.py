@@ -60,6 +60,14 @@ def test_boilerplate_lines_leave_the_texts(spark):
     assert {r["removed_words"] for r in rules.apply_rules(docs.where("source = 'h1' and text is not null")).collect()} == {6}
 
 
+def test_either_limit_makes_a_line_boilerplate(spark):
+    shared = {"small": (8, 8), "large": (25, 1000), "rare": (8, 1000), "tiny": (4, 4)}
+    rows = [(h, f"text {i} of {h}" + "\nAll rights reserved" * (i < n)) for h, (n, total) in shared.items() for i in range(total)]
+    docs = spark.createDataFrame(rows, "source string, text string")
+    left = collections.Counter(r["source"] for r in rules.without_boilerplate(docs).collect() if "reserved" in r["text"])
+    assert left == {"rare": 8, "tiny": 4}
+
+
 def test_shards_hold_the_mixture(spark):
     rows = [(i, "big" if i % 3 else f"s{i % 4}", f"text {i}") for i in range(1003)] + [(5000, None, None), (None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
