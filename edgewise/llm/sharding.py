@@ -8,37 +8,54 @@ cutting it into equal stretches gives shards whose sizes differ by at most one r
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.llm.order import numbered
-from edgewise.operators.iterate import write_and_read
+from edgewise.operators.iterate import discard, write_and_read
+from edgewise.sources.store import checkpoint_dir
 
 
-def interleaved_shards(
-    docs: DataFrame, *, shards: int = 8, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", seed: int = 42
+def write_shards(
+    docs: DataFrame, path: str, *, shards: int = 8, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", seed: int = 42
 ) -> DataFrame:
-    """``(id_col, size, text_crc32, shard, slot)`` for every row.
+    """Write all rows and columns of ``docs`` to the new folder ``path``, one subfolder per shard, and return them.
 
-    ``size`` is the text's UTF-8 length plus 1 and ``slot`` the place in the shard,
-    from 0. Rows without a source form a source of their own; a null text counts as
-    empty. With fewer rows than shards some shards are empty.
+    Two columns are added: ``shard``, and ``slot``, the place in the shard from 0. The
+    files of a shard follow each other by slot, and so do the rows in them. Rows without
+    a source form a source of their own. With fewer rows than shards some shards are empty.
     """
-    text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
-    rows = docs.select(
-        F.col(id_col).alias("id"),
+    # Places are sought without the texts; ``_row`` finds the rows again, also those with null or repeated ids.
+    stored = write_and_read(docs.withColumn("_row", F.monotonically_increasing_id()))
+    rows = stored.select(
+        "_row",
         F.coalesce(F.xxhash64(F.col(source_col).cast("string")), F.lit(0)).alias("source"),
-        (F.octet_length(text).cast("long") + 1).alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        F.xxhash64(F.lit(seed), F.col(id_col), text).alias("draw"),
+        F.xxhash64(F.lit(seed), F.col(id_col), F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))).alias("draw"),
     )
-    by_source = write_and_read(numbered(rows, F.col("source"), F.col("draw"), F.col("id"), name="place"))
+    by_source = write_and_read(numbered(rows, F.col("source"), F.col("draw"), F.col("_row"), name="place"))
     sources = write_and_read(by_source.groupBy("source").agg(F.min("place").alias("start"), F.count(F.lit(1)).alias("rows")))
     total = sources.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
     spread = by_source.join(sources, "source").withColumn("fraction", (F.col("place") - F.col("start") + 0.5) / F.col("rows"))
-    mixed = numbered(spread.drop("place", "start", "rows"), F.col("fraction"), F.col("draw"), F.col("id"))
+    mixed = numbered(spread.select("_row", "fraction", "draw"), F.col("fraction"), F.col("draw"), F.col("_row"))
     shard = F.expr(f"position * {shards} div {max(1, total)}")
     start = F.expr(f"(shard * {total}L + {shards - 1}) div {shards}")
-    return mixed.withColumn("shard", shard.cast("int")).select(
-        F.col("id").alias(id_col), "size", "text_crc32", "shard", (F.col("position") - start).cast("long").alias("slot")
-    )
+    places = mixed.withColumn("shard", shard.cast("int")).select("_row", "shard", (F.col("position") - start).cast("long").alias("slot"))
+    placed = stored.join(places, "_row").drop("_row")
+    placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    discard(stored)
+    return docs.sparkSession.read.schema(placed.schema).parquet(path)
+
+
+def interleaved_shards(
+    docs: DataFrame, *, shards: int = 8, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", seed: int = 42
+) -> DataFrame:
+    """``(id_col, size, text_crc32, shard, slot)`` for every row of shards written under the checkpoint folder.
+
+    ``size`` is the text's UTF-8 length plus 1; a null text counts as empty.
+    """
+    path = f"{checkpoint_dir(docs.sparkSession).rstrip('/')}/edgewise-shards/{uuid.uuid4().hex}"
+    written = write_shards(docs, path, shards=shards, id_col=id_col, source_col=source_col, text_col=text_col, seed=seed)
+    text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
+    return written.select(id_col, (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32"), "shard", "slot")

@@ -86,3 +86,15 @@ def test_shards_hold_the_mixture(spark):
         assert all(abs(mixture[s] - total[s] / 8) <= 2 for s in total)
     assert sharding.interleaved_shards(docs.limit(0)).count() == 0
     assert sorted((r["shard"], r["slot"]) for r in sharding.interleaved_shards(docs.limit(3)).collect())[0][1] == 0
+
+
+def test_written_shards_hold_whole_rows_in_order(spark, tmp_path):
+    rows = [(i % 50 or None, f"s{i % 3}", f"text {i}", [i, i + 1]) for i in range(400)] + 2 * [(None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, marks array<int>")
+    written = sharding.write_shards(docs, str(tmp_path / "shards"), shards=5)
+    assert collections.Counter(map(str, written.select(docs.columns).collect())) == collections.Counter(map(str, docs.collect()))
+    folders = sorted((tmp_path / "shards").glob("shard=*"))
+    assert len(folders) == 5
+    for folder in folders:
+        slots = [r["slot"] for f in sorted(folder.glob("*.parquet")) for r in spark.read.parquet(str(f)).collect()]
+        assert slots == list(range(len(slots))) and len(slots) in (80, 81)
