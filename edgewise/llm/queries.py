@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewise.llm import contamination, language, packing, passages, quality, rules, sharding, simhash, toxicity
+from edgewise.llm import contamination, language, merkle, packing, passages, quality, rules, sharding, simhash, toxicity
 from edgewise.llm.learning import labelled_sample
 
 
@@ -90,3 +90,20 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with another one."""
     return passages.repeated_passages(_table(spark, source_dir, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Proof that each document belongs to the corpus, checked on a copy that lost its line breaks for half of the ids."""
+    docs = _table(spark, source_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    digest = lambda text: merkle.row_digest(*(F.col(c) for c in fields), text)
+    damaged = F.coalesce(_fold("doc_id", 2) == 0, F.lit(False))
+    arrived = F.when(damaged, digest(F.replace("text", F.lit("\n"), F.lit("")))).otherwise(F.col("leaf"))
+    rows = docs.withColumn("leaf", digest(F.col("text"))).select("doc_id", "source", "leaf", arrived.alias("arrived"))
+    manifest = merkle.build(rows, digest="leaf", key="doc_id", group="source")
+    proofs = merkle.prove(manifest).withColumn("folded_root", merkle.folded(F.col("arrived"), F.col("proof")))
+    root = F.lit(manifest.root)
+    return proofs.select(
+        "doc_id", "leaf", F.col("top").alias("subroot"), root.alias("root"), merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == root).alias("verified"),
+    )
