@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewise.llm import contamination, language, merkle, packing, passages, quality, rules, sharding, simhash, toxicity
+from edgewise.llm import contamination, language, merkle, packing, passages, quality, rules, sharding, simhash, toxicity, whitening
 from edgewise.llm.learning import labelled_sample
 
 
@@ -107,3 +107,17 @@ def dataset_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", "leaf", F.col("top").alias("subroot"), root.alias("root"), merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
         "folded_root", (F.col("folded_root") == root).alias("verified"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding along the first four principal components, each with unit variance."""
+    rows = whitening.on_grid(_table(spark, source_dir, "embeddings"), "embedding")
+    model = whitening.fit(rows, components=4)
+    if model is None:
+        none = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], none)
+    found = whitening.whiten(rows, model, id_col="vec_id")
+    deviation = F.col("deviation").try_cast("long").alias("deviation")
+    return found.select(
+        "vec_id", "component", F.lit(model.n).cast("long").alias("n"), deviation, "whitened", "explained", F.lit(model.identity_error).alias("identity_error")
+    )
