@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewise.llm import contamination, language, merkle, packing, passages, quality, rules, sharding, simhash, toxicity, whitening
+from edgewise.llm import contamination, language, merkle, packing, passages, personal, quality, rules, sharding, simhash, toxicity, whitening
 from edgewise.llm.learning import labelled_sample
 
 
@@ -121,3 +121,12 @@ def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select(
         "vec_id", "component", F.lit(model.n).cast("long").alias("n"), deviation, "whitened", "explained", F.lit(model.identity_error).alias("identity_error")
     )
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document: what the strict patterns find by kind, and all spans with those a model adds."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    found = personal.find(docs, personal.train(docs))
+    count = lambda kind: F.size(F.filter("strict", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *map(count, personal.KINDS), F.sha2(listed("strict"), 256).alias("base_sha256"), listed("spans").alias("spans"))
