@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgewise.operators.iterate import write_and_read
+from edgewise.operators.iterate import discard, write_and_read
 
 
 def numbered(df: DataFrame, *order: Column, name: str = "position") -> DataFrame:
@@ -15,7 +15,22 @@ def numbered(df: DataFrame, *order: Column, name: str = "position") -> DataFrame
     the partitions before theirs, so no task sees more than its share even if one
     group holds most rows. The order should end with a column that tells rows apart.
     """
-    placed = write_and_read(df.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    return _shifted(_sorted(df, order, name), name)
+
+
+def numbered_table(df: DataFrame, *order: Column, name: str = "position") -> DataFrame:
+    """``numbered``, stored. What it took to find the positions is deleted."""
+    placed = _sorted(df, order, name)
+    stored = write_and_read(_shifted(placed, name))
+    discard(placed)
+    return stored
+
+
+def _sorted(df: DataFrame, order: tuple[Column, ...], name: str) -> DataFrame:
+    return write_and_read(df.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+
+
+def _shifted(placed: DataFrame, name: str) -> DataFrame:
     part = F.shiftright(F.col(name), 33)
     sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition

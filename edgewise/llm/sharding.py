@@ -10,41 +10,70 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.llm.order import numbered
+from edgewise.llm.order import numbered_table
 from edgewise.operators.iterate import discard, write_and_read
 from edgewise.sources.store import checkpoint_dir
 
+#: Text bytes of a written file, about.
+FILE_BYTES = 32 << 20
+_KEY = ["file", "line"]
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(F.struct("*").alias("row"), F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("line"))
+
+
+def _with_keys(docs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``docs`` as ``(row, file, line)``, the place in the files it is read from, and the copy that had to be stored for that, if any."""
+    try:
+        keyed = _keyed(docs)
+        if keyed.groupBy(*_KEY).count().where("count > 1").isEmpty():
+            return keyed, None
+    except AnalysisException:  # not read from Parquet files
+        pass
+    stored = write_and_read(docs)
+    return _keyed(stored), stored
+
 
 def write_shards(
     docs: DataFrame, path: str, *, shards: int = 8, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", seed: int = 42
 ) -> DataFrame:
     """Write all rows and columns of ``docs`` to the new folder ``path``, one subfolder per shard, and return them.
 
-    Two columns are added: ``shard``, and ``slot``, the place in the shard from 0. The
-    files of a shard follow each other by slot, and so do the rows in them. Rows without
-    a source form a source of their own. With fewer rows than shards some shards are empty.
+    Two columns are added: ``shard``, and ``slot``, the place in the shard from 0; columns that
+    ``docs`` has under these names are replaced. The files of a shard follow each other by slot,
+    and so do the rows in them. Rows without a source form a source of their own. With fewer rows
+    than shards some shards are empty.
     """
-    # Places are sought without the texts; ``_row`` finds the rows again, also those with null or repeated ids.
-    stored = write_and_read(docs.withColumn("_row", F.monotonically_increasing_id()))
-    rows = stored.select(
-        "_row",
-        F.coalesce(F.xxhash64(F.col(source_col).cast("string")), F.lit(0)).alias("source"),
-        F.xxhash64(F.lit(seed), F.col(id_col), F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))).alias("draw"),
+    # Places are sought without the texts; the place in the input finds the rows again, also those with null or repeated ids.
+    keyed, copy = _with_keys(docs)
+    text = F.coalesce(F.col(f"row.`{text_col}`").cast("binary"), F.lit(b""))
+    rows = keyed.select(
+        *_KEY,
+        F.coalesce(F.xxhash64(F.col(f"row.`{source_col}`").cast("string")), F.lit(0)).alias("source"),
+        F.xxhash64(F.lit(seed), F.col(f"row.`{id_col}`"), text).alias("draw"),
+        F.octet_length(text).alias("bytes"),
     )
-    by_source = write_and_read(numbered(rows, F.col("source"), F.col("draw"), F.col("_row"), name="place"))
-    sources = write_and_read(by_source.groupBy("source").agg(F.min("place").alias("start"), F.count(F.lit(1)).alias("rows")))
-    total = sources.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
-    spread = by_source.join(sources, "source").withColumn("fraction", (F.col("place") - F.col("start") + 0.5) / F.col("rows"))
-    mixed = numbered(spread.select("_row", "fraction", "draw"), F.col("fraction"), F.col("draw"), F.col("_row"))
+    rows = write_and_read(rows)
+    by_source = numbered_table(rows, F.col("source"), F.col("draw"), *_KEY, name="place")
+    sources = write_and_read(by_source.groupBy("source").agg(F.min("place").alias("start"), F.count(F.lit(1)).alias("rows"), F.sum("bytes").alias("bytes")))
+    total, size = sources.agg(F.coalesce(F.sum("rows"), F.lit(0)), F.coalesce(F.sum("bytes"), F.lit(0))).first()
+    spread = by_source.join(sources.drop("bytes"), "source").withColumn("fraction", (F.col("place") - F.col("start") + 0.5) / F.col("rows"))
+    mixed = numbered_table(spread.select(*_KEY, "fraction", "draw"), F.col("fraction"), F.col("draw"), *_KEY)
+    discard(rows, by_source, sources)
+    files = max(shards, size // FILE_BYTES)
     shard = F.expr(f"position * {shards} div {max(1, total)}")
     start = F.expr(f"(shard * {total}L + {shards - 1}) div {shards}")
-    places = mixed.withColumn("shard", shard.cast("int")).select("_row", "shard", (F.col("position") - start).cast("long").alias("slot"))
-    placed = stored.join(places, "_row").drop("_row")
-    placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
-    discard(stored)
+    stretch = F.expr(f"position * {files} div {max(1, total)}").cast("int").alias("stretch")
+    places = mixed.withColumn("shard", shard.cast("int")).select(*_KEY, stretch, "shard", (F.col("position") - start).cast("long").alias("slot"))
+    own = [F.col(f"row.`{c}`") for c in docs.columns if c not in ("shard", "slot")]
+    placed = keyed.join(places, _KEY).repartitionById(files, F.col("stretch")).select(*own, "shard", "slot")
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").option("compression", "zstd").parquet(path)
+    discard(mixed, copy)
     return docs.sparkSession.read.schema(placed.schema).parquet(path)
 
 

@@ -3,6 +3,8 @@ import random
 import re
 import zlib
 
+from pyspark.sql import functions as F
+
 from edgewise.llm import rules, sharding
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -98,3 +100,13 @@ def test_written_shards_hold_whole_rows_in_order(spark, tmp_path):
     for folder in folders:
         slots = [r["slot"] for f in sorted(folder.glob("*.parquet")) for r in spark.read.parquet(str(f)).collect()]
         assert slots == list(range(len(slots))) and len(slots) in (80, 81)
+
+
+def test_shards_of_files_of_repeated_rows_and_of_clashing_columns(spark, tmp_path):
+    rows = [(i, "s", f"text {i}", "own") for i in range(40)]
+    spark.createDataFrame(rows, "doc_id long, source string, text string, shard string").write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    written = sharding.write_shards(docs, str(tmp_path / "a"), shards=4)
+    assert sorted(r["shard"] for r in written.collect()) == sorted(list(range(4)) * 10)
+    twice = docs.withColumn("slot", F.explode(F.array(F.lit(1), F.lit(2))))  # every line of the files gives two rows
+    assert collections.Counter(r["doc_id"] for r in sharding.write_shards(twice, str(tmp_path / "b"), shards=4).collect()) == {i: 2 for i in range(40)}
