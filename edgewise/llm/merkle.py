@@ -24,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.llm.order import numbered
-from edgewise.operators.iterate import write_and_read
+from edgewise.llm.order import numbered_table
+from edgewise.operators.iterate import discard, write_and_read
 
 FAN_OUT = 3
 LEVELS = 4
@@ -150,16 +150,16 @@ def build(rows: DataFrame, *, digest: str, key: str, group: str) -> Manifest:
     named = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("-"))  # keeps the order, null first
     # Stored first: sorting reads its input twice, once to find the ranges.
     plain = write_and_read(rows.select(F.struct("*").alias("row"), named.alias("group")))
-    sorted_rows = write_and_read(numbered(plain, F.col("group"), F.col(f"row.`{key}`"), F.col(f"row.`{digest}`")))
+    sorted_rows = numbered_table(plain, F.col("group"), F.col(f"row.`{key}`"), F.col(f"row.`{digest}`"))
     groups = write_and_read(sorted_rows.groupBy("group").agg(F.min("position").alias("tree"), F.count(F.lit(1)).alias("n")))
     leaves = sorted_rows.join(groups, "group").select("tree", (F.col("position") - F.col("tree")).alias("at"), "n", "row")
     leaves = write_and_read(leaves)
+    discard(plain, sorted_rows)
     most, n_groups = groups.agg(F.max("n"), F.count(F.lit(1))).first()
     if not n_groups:
         return Manifest(None, leaves, (leaves, []), (leaves, []))
     tops, records = _grow(leaves.select("tree", "at", F.col(f"row.`{digest}`").alias("digest"), "n"), most)
-    ordered = numbered(tops, F.col("tree"), name="at").withColumnRenamed("tree", "group")
-    ordered = write_and_read(ordered.select("group", "at", "digest", "height"))
+    ordered = numbered_table(tops, F.col("tree"), name="at").withColumnRenamed("tree", "group")
     upper = _grow(ordered.select(F.lit(0).cast("long").alias("tree"), "at", "digest", F.lit(n_groups).cast("long").alias("n")), n_groups)
     return Manifest(upper[0].first()["digest"], leaves, upper, (ordered, records))
 

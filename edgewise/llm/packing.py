@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,44 +28,47 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgewise.llm.order import numbered
+from edgewise.llm.order import numbered_table
 from edgewise.llm.tokens import Encoder
-from edgewise.operators.iterate import write_and_read
+from edgewise.operators.iterate import discard, write_and_read
 
 SEQUENCE_TOKENS = 2048
 GROUPS = 64
-_PIECES = ["piece", "start", "length", "ids"]
+_PIECES = ["piece", "start", "length", "ids", "ids_crc32"]
 _BATCH_PIECES = 4096
 
 
 def pieces(docs: DataFrame, ranks_file: str, *, capacity: int, id_col: str, text_col: str) -> DataFrame:
-    """Token pieces ``(id_col, piece, start, length, ids)`` of every text, each text ended by id 0.
+    """Token pieces ``(id_col, piece, start, length, ids, ids_crc32)`` of every text, each text ended by id 0.
 
-    ``ids`` has four bytes for each token, the lowest first. Longer texts are cut into
+    ``ids`` has two bytes for each token, or four with a vocabulary of over 65,536 ids, the
+    lowest first; ``ids_crc32`` is the checksum of the form with four. Longer texts are cut into
     pieces of ``capacity`` tokens, the first one shorter where the length does not divide.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = Encoder(ranks_file)
 
-        def cut(batch: pa.RecordBatch) -> Iterator[tuple[int, int, int, int, bytes]]:
+        def cut(batch: pa.RecordBatch) -> Iterator[tuple[int, int, int, int, bytes, int]]:
             for i, text in enumerate(batch.column(1)):
-                ids = encode((text.as_py() or b"").decode(errors="replace")) + b"\0\0\0\0"
-                total, begin = len(ids) // 4, 0
-                for n, end in enumerate(range((total - 1) % capacity + 1, total + 1, capacity)):
-                    yield i, n, begin, end - begin, ids[4 * begin : 4 * end]
+                ids = np.append(encode((text.as_py() or b"").decode(errors="replace")), encode.dtype.type(0))
+                begin = 0
+                for n, end in enumerate(range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)):
+                    some = ids[begin:end]
+                    yield i, n, begin, end - begin, some.tobytes(), zlib.crc32(some.astype("<u4").tobytes())
                     begin = end
 
         for batch in batches:
             found = cut(batch)
             while some := list(itertools.islice(found, _BATCH_PIECES)):
-                row, piece, start, length, ids = zip(*some)
-                columns = [batch.column(0).take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()), pa.array(start, pa.int64())]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(length, pa.int64()), pa.array(ids, pa.binary())], [id_col, *_PIECES])
+                row, *columns = zip(*some)
+                kinds = [pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64()]
+                arrays = [pa.array(c, kind) for c, kind in zip(columns, kinds)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row, pa.int64())), *arrays], [id_col, *_PIECES])
 
     picked = docs.select(F.col(id_col), F.col(text_col).cast("binary"))
     kind = docs.schema[id_col].dataType.simpleString()
-    return picked.mapInArrow(run, f"`{id_col}` {kind}, piece int, start long, length long, ids binary")
+    return picked.mapInArrow(run, f"`{id_col}` {kind}, piece int, start long, length long, ids binary, ids_crc32 long")
 
 
 def best_configurations(sizes: list[int], counts: list[int], capacity: int) -> list[tuple[np.ndarray, int]]:
@@ -217,10 +221,10 @@ def pack(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Pieces of all documents with their sequence: ``(id_col, piece, start, length, ids, sequence_id, offset)``.
+    """Pieces of all documents with their sequence: ``(id_col, piece, start, length, ids, ids_crc32, sequence_id, offset)``.
 
     The ``ids`` of a sequence's pieces, joined by rising ``offset``, are the training sequence;
-    each token id takes four bytes, the lowest first.
+    ``pieces`` tells their form.
     ``ranks_file`` is read by every executor; by default it is ``byte_bpe_50k.tiktoken``
     in the folder that the environment variable TOKENIZER_DIR names. A null or empty text
     is a piece of one token. Repeated rows are packed each. Places in a sequence are gapless.
@@ -230,7 +234,7 @@ def pack(
     tokens = pieces(docs, ranks_file, capacity=capacity, id_col=id_col, text_col=text_col)
     tokens = write_and_read(tokens.withColumn("_row", F.monotonically_increasing_id()))
     # The ids stay behind while places are sought; ``_row`` finds them again, also for repeated or null document ids.
-    cut = write_and_read(numbered(tokens.drop("ids"), F.desc("length"), F.xxhash64(id_col, "piece"), F.col(id_col), F.col("piece"), name="rank"))
+    cut = numbered_table(tokens.drop("ids"), F.desc("length"), F.xxhash64(id_col, "piece"), F.col(id_col), F.col("piece"), name="rank")
     limit = capacity // 8
     lengths = _counts(cut, "length", F.desc("length"))
     long_lengths, short_lengths = ([x for x in lengths if (x[0] > limit) == is_long] for is_long in (True, False))
@@ -239,7 +243,7 @@ def pack(
     placed = write_and_read(places.assign(cut.where(F.col("rank") < n_long), "rank", "sequence_id"))
 
     room = placed.groupBy("sequence_id").agg((F.lit(capacity) - F.sum("length")).alias("room")).where("room > 0")
-    rooms = write_and_read(numbered(room, F.col("room"), F.col("sequence_id"), name="at"))
+    rooms = numbered_table(room, F.col("room"), F.col("sequence_id"), name="at")
     free = _counts(rooms, "room", F.asc("room"))
     n_rooms = sum(n for _, n in free)
     fits, _ = place_short(short_lengths, free, capacity)
@@ -250,4 +254,7 @@ def pack(
 
     before = Window.partitionBy("sequence_id").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
     everything = placed.unionByName(filled).withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
-    return everything.join(tokens.select("_row", "ids"), "_row").select(id_col, *_PIECES, "sequence_id", "offset")
+    everything = write_and_read(everything.select("_row", "sequence_id", "offset"))
+    discard(cut, placed, rooms)
+    tokens = tokens.select("_row", id_col, *_PIECES)
+    return everything.join(tokens, "_row").select(id_col, *_PIECES, "sequence_id", "offset")

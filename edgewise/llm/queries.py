@@ -79,7 +79,7 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Place of every piece of every document in training sequences of 2048 tokens."""
     packed = packing.pack(_table(spark, source_dir, "documents"))
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:

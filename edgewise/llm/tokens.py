@@ -1,43 +1,26 @@
-"""Token ids of many texts, with a bounded cache of what each word becomes."""
+"""Token ids of texts by a public byte-level vocabulary."""
 
 from __future__ import annotations
 
 import base64
-import re
 
 import numpy as np
 import tiktoken
 
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A space amid white space belongs to a longer token; elsewhere a token always begins at a space.
-_SPACE_AMID_SPACE = re.compile(r"\s \s")
-_MOST_CACHED = 200_000
 
 
 class Encoder:
-    """Byte-level BPE ids as little-endian unsigned 32-bit numbers.
+    """Byte-level BPE ids, of type ``dtype``: two bytes each if the vocabulary has at most 65,536 ids, otherwise four.
 
-    ``ranks_file`` holds the vocabulary as lines of a base64 token and its rank. Texts
-    are cut before each space, where the vocabulary's split pattern always starts a new
-    token, so every piece can be encoded alone and looked up when it comes again.
+    ``ranks_file`` holds the vocabulary as lines of a base64 token and its rank.
     """
 
     def __init__(self, ranks_file: str):
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self._known: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self._encoding.encode_ordinary(text), "<u4").tobytes()
-
-    def __call__(self, text: str) -> bytes:
-        if _SPACE_AMID_SPACE.search(text):
-            return self._ids(text)
-        first, *rest = text.split(" ")
-        known = self._known
-        if len(known) > _MOST_CACHED:
-            known.clear()
-        for piece in set(rest).difference(known):
-            known[piece] = self._ids(" " + piece)
-        return self._ids(first) + b"".join([known[piece] for piece in rest])
+        self.dtype = np.dtype("<u2" if max(ranks.values()) < 1 << 16 else "<u4")
+
+    def __call__(self, text: str) -> np.ndarray:
+        return np.array(self._encoding.encode_ordinary(text), self.dtype)

@@ -1,6 +1,7 @@
 import collections
 import os
 import random
+import zlib
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -18,13 +19,13 @@ def reference():
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def test_cached_ids_equal_those_of_the_vocabulary():
+def test_ids_equal_those_of_the_vocabulary():
     rng = random.Random(8)
     parts = [" ", "  ", "\n", " \n", "\t", " ", "\x1c", "\x85", "　", "don't", "x", "été", "漢字", "12", "...", "<|endoftext|>", "\U0001f600", "'s", "word"]
     encode, ids = Encoder(os.path.join(FOLDER, "byte_bpe_50k.tiktoken")), reference()
     for _ in range(3000):
         text = "".join(rng.choice(parts) for _ in range(rng.randrange(0, 14)))
-        assert np.frombuffer(encode(text), "<u4").tolist() == ids(text), repr(text)
+        assert encode(text).tolist() == ids(text), repr(text)
 
 
 def check(rows, texts, capacity):
@@ -46,7 +47,8 @@ def check(rows, texts, capacity):
             r = found[i][n]
             assert r["start"] == at and (n == 0 or r["length"] == capacity)
             at += r["length"]
-            assert r["ids"] == np.array(all_ids[r["start"] : at], "<u4").tobytes()
+            assert r["ids"] == np.array(all_ids[r["start"] : at], "<u2").tobytes()
+            assert r["ids_crc32"] == zlib.crc32(np.array(all_ids[r["start"] : at], "<u4").tobytes())
         assert at == len(all_ids)
     return len(sequences)
 
@@ -73,5 +75,5 @@ def test_pipeline_keeps_the_tokens_of_every_row(spark):
     for r in corpus_pipeline.pack(spark, docs, "").collect():
         sequences[r["sequence_id"]].append((r["offset"], bytes(r["ids"])))
     ids = reference()
-    packed = np.frombuffer(b"".join(part for s in sequences.values() for _, part in sorted(s)), "<u4")
+    packed = np.frombuffer(b"".join(part for s in sequences.values() for _, part in sorted(s)), "<u2")
     assert collections.Counter(packed.tolist()) == collections.Counter(i for t in texts for i in 2 * [*ids(t), 0])
