@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def trimmed(text: Column | str) -> Column:
+    """A text without the white space around it, of whatever kind."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+
+
 def with_label(labels: Column, label: str, when: Column) -> Column:
     """``labels`` plus ``label`` where ``when`` holds; distinct and sorted ascending."""
     extra = F.when(when, F.array(F.lit(label))).otherwise(F.array().cast("array<string>"))

@@ -7,14 +7,16 @@ million identical vectors costs as much as one of six. Each class is then
 ranked against those representatives, and every member takes its class's
 list minus itself.
 
-- ``exact`` compares every class with every representative in bounded
-  blocks: each task multiplies one block of classes by one block of
-  representatives with NumPy and keeps only the best ``k + 1`` per class,
-  so no pair table is ever written. It is quadratic in compute and serves
-  as ground truth and for inputs of moderate size.
-- ``lsh`` buckets classes with random hyperplanes (Charikar, STOC 2002)
-  in several tables and compares classes within a bucket in the same blocks,
-  however large the bucket, so every returned score is exact.
+Classes are found again over an index of pivots. About the square root of their number serve
+as pivots; every class belongs to the cell of its nearest pivot, and large cells are cut into
+rings by the angle to the pivot. Each class first meets its own ring, which gives an upper
+bound for the angle of its k-th neighbour. Angles obey the triangle inequality, so a ring is
+skipped when the angles of class and ring to its pivot differ by more than that bound, or when
+the border of its cell is farther away. The result is the same as that of comparing all pairs.
+
+With a ``reach`` under 1 that share of the bound is used, which skips more rings and can miss
+neighbours in them. A missed neighbour is never nearer than ``reach`` times the bound, however
+many nodes there are, and the scores returned are exact.
 
 Similarity is the cosine rounded to ``digits`` decimals, 0 when either
 vector is all zeros; ties go to the smaller ``node2``.
@@ -22,15 +24,24 @@ vector is all zeros; ties go to the smaller ``node2``.
 
 from __future__ import annotations
 
-import hashlib
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from edgewise.operators.iterate import discard, write_and_read
+
 _PAIR_SCHEMA = "class_id long, node2 long, similarity double"
+_IN_RING = "class_id long, vec array<double>, cell int, ring long"
+#: Pivots are sent to every task; with more classes the cells grow instead.
+_MOST_PIVOTS = 2048
+_ROWS_AT_ONCE = 1024
+#: Nearest pivots whose borders with a cell are looked at before the cell is searched.
+_BORDERS = 8
 
 
 def _classes(vectors: DataFrame, k: int, digits: int = 9):
@@ -104,108 +115,122 @@ def _block_top(k: int, digits: int):
     return run
 
 
-def _exact_lists(classes: DataFrame, reps: DataFrame, k: int, digits: int, block_rows: int) -> DataFrame:
-    n_classes = classes.count()
-    n_reps = reps.count()
-    bq = max(1, math.ceil(n_classes / block_rows))
-    br = max(1, math.ceil(n_reps / block_rows))
-    left = classes.select(
-        "class_id", "vec", F.pmod(F.xxhash64("class_id"), F.lit(bq)).alias("qb"),
-        F.explode(F.sequence(F.lit(0), F.lit(br - 1))).alias("rb"),
-    )
-    right = reps.select(
-        "node_id", "vec", F.pmod(F.xxhash64("node_id"), F.lit(br)).alias("rb"),
-        F.explode(F.sequence(F.lit(0), F.lit(bq - 1))).alias("qb"),
-    )
-    pairs = (
-        left.groupBy("qb", "rb")
-        .cogroup(right.groupBy("qb", "rb"))
-        .applyInPandas(_block_top(k, digits), _PAIR_SCHEMA)
-    )
+class _Cells:
+    """Pivots, and the number of rings and the widest angle of each one's cell."""
+
+    def __init__(self, pivots: np.ndarray):
+        self.pivots = pivots
+        self.rings, self.widest = np.zeros(len(pivots), np.int64), np.zeros(len(pivots))
+
+    @classmethod
+    def of(cls, classes: DataFrame, k: int, block_rows: int) -> tuple[_Cells, DataFrame]:
+        """Cells of the given classes, and ``(class_id, vec, cell, angle)``, the place of each class."""
+        wanted = min(_MOST_PIVOTS, max(k + 2, math.isqrt(classes.count())))
+        some = classes.orderBy(F.xxhash64("class_id"), "class_id").limit(wanted).collect()
+        cells = cls(_unit(np.array([r["vec"] for r in some], float)))
+        placed = write_and_read(classes.mapInArrow(cells._place, "class_id long, vec array<double>, cell int, angle double"))
+        for r in placed.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("angle").alias("widest")).collect():
+            cells.rings[r["cell"]], cells.widest[r["cell"]] = -(-r["n"] // block_rows), r["widest"]
+        return cells, placed
+
+    def _angles(self, vec: pa.Array) -> np.ndarray:
+        return np.arccos(np.clip(_unit(vec.flatten().to_numpy().reshape(len(vec), -1)) @ self.pivots.T, -1, 1))
+
+    def _place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                angles = self._angles(batch.column("vec"))
+                cell = angles.argmin(axis=1)
+                yield batch.append_column("cell", pa.array(cell, pa.int32())).append_column("angle", pa.array(angles[np.arange(len(cell)), cell]))
+
+    def ring(self, cell: np.ndarray, angle: np.ndarray) -> np.ndarray:
+        width = np.where(self.widest[cell] > 0, self.widest[cell], 1)
+        return np.clip((angle / width * self.rings[cell]).astype(np.int64), 0, np.maximum(self.rings[cell] - 1, 0))
+
+    def with_rings(self, placed: DataFrame) -> DataFrame:
+        """``(class_id, vec, cell, ring)``: the ring that holds each class."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rings = self.ring(batch.column("cell").to_numpy(), batch.column("angle").to_numpy())
+                yield batch.select(["class_id", "vec", "cell"]).append_column("ring", pa.array(rings, pa.int64()))
+
+        return placed.mapInArrow(run, _IN_RING)
+
+    def within(self, bounded: DataFrame, k: int, reach: float) -> DataFrame:
+        """``(class_id, vec, cell, ring)``: the rings that can hold a neighbour no farther than ``bound``, null for unknown."""
+        apart = np.sqrt(np.maximum(2 - 2 * self.pivots @ self.pivots.T, 0))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for whole in batches:
+                for batch in (whole.slice(i, _ROWS_AT_ONCE) for i in range(0, len(whole), _ROWS_AT_ONCE)):
+                    angles = self._angles(batch.column("vec"))
+                    # As many pivots lie within this angle as are needed, besides the class itself.
+                    bound = np.sort(angles, axis=1)[:, min(k, angles.shape[1] - 1)] if angles.shape[1] > k else np.full(len(batch), np.pi)
+                    bound = np.fmin(bound, batch.column("bound").to_numpy(zero_copy_only=False).astype(float))[:, None] * reach + 1e-6
+                    near = (angles - bound <= self.widest) & (self.rings > 0)
+                    # A cell lies wholly on its pivot's side of the plane halfway to any other pivot.
+                    cosines, sine = np.cos(angles), np.sin(np.minimum(bound, np.pi / 2))
+                    for other in np.argsort(angles, axis=1)[:, :_BORDERS].T:
+                        near &= cosines[np.arange(len(other)), other][:, None] - cosines <= apart[other] * sine + 1e-9
+                    row, cell = np.nonzero(near)
+                    first = self.ring(cell, np.maximum(angles - bound, 0)[row, cell])
+                    several = self.ring(cell, (angles + bound)[row, cell]) - first + 1
+                    again = np.repeat(np.arange(len(row)), several)
+                    rings = first[again] + np.arange(len(again)) - np.repeat(np.cumsum(several) - several, several)
+                    taken = batch.select(["class_id", "vec"]).take(pa.array(row[again]))
+                    yield taken.append_column("cell", pa.array(cell[again], pa.int32())).append_column("ring", pa.array(rings, pa.int64()))
+
+        return bounded.mapInArrow(run, _IN_RING)
+
+
+def _meet(left: DataFrame, right: DataFrame, k: int, digits: int, block_rows: int) -> DataFrame:
+    """Best ``k + 1`` nodes of ``right`` for each class of ``left`` over all rings where they meet. Large rings meet in blocks."""
+    ring = ["cell", "ring"]
+    sizes = left.groupBy(*ring).agg(F.ceil(F.count(F.lit(1)) / F.lit(4 * block_rows)).alias("lefts"))
+    sizes = sizes.join(right.groupBy(*ring).agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).alias("rights")), ring)
+    sizes = write_and_read(sizes)
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    lefts = left.join(sizes, ring).select("class_id", "vec", *ring, F.pmod(F.xxhash64("class_id"), F.col("lefts")).alias("l"), every("rights").alias("r"))
+    rights = right.join(sizes, ring).select("node_id", "vec", *ring, every("lefts").alias("l"), F.pmod(F.xxhash64("node_id"), F.col("rights")).alias("r"))
+    pairs = lefts.groupBy(*ring, "l", "r").cogroup(rights.groupBy(*ring, "l", "r")).applyInPandas(_block_top(k, digits), _PAIR_SCHEMA)
     return _top_per_class(pairs, k)
 
 
-def _hyperplanes(tables: int, bits: int, dim: int, seed: int) -> list[list[list[float]]]:
-    """Seeded +-1 hyperplanes, one list of ``bits`` per table."""
-
-    def sign(*parts) -> float:
-        h = hashlib.md5(":".join(str(p) for p in parts).encode()).hexdigest()
-        return 1.0 if int(h[:8], 16) % 2 == 0 else -1.0
-
-    return [[[sign(seed, t, b, i) for i in range(dim)] for b in range(bits)] for t in range(tables)]
-
-
-def _dot(vec: F.Column, plane: list[float]) -> F.Column:
-    return F.aggregate(
-        F.zip_with(vec, F.array(*[F.lit(x) for x in plane]), lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x
-    )
-
-
-def _lsh_lists(
-    classes: DataFrame, reps: DataFrame, k: int, digits: int, tables: int, bits: int, block_rows: int, seed: int
-) -> DataFrame:
-    dim = len(classes.select("vec").first()["vec"])
-    planes = _hyperplanes(tables, bits, dim, seed)
-    sigs = []
-    for t, table in enumerate(planes):
-        code = sum(
-            (F.when(_dot(F.col("vec"), plane) >= 0, F.lit(1 << b)).otherwise(F.lit(0)) for b, plane in enumerate(table)),
-            F.lit(0),
-        )
-        sigs.append(F.struct(F.lit(t).alias("t"), code.alias("code")))
-    coded = classes.select("class_id", "vec", F.explode(F.array(*sigs)).alias("s")).select("class_id", "vec", "s.*")
-    # A large bucket is cut into blocks, and every block meets every other one.
-    sizes = coded.groupBy("t", "code").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).alias("blocks"))
-    coded = coded.join(sizes, ["t", "code"]).withColumn("block", F.pmod(F.xxhash64("class_id"), F.col("blocks")))
-    others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    left = coded.select("t", "code", F.col("block").alias("qb"), others.alias("rb"), "class_id", "vec")
-    right = (
-        coded.select(
-            F.col("t").alias("t2"), F.col("code").alias("code2"), others.alias("qb2"), F.col("block").alias("rb2"),
-            "class_id", F.col("vec").alias("vec2"),
-        )
-        .join(reps.select("class_id", "node_id"), "class_id")
-        .select("t2", "code2", "qb2", "rb2", "node_id", F.col("vec2").alias("vec"))
-    )
-    pairs = (
-        left.groupBy("t", "code", "qb", "rb")
-        .cogroup(right.groupBy("t2", "code2", "qb2", "rb2"))
-        .applyInPandas(_block_top(k, digits), _PAIR_SCHEMA)
-    )
-    # A vector of zeros scores 0 with all others, in whatever bucket they are.
-    zeros = reps.where(F.forall("vec", lambda x: x == 0)).select("node_id").orderBy("node_id").limit(k + 1).collect()
-    if zeros:
-        ids = F.array(*[F.lit(r["node_id"]) for r in zeros])
-        pairs = pairs.unionByName(
-            classes.select("class_id", F.explode(ids).alias("node2"), F.lit(0.0).alias("similarity"))
-        )
-    # The same pair can meet in several tables, and differ there in the last bit of its score.
-    return _top_per_class(pairs.groupBy("class_id", "node2").agg(F.max("similarity").alias("similarity")), k)
+def _best_of(pairs: DataFrame) -> DataFrame:
+    """Pairs once each; met twice, they can differ in the last bit of their score."""
+    return pairs.groupBy("class_id", "node2").agg(F.max("similarity").alias("similarity"))
+
+
+def _lists(classes: DataFrame, reps: DataFrame, k: int, digits: int, block_rows: int, reach: float) -> DataFrame:
+    zero = F.forall("vec", lambda x: x == 0)
+    # A vector of zeros scores 0 with all others, whose smallest ids then count.
+    all_ids, zero_ids = ([r["node_id"] for r in nodes.orderBy("node_id").limit(k + 1).collect()] for nodes in (reps, reps.where(zero)))
+    listed = lambda rows, ids: rows.select("class_id", F.explode(F.lit(ids).cast("array<long>")).alias("node2"), F.lit(0.0).alias("similarity"))
+    lists = listed(classes.where(zero), all_ids).unionByName(listed(classes.where(~zero), zero_ids))
+    classes = classes.where(~zero)
+    if classes.isEmpty():
+        return lists
+    cells, placed = _Cells.of(classes, k, block_rows)
+    home = write_and_read(cells.with_rings(placed))
+    nodes = write_and_read(reps.select("class_id", "node_id").join(home, "class_id"))
+    own = write_and_read(_meet(home, nodes, k, digits, block_rows))
+    # Similarities are compared rounded, so equal ones may lie a little beyond.
+    worst = F.when(F.count(F.lit(1)) > k, F.acos(F.greatest(F.min("similarity") - 2 * 10**-digits, F.lit(-1.0))))
+    bounds = own.groupBy("class_id").agg(worst.alias("bound"))
+    wanted = write_and_read(cells.within(home.join(bounds, "class_id", "left").select("class_id", "vec", "bound"), k, reach))
+    found = write_and_read(_top_per_class(_best_of(_meet(wanted, nodes, k, digits, block_rows).unionByName(own)).unionByName(lists), k))
+    discard(placed, own, home, nodes, wanted)
+    return found
 
 
 def knn(
-    vectors: DataFrame,
-    *,
-    k: int = 5,
-    method: str = "exact",
-    digits: int = 6,
-    block_rows: int = 1024,
-    tables: int = 12,
-    bits: int | None = None,
-    seed: int = 42,
+    vectors: DataFrame, *, k: int = 5, digits: int = 6, block_rows: int = 1024, reach: float = 1.0
 ) -> DataFrame:
     """For each node, its ``k`` most cosine-similar other nodes.
 
     ``vectors``: (node_id, embedding ARRAY<DOUBLE>). Returns
-    (node1, node2, similarity); the relation is not symmetric.
+    (node1, node2, similarity); the relation is not symmetric. Exact unless ``reach`` is under 1.
     """
-    members, classes, reps = _classes(vectors, k)
-    if method == "exact":
-        lists = _exact_lists(classes, reps, k, digits, block_rows)
-    elif method == "lsh":
-        n = classes.count()
-        b = bits if bits is not None else max(4, int(math.ceil(math.log2(max(n, 2) / 16.0))))
-        lists = _lsh_lists(classes, reps, k, digits, tables, b, block_rows, seed)
-    else:
-        raise ValueError(f"unknown method {method!r}")
-    return _expand(members, lists, k)
+    members, classes, reps = (write_and_read(df) for df in _classes(vectors, k))
+    return _expand(members, _lists(classes, reps, k, digits, block_rows, reach), k)

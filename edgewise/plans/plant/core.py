@@ -9,9 +9,10 @@ machines).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from edgewise.functions.columns import trimmed
 from edgewise.graph import Graph
 from edgewise.operators.components import strongly_connected_components, weakly_connected_components
 from edgewise.operators.iterate import write_and_read
@@ -55,6 +56,14 @@ def merge_reading_edges(readings: DataFrame, existing: DataFrame | None = None)
     return rows.groupBy(*READING_KEY).agg(F.min("first_received_ts").alias("first_received_ts"))
 
 
+def replace_created_nodes(stored: DataFrame, machines: DataFrame) -> DataFrame:
+    """``stored`` without nodes that have only an id where ``machines`` now has the machine's own row."""
+    only_id = F.lit(True)
+    for c in stored.columns:
+        only_id = only_id & (F.lit(True) if c == "machine_id" else F.col(c).isNull())
+    return stored.where(~only_id).unionByName(stored.where(only_id).join(machines.select("machine_id"), "machine_id", "left_anti"))
+
+
 def created_nodes(known: DataFrame, key: str, referenced: DataFrame) -> DataFrame:
     """Ids referenced by edges but absent from ``known``, as nodes with only an id."""
     ids = referenced.select(F.col(key)).where(F.col(key).isNotNull()).distinct()
@@ -87,7 +96,7 @@ def quarantine_bad_readings(readings: DataFrame, sensors: DataFrame, machines: D
 def machine_type_value_counts(machines: DataFrame) -> DataFrame:
     """Machines per type, with types compared trimmed and in lower case; nulls left out."""
     typed = (
-        machines.select("machine_id", F.lower(F.trim("machine_type")).alias("machine_type"))
+        machines.select("machine_id", F.lower(trimmed("machine_type")).alias("machine_type"))
         .where(F.col("machine_type").isNotNull())
         .distinct()
     )
@@ -190,8 +199,14 @@ def machine_vectors(embeddings: DataFrame, machines: DataFrame) -> DataFrame:
     return embeddings.join(machine_ids(machines), "node_id", "left_semi")
 
 
-def machine_knn(embeddings: DataFrame, machines: DataFrame, k: int = 5, method: str = "exact") -> DataFrame:
-    return knn(machine_vectors(embeddings, machines), k=k, method=method)
+def machine_knn(embeddings: DataFrame, machines: DataFrame, k: int = 5, reach: float = 1.0) -> DataFrame:
+    return knn(machine_vectors(embeddings, machines), k=k, reach=reach)
+
+
+def ranked_neighbors(pairs: DataFrame) -> DataFrame:
+    """Neighbours of each machine with their rank, the most similar first."""
+    order = Window.partitionBy("node1").orderBy(F.desc("similarity"), "node2")
+    return pairs.select("node1", F.row_number().over(order).alias("rank_no"), "node2", "similarity")
 
 
 def embedding_projection(projection: DataFrame, embeddings: DataFrame, machines: DataFrame) -> DataFrame:
@@ -219,7 +234,7 @@ def unusual_machines(machines: DataFrame, reading_edges: DataFrame) -> DataFrame
     The deviation counts in median absolute differences of all machines with that type;
     it is null where those differences have a median of 0.
     """
-    kind = F.lower(F.regexp_replace("reading_type", r"^\s+|\s+$", ""))
+    kind = F.lower(trimmed("reading_type"))
     values = (
         reading_edges.where(F.col("reading_value").isNotNull() & ~F.isnan("reading_value"))
         .join(machines.select("machine_id").distinct(), "machine_id", "left_semi")

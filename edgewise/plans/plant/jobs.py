@@ -116,12 +116,17 @@ def critical_nodes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def machine_knn(spark: SparkSession, source_dir: str) -> DataFrame:
     emb = materialize(fastrp_embeddings(spark, source_dir))
-    return core.machine_knn(emb, _read(spark, source_dir, "machines"), method="exact")
+    return core.machine_knn(emb, _read(spark, source_dir, "machines"))
 
 
 def machine_knn_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     emb = materialize(fastrp_embeddings(spark, source_dir))
-    return core.machine_knn(emb, _read(spark, source_dir, "machines"), method="lsh")
+    return core.machine_knn(emb, _read(spark, source_dir, "machines"), reach=0.5)
+
+
+def machine_knn_scaling(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The exact nearest machines by rank, found over an index that skips far groups of machines."""
+    return core.ranked_neighbors(machine_knn(spark, source_dir))
 
 
 def structural_twins(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -150,6 +155,7 @@ def plant_load_job(spark: SparkSession, source_dir: str, store: TableStore | Non
     old_machines = store.read("plant/machines")
     machine_nodes = core.merge_machine_nodes(machines)
     if old_machines is not None:
+        old_machines = core.replace_created_nodes(old_machines, machines)
         machine_nodes = old_machines.unionByName(machine_nodes, allowMissingColumns=True).distinct()
     logs_old = store.read("plant/logs")
     logs = core.merge_reading_edges(readings, logs_old)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgewise.functions.columns import trimmed
 from edgewise.graph import Graph
 from edgewise.operators import paths
 
@@ -20,7 +21,7 @@ class UnknownStation(ValueError):
 
 
 def network(stations: DataFrame, links: DataFrame) -> Graph:
-    nodes = stations.select(F.col("station_id").alias("node_id"), F.trim("station_name").alias("station_name"))
+    nodes = stations.select(F.col("station_id").alias("node_id"), trimmed("station_name").alias("station_name"))
     ids = stations.select("station_id")
     edges = (
         links.select(F.col("source_station_id").alias("src"), F.col("target_station_id").alias("dst"))
@@ -57,7 +58,7 @@ def exclude_nodes(stations: DataFrame, links: DataFrame, ids: DataFrame | list[i
 
 def station_id(stations: DataFrame, name: str) -> int:
     """The one station whose trimmed name equals the trimmed ``name`` (case kept)."""
-    rows = stations.where(F.trim("station_name") == name.strip()).select("station_id").distinct().limit(2).collect()
+    rows = stations.where(trimmed("station_name") == trimmed(F.lit(name))).select("station_id").distinct().limit(2).collect()
     if len(rows) != 1:
         raise UnknownStation(f"{name!r} matches {'no' if not rows else 'more than one'} station")
     return int(rows[0]["station_id"])
@@ -80,7 +81,7 @@ def decode_path(stations: DataFrame, path: DataFrame) -> DataFrame:
 
     Names are trimmed; an id that is not a station gets a null name.
     """
-    names = stations.select("station_id", F.trim("station_name").alias("station_name"))
+    names = stations.select("station_id", trimmed("station_name").alias("station_name"))
     stops = path.select(F.posexplode("node_ids").alias("position", "station_id"))
     return (
         stops.join(names, "station_id", "left")
@@ -105,7 +106,7 @@ def reroute_after_closure(
     """The route before and after closing one station, with hops and names."""
     src = station_id(stations, source_name)
     dst = station_id(stations, target_name)
-    names = stations.select("station_id", F.trim("station_name").alias("station_name"))
+    names = stations.select("station_id", trimmed("station_name").alias("station_name"))
     base = shortest_path(stations, links, src, dst).withColumn("scenario", F.lit("baseline"))
     st2, lk2 = exclude_nodes(stations, links, [closed_id])
     closed = shortest_path(st2, lk2, src, dst).withColumn("scenario", F.lit("closed"))
@@ -159,7 +160,7 @@ def weighted_route(stations: DataFrame, links: DataFrame, source_id: int, target
 # -- default route ----------------------------------------------------------------
 def _named_alone(stations: DataFrame) -> DataFrame:
     """Stations whose trimmed name no other station has."""
-    return stations.groupBy(F.trim("station_name").alias("station_name")).agg(
+    return stations.groupBy(trimmed("station_name").alias("station_name")).agg(
         F.min("station_id").alias("station_id"), F.count_distinct("station_id").alias("n")
     ).where(F.col("n") == 1).drop("n")
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgewise.functions.columns import trimmed
 from edgewise.plans.transit import core
 from edgewise.sources.store import TableStore
 from edgewise.sources.tables import read_table
@@ -54,7 +55,7 @@ def route_parameters(spark: SparkSession, source_dir: str) -> DataFrame:
     if core.default_ends(stations, links) is not None:
         route = _route(stations, links)
         rows = [(route[0], route[-1], core.default_closure(stations, links, route))]
-    names = stations.select("station_id", F.trim("station_name").alias("name"))
+    names = stations.select("station_id", trimmed("station_name").alias("name"))
     return (
         spark.createDataFrame(rows, schema)
         .join(names.withColumnsRenamed({"station_id": "source_id", "name": "source_name"}), "source_id")
@@ -145,11 +146,11 @@ def transit_route_job(
     for name in (source_name, target_name):
         core.station_id(stations, name)  # an unknown name leaves the stored network as it is
     stations = stations.select(
-        "station_id", F.trim("station_name").alias("station_name"), F.trim("area_code").alias("area_code")
+        "station_id", trimmed("station_name").alias("station_name"), trimmed("area_code").alias("area_code")
     )
     links = links.select(
         "source_station_id", "target_station_id",
-        F.trim("relationship_type").alias("relationship_type"), F.trim("line_name").alias("line_name"),
+        trimmed("relationship_type").alias("relationship_type"), trimmed("line_name").alias("line_name"),
         "travel_seconds",
     )
     ids = stations.select("station_id")

@@ -96,9 +96,12 @@ class TableStore:
         return rows[0] if rows else None
 
     def _append_log(self, name: str, version: int, path: str | None, note: str | None) -> None:
-        row = [(name, version, path, _dt.datetime.now(_dt.timezone.utc), note)]
+        self._append_rows([(name, version, path, note)])
+
+    def _append_rows(self, rows: list[tuple[str, int, str | None, str | None]]) -> None:
+        now = _dt.datetime.now(_dt.timezone.utc)
         (
-            self.spark.createDataFrame(row, _COMMIT_SCHEMA)
+            self.spark.createDataFrame([(name, version, path, now, note) for name, version, path, note in rows], _COMMIT_SCHEMA)
             .coalesce(1)
             .write.mode("append")
             .parquet(self.commit_log)
@@ -114,6 +117,20 @@ class TableStore:
         self._append_log(name, version, path, note)
         return self.spark.read.parquet(path)
 
+    def write_parts(self, name: str, df: DataFrame, part: str, parts: list[int], *, retired: list[int] = (), note: str | None = None) -> None:
+        """Replace parts of a table, all in one commit; other parts keep their files.
+
+        ``part`` is the column with a row's part, and ``parts`` lists those that ``df`` holds. Parts in
+        ``retired`` lose their rows. ``part_names`` and ``read_all`` find the parts again, ``note`` the note.
+        """
+        latest = self._latest(name)
+        version = (latest["version"] + 1) if latest else 1
+        path = f"{self.root}/{name}/v{version:08d}-{uuid.uuid4().hex[:8]}"
+        if parts:
+            df.repartition(len(parts), part).write.partitionBy(part).parquet(path)
+        rows = [(f"{name}/{i}", version, f"{path}/{part}={i}" if i in parts else None, None) for i in {*parts, *retired}]
+        self._append_rows([*rows, (name, version, None, note)])
+
     def read(self, name: str) -> DataFrame | None:
         latest = self._latest(name)
         if latest is None or latest["path"] is None:
@@ -125,8 +142,8 @@ class TableStore:
         latest = self._latest(name)
         return None if latest is None else latest["note"]
 
-    def read_all(self, prefix: str) -> DataFrame | None:
-        """Union of the current versions of every table named ``prefix/...``.
+    def read_all(self, prefix: str, names: list[str] | None = None) -> DataFrame | None:
+        """Union of the current versions of every table named ``prefix/...``, or of those in ``names``.
 
         Lets an incremental job keep one small table per batch (written once,
         never rewritten) and combine them when reading.
@@ -135,7 +152,7 @@ class TableStore:
         if log is None:
             return None
         rows = (
-            log.where(F.col("table").startswith(prefix.rstrip("/") + "/"))
+            log.where(F.col("table").startswith(prefix.rstrip("/") + "/") if names is None else F.col("table").isin(names))
             .groupBy("table")
             .agg(F.max_by("path", F.struct("version", "committed_at")).alias("path"))
             .where(F.col("path").isNotNull())

@@ -4,8 +4,11 @@ Rows are applied in slices of arrival time. Each commit notes the time up to
 which rows are applied, with the number and a digest of those rows. The next
 run goes on from that time, so rows that arrived since are picked up, wherever
 the slices of either run end. If the rows before that time are no longer the
-noted ones (older rows came in afterwards, or it is another source), the whole
-source is applied again; merging a row twice changes nothing.
+noted ones (older rows came in afterwards, or it is another source), the table
+starts over with the source as it is now.
+
+A table is cut into parts by a hash of its key. A slice rewrites only the parts
+that its rows belong to, and they change in one commit with the progress.
 """
 
 from __future__ import annotations
@@ -19,6 +22,9 @@ from pyspark.sql import functions as F
 from edgewise.plans.fraud.core import latest_transfers
 from edgewise.sources.store import TableStore
 
+#: Parts of a stored table. Few rows touch few parts, so tables with small batches gain from more.
+PARTS = 16
+
 
 def time_batches(df: DataFrame, ts: str, batches: int) -> list[tuple[int, int]]:
     """Equal-width [lo, hi) ranges of ``ts`` in microseconds, covering every row that has a time."""
@@ -57,6 +63,7 @@ def apply_batches(
     batches: int,
     merge: Callable[[DataFrame | None, DataFrame], DataFrame],
     stop_after: int | None = None,
+    parts: int = PARTS,
 ) -> DataFrame:
     """Merge the rows of ``source`` that ``name`` lacks, in ``batches`` slices of ``ts`` order.
 
@@ -65,15 +72,25 @@ def apply_batches(
     note = store.note(name)
     done = json.loads(note) if note else None
     since = done["until"] if done and progress(source, ts, key, done["until"]) == done else None
+    stale = list(range(parts)) if done and since is None else []
     pending = source.where(~arrived(ts, since))
     for i, (_, until) in enumerate(time_batches(pending, ts, batches)):
         if stop_after is not None and i > stop_after:
             break
         rows = pending.where(arrived(ts, until) & ~arrived(ts, since))
-        store.write(name, merge(store.read(name), rows), note=json.dumps(progress(source, ts, key, until)))
-        since = until
-    current = store.read(name)
-    return store.write(name, merge(None, source)) if current is None else current
+        touched = sorted(r[0] for r in rows.select(_part(key, parts)).distinct().collect())
+        current = None if stale else store.read_all(name, [f"{name}/{part}" for part in touched])
+        merged = merge(current, rows).withColumn("_part", _part(key, parts))
+        store.write_parts(name, merged, "_part", touched, retired=stale, note=json.dumps(progress(source, ts, key, until)))
+        since, stale = until, []
+    if stale:  # nothing of the former source is left
+        store.write_parts(name, source, "_part", [], retired=stale)
+    current = store.read_all(name)
+    return merge(None, source) if current is None else current
+
+
+def _part(key: str, parts: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int").alias("_part")
 
 
 def merge_transfers(current: DataFrame | None, rows: DataFrame) -> DataFrame:

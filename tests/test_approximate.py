@@ -46,8 +46,9 @@ def test_reading_percentiles_within_rank_bound(spark, data_root):
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
 
 
-def test_knn_approx_recall(spark, data_root):
-    src = data_dir(data_root, "sf0.01")
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_knn_approx_recall(spark, data_root, size):
+    src = data_dir(data_root, size)
     exact = plant.machine_knn(spark, src).collect()
     approx = plant.machine_knn_approx(spark, src).collect()
     truth, fifth = {}, {}
@@ -102,7 +103,7 @@ def test_one_bucket_far_above_the_block_size_loses_no_neighbour(spark):
         [(i, [1.0, (i * 37 % 101) / 101, (i * 53 % 97) / 97]) for i in range(400)], "node_id long, embedding array<double>"
     )
     exact = sorted(map(tuple, knn(vectors, k=3).collect()))
-    assert sorted(map(tuple, knn(vectors, k=3, method="lsh", tables=1, bits=0, block_rows=16).collect())) == exact
+    assert sorted(map(tuple, knn(vectors, k=3, block_rows=16).collect())) == exact
 
     # Item 0 is in every set, so many nodes share their smallest hash.
     edges = spark.createDataFrame([(i, j) for i in range(120) for j in (0, 1 + i % 7, 10 + i % 11)], "src long, dst long")

@@ -29,6 +29,24 @@ def test_upsert_takes_rows_that_the_source_gained(spark, data_root, fresh_store,
     assert_matches_oracle(out, src, "transfer_ingest_upsert")
 
 
+def test_upsert_of_a_few_rows_leaves_other_files_alone(spark, fresh_store):
+    def transfers(rows):
+        return spark.createDataFrame(rows, "transfer_id long, sender_id long, receiver_id long, amount int, currency string, status string, day int, memo string").select(
+            "transfer_id", "sender_id", "receiver_id", F.col("amount").cast("decimal(18,2)").alias("amount"), "currency", "status",
+            *(F.timestamp_seconds(F.col("day") * 86400).alias(c) for c in ("transfer_ts", "ingest_ts")), "memo",
+        )
+
+    first = [(i, 1, 2, i, "USD", "pending", 1 + i % 9, None) for i in range(500)]
+    later = [(7, 1, 2, 7, "USD", "completed", 20, None), (900, 1, 2, 9, "USD", "pending", 21, None)]
+    files = set(ingest_transfers(transfers(first), fresh_store).inputFiles())
+    out = ingest_transfers(transfers(first + later), fresh_store)
+    assert len(files & set(out.inputFiles())) >= len(files) - 2 and {r["status"] for r in out.where("transfer_id = 7").collect()} == {"completed"}
+    assert out.count() == 501
+    # Another source in the same place: nothing of the former one stays.
+    assert {r["transfer_id"] for r in ingest_transfers(transfers(later), fresh_store, batches=1).collect()} == {7, 900}
+    assert ingest_transfers(transfers(first).limit(0), fresh_store).count() == 0
+
+
 def test_sources_are_kept_apart(spark, data_root):
     for name in ("sf0.001", "odd", "sf0.001"):
         src = data_dir(data_root, name)

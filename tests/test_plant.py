@@ -45,3 +45,23 @@ def test_embedding_projection_covers_all_machines_with_an_embedding(spark, data_
     assert {r["source_id"] for r in rows} == set(vectors)
     assert {(r["source_id"], r["target_id"]) for r in rows if r["target_id"] is not None} == edges
     assert all(r["target_embedding"] == vectors.get(r["target_id"]) for r in rows)
+
+
+def test_machines_that_come_after_their_readings_replace_the_created_nodes(spark, tmp_path, fresh_store):
+    from edgewise.sources.schemas import TABLE_SCHEMAS
+
+    def deliver(folder, known):
+        machine = "date'2025-01-01'"
+        machines = spark.range(known).selectExpr("id AS machine_id", "'Press\t' AS machine_type", "'ok' AS current_status", "'low' AS risk_level", "'P1' AS plant_code", f"timestamp({machine}) AS installed_ts")
+        readings = spark.range(20).selectExpr("1L AS sensor_id", "id AS machine_id", "'heat' AS reading_type", "1.5D AS reading_value", f"timestamp({machine}) AS reading_ts", f"timestamp({machine}) AS received_ts")
+        tables = {"machines": machines, "sensor_readings": readings}
+        for name in ("machines", "sensors", "feeds", "sensor_readings"):
+            table = tables.get(name, spark.createDataFrame([], TABLE_SCHEMAS[name]))
+            table.write.parquet(f"{tmp_path}/{folder}/{name}.parquet")
+        return f"{tmp_path}/{folder}"
+
+    for folder, known in (("a", 10), ("b", 20)):
+        counts = dict(jobs.plant_load_job(spark, deliver(folder, known), fresh_store).collect())
+        assert counts["Machine"] == 20
+    assert fresh_store.read("plant/machines").where("machine_type IS NULL").isEmpty()
+    assert [tuple(r) for r in jobs.machine_type_value_counts(spark, f"{tmp_path}/b").collect()] == [("press", 20)]
