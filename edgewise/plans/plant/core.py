@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from edgewise.functions.columns import trimmed
 from edgewise.graph import Graph
+from edgewise.operators import impact
 from edgewise.operators.components import strongly_connected_components, weakly_connected_components
 from edgewise.operators.iterate import write_and_read
 from edgewise.operators.medians import exact_medians
@@ -195,6 +196,16 @@ def critical_nodes(scores: DataFrame, machines: DataFrame, top: int = 10) -> Dat
     )
 
 
+def feeding(feed_edges: DataFrame) -> DataFrame:
+    """``(src, dst)`` of the feeds between two different machines."""
+    return feed_edges.select(F.col("src_machine_id").alias("src"), F.col("dst_machine_id").alias("dst")).where("src != dst").distinct()
+
+
+def machine_outage_impact(machines: DataFrame, feed_edges: DataFrame) -> DataFrame:
+    """For every machine: how many machines lie downstream of it, and how many its failure leaves without supply."""
+    return impact.failure_impact(machine_ids(machines), feeding(feed_edges)).withColumnRenamed("node_id", "machine_id")
+
+
 def machine_vectors(embeddings: DataFrame, machines: DataFrame) -> DataFrame:
     return embeddings.join(machine_ids(machines), "node_id", "left_semi")
 

@@ -133,6 +133,10 @@ def structural_twins(spark: SparkSession, source_dir: str) -> DataFrame:
     return core.structural_twins(machine_knn(spark, source_dir))
 
 
+def machine_outage_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return core.machine_outage_impact(_read(spark, source_dir, "machines"), merge_feed_edges(spark, source_dir))
+
+
 def reload_sensors(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Replace the stored sensor table with the source rows; the swap is atomic."""
     store = store or TableStore.of_source(spark, source_dir)
