@@ -18,10 +18,11 @@ def pagerank(
     max_iterations: int = 20,
     damping: float = 0.85,
     tolerance: float = 1e-7,
+    weight: str | None = None,
 ) -> DataFrame:
     """Unnormalized PageRank: ``score(v) = (1-d) + d * sum(score(u) / outdeg(u))``.
 
-    Every parallel edge counts; sinks do not spread their score. Parallel
+    Every parallel edge counts, by its ``weight`` if that column is named; sinks do not spread their score. Parallel
     edges are folded into one weighted edge before the loop, and the edge
     table is hash-partitioned by source once and reused every round, so a
     round shuffles only the per-target partial sums.
@@ -29,11 +30,12 @@ def pagerank(
     """
     base = 1.0 - damping
     ids = materialize(nodes.select(F.col("node_id").cast("long").alias("node_id")).distinct())
-    e = edges.select(F.col("src").cast("long").alias("src"), F.col("dst").cast("long").alias("dst"))
-    outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    amount = F.lit(1).cast("long") if weight is None else F.col(weight)
+    e = edges.select(F.col("src").cast("long").alias("src"), F.col("dst").cast("long").alias("dst"), amount.alias("n"))
+    outdeg = e.groupBy("src").agg(F.sum("n").cast("double").alias("deg"))
     weighted = (
         e.groupBy("src", "dst")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("n").cast("double").alias("n"))
         .join(outdeg, "src")
         .select("src", "dst", (F.col("n") / F.col("deg")).alias("w"))
     )

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgewise.functions.columns import rounded_ratio, size_band, with_label
+from edgewise.operators import cores
 from edgewise.operators.components import weakly_connected_components
 from edgewise.operators.iterate import discard, write_and_read
+from edgewise.operators.ranking import pagerank
 
 CARD, DEVICE, IP = "HAS_CC", "USED", "HAS_IP"
 IDENTIFIER_TYPES = (CARD, DEVICE, IP)
@@ -386,6 +388,28 @@ def p2p_pair_totals(transfers: DataFrame) -> DataFrame:
     )
 
 
+def important_accounts(totals: DataFrame) -> DataFrame:
+    """Score of every account that sends or receives money: high where much money arrives, above all from accounts with a high score.
+
+    An account passes its score on in proportion to what it paid each receiver.
+    """
+    paid = totals.where("total_amount > 0 AND sender_id != receiver_id")
+    paid = write_and_read(paid.select(F.col("sender_id").alias("src"), F.col("receiver_id").alias("dst"), "total_amount"))
+    ends = paid.select(F.col("src").alias("node_id")).unionByName(paid.select(F.col("dst").alias("node_id"))).distinct()
+    return pagerank(ends, paid, weight="total_amount").select(F.col("node_id").alias("account_id"), "score")
+
+
+def dense_fraud_rings(accounts: DataFrame, edges: DataFrame) -> DataFrame:
+    """How tightly each linked account is tied in, and the ring of accounts tied in at least as tightly around it."""
+    links = write_and_read(edges.select(F.col("source_id").alias("src"), F.col("target_id").alias("dst")))
+    members = cores.rings(links, cores.core_numbers(links))
+    flagged = accounts.where("fraud_money_transfer = 1").select(F.col("account_id").alias("node_id"), F.lit(True).alias("flagged"))
+    members = write_and_read(members.join(flagged, "node_id", "left"))
+    sizes = members.groupBy("ring").agg(F.min("node_id").alias("ring_id"), F.count(F.lit(1)).alias("ring_size"), F.count("flagged").alias("flagged_count"))
+    own = members.where("core = core_number").join(write_and_read(sizes), "ring")
+    return own.select(F.col("node_id").alias("account_id"), "core_number", "ring_id", "ring_size", "flagged_count")
+
+
 def top_counterparties(transfers: DataFrame, k: int = 5) -> DataFrame:
     """Each sender's ``k`` receivers by total paid, ties to the smaller receiver.
 

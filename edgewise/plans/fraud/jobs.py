@@ -116,6 +116,14 @@ def p2p_pair_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return core.p2p_pair_totals(read_table(spark, source_dir, "transfers"))
 
 
+def important_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return core.important_accounts(p2p_pair_totals(spark, source_dir))
+
+
+def dense_fraud_rings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return core.dense_fraud_rings(read_table(spark, source_dir, "accounts"), link_edges(spark, source_dir))
+
+
 def top_counterparties_per_account(spark: SparkSession, source_dir: str) -> DataFrame:
     return core.top_counterparties(read_table(spark, source_dir, "transfers"))
 

@@ -10,6 +10,7 @@ from edgewise.plans.plant import core
 from edgewise.sources.store import TableStore
 from edgewise.sources.tables import read_table
 from edgewise.streaming.feeds import ingest_feeds
+from edgewise.streaming.ingest import append_deliveries
 
 
 def _read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -133,6 +134,12 @@ def structural_twins(spark: SparkSession, source_dir: str) -> DataFrame:
     return core.structural_twins(machine_knn(spark, source_dir))
 
 
+def append_readings(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """The stored log of sensor readings after adding the days it lacks, resent and repeated rows included."""
+    store = store or TableStore.of_source(spark, source_dir)
+    return append_deliveries(store, "plant/reading_log", _read(spark, source_dir, "sensor_readings"), "received_ts")
+
+
 def machine_outage_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     return core.machine_outage_impact(_read(spark, source_dir, "machines"), merge_feed_edges(spark, source_dir))
 

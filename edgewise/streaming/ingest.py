@@ -93,6 +93,22 @@ def _part(key: str, parts: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int").alias("_part")
 
 
+def append_deliveries(store: TableStore, name: str, rows: DataFrame, ts: str) -> DataFrame:
+    """Add ``rows`` to a stored log as they are, one delivery for each UTC day of ``ts``, and return the log.
+
+    Deliveries that the log has are neither written nor compared again. The others are
+    added in one commit, so one that breaks off leaves nothing behind.
+    """
+    day = F.coalesce(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"), F.lit(-1))
+    rows = rows.withColumn("_delivery", day)
+    known = [int(table.rpartition("/")[2]) for table in store.notes(name)]
+    new = sorted(r[0] for r in rows.select("_delivery").distinct().collect() if r[0] not in known)
+    if new:
+        store.write_parts(name, rows.where(F.col("_delivery").isin(new)), "_delivery", new)
+    log = store.read_all(name)
+    return rows.drop("_delivery").limit(0) if log is None else log
+
+
 def merge_transfers(current: DataFrame | None, rows: DataFrame) -> DataFrame:
     """Current state per transfer_id: the version with the greatest ingest_ts; replays change nothing."""
     merged = rows if current is None else current.unionByName(rows)

@@ -1,7 +1,7 @@
 """Structured Streaming jobs over arriving transfers and sensor readings.
 
-Each stream processes micro-batches with ``foreachBatch``. A batch writes
-one small table of its own (``<sink>/epoch=N``, see
+Each stream processes micro-batches with ``foreachBatch``. Alerts are updated in
+place. A batch of readings writes one small table of its own (``<sink>/epoch=N``, see
 ``edgewise.sources.store``), so the work and the writes of a batch grow
 with the batch, not with everything stored so far; readers combine the
 batch tables per key. The stream's checkpoint records which batches were
@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgewise.operators.iterate import discard, write_and_read
 from edgewise.plans.fraud.core import latest_transfers
 from edgewise.plans.plant.core import READING_KEY, merge_reading_edges
 from edgewise.sources.schemas import TABLE_SCHEMAS
@@ -74,32 +75,39 @@ def alert_batch(
 
 
 def current_alerts(store: TableStore, name: str) -> DataFrame | None:
-    """Alerts as of the last committed batch: newest version per transfer_id, kept when risky."""
-    deltas = store.read_all(name)
-    if deltas is None:
-        return None
-    cols = [c for c in deltas.columns if c != "transfer_id"]
-    newest = (
-        deltas.groupBy("transfer_id").agg(F.max_by(F.struct(*cols), "ingest_ts").alias("x")).select("transfer_id", "x.*")
-    )
-    return newest.where(F.col("risky_party").isNotNull())
+    """Alerts as of the last committed batch, one row per transfer_id."""
+    alerts = store.read_all(name)
+    return None if alerts is None else alerts.where(F.col("risky_party").isNotNull())
 
 
 def risky_transfer_alerts(
-    stream: DataFrame, at_risk: DataFrame, store: TableStore, checkpoint: str, name: str = "fraud/alerts"
+    stream: DataFrame, at_risk: DataFrame, store: TableStore, checkpoint: str, name: str = "fraud/alerts", parts: int = 16
 ) -> DataFrame:
-    """Stream transfers into an alert table keyed by transfer_id.
+    """Stream transfers into an alert table keyed by transfer_id, updated in place.
 
-    Each batch stores the newest version of each of its transfers with its
-    risky party, or none when that version touches no account at risk, so
-    a later version can also withdraw an alert.
+    The table is cut into ``parts`` by a hash of the key; a batch rewrites those that its
+    transfers belong to. An alert whose transfer no longer touches an account at risk stays
+    as a row without a risky party. The number of the last batch is committed with its
+    rows, so a batch that comes again after a stop is skipped.
     """
+    part = F.pmod(F.xxhash64("transfer_id"), F.lit(parts)).cast("int").alias("_part")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        table = _epoch_table(name, epoch)
-        if store.exists(table):
+        done = store.note(name)
+        if done is not None and int(done) >= epoch:
             return
-        store.write(table, alert_batch(None, batch, at_risk, keep_cleared=True))
+        touched = sorted(r[0] for r in batch.select(part).distinct().collect())
+        known = store.read_all(name, [f"{name}/{i}" for i in touched]) if touched else None
+        merged = alert_batch(known, batch, at_risk, keep_cleared=True)
+        if known is None:
+            merged = merged.where(F.col("risky_party").isNotNull())
+        else:  # what never was an alert needs no row
+            alerted = known.select("transfer_id").withColumn("alerted", F.lit(True))
+            merged = merged.join(alerted, "transfer_id", "left").where(F.col("risky_party").isNotNull() | F.col("alerted")).drop("alerted")
+        merged = write_and_read(merged.select("*", part))
+        filled = sorted(r[0] for r in merged.select("_part").distinct().collect())
+        store.write_parts(name, merged, "_part", filled, note=str(epoch))
+        discard(merged)
 
     _run(stream, handle, checkpoint)
     return current_alerts(store, name)
