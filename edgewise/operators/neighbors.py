@@ -25,7 +25,7 @@ vector is all zeros; ties go to the smaller ``node2``.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from edgewise.operators.components import weakly_connected_components
 from edgewise.operators.iterate import discard, write_and_read
 
 _PAIR_SCHEMA = "class_id long, node2 long, similarity double"
@@ -184,8 +185,8 @@ class _Cells:
         return bounded.mapInArrow(run, _IN_RING)
 
 
-def _meet(left: DataFrame, right: DataFrame, k: int, digits: int, block_rows: int) -> DataFrame:
-    """Best ``k + 1`` nodes of ``right`` for each class of ``left`` over all rings where they meet. Large rings meet in blocks."""
+def _meet(left: DataFrame, right: DataFrame, compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], block_rows: int) -> DataFrame:
+    """What ``compare`` returns for the classes of ``left`` and the nodes of ``right`` in every ring. Large rings meet in blocks."""
     ring = ["cell", "ring"]
     sizes = left.groupBy(*ring).agg(F.ceil(F.count(F.lit(1)) / F.lit(4 * block_rows)).alias("lefts"))
     sizes = sizes.join(right.groupBy(*ring).agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).alias("rights")), ring)
@@ -193,8 +194,7 @@ def _meet(left: DataFrame, right: DataFrame, k: int, digits: int, block_rows: in
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
     lefts = left.join(sizes, ring).select("class_id", "vec", *ring, F.pmod(F.xxhash64("class_id"), F.col("lefts")).alias("l"), every("rights").alias("r"))
     rights = right.join(sizes, ring).select("node_id", "vec", *ring, every("lefts").alias("l"), F.pmod(F.xxhash64("node_id"), F.col("rights")).alias("r"))
-    pairs = lefts.groupBy(*ring, "l", "r").cogroup(rights.groupBy(*ring, "l", "r")).applyInPandas(_block_top(k, digits), _PAIR_SCHEMA)
-    return _top_per_class(pairs, k)
+    return lefts.groupBy(*ring, "l", "r").cogroup(rights.groupBy(*ring, "l", "r")).applyInPandas(compare, _PAIR_SCHEMA)
 
 
 def _best_of(pairs: DataFrame) -> DataFrame:
@@ -214,16 +214,63 @@ def _lists(classes: DataFrame, reps: DataFrame, k: int, digits: int, block_rows:
     cells, placed = _Cells.of(classes, k, block_rows)
     home = write_and_read(cells.with_rings(placed))
     nodes = write_and_read(reps.select("class_id", "node_id").join(home, "class_id"))
-    own = write_and_read(_meet(home, nodes, k, digits, block_rows))
+    best = _block_top(k, digits)
+    own = write_and_read(_top_per_class(_meet(home, nodes, best, block_rows), k))
     # Similarities are compared rounded, so equal ones may lie a little beyond.
     worst = F.when(F.count(F.lit(1)) > k, F.acos(F.greatest(F.min("similarity") - 2 * 10**-digits, F.lit(-1.0))))
     bounds = own.groupBy("class_id").agg(worst.alias("bound"))
     wanted = write_and_read(cells.within(home.join(bounds, "class_id", "left").select("class_id", "vec", "bound"), k, reach))
-    found = write_and_read(_top_per_class(_best_of(_meet(wanted, nodes, k, digits, block_rows).unionByName(own)).unionByName(lists), k))
+    found = write_and_read(_top_per_class(_best_of(_meet(wanted, nodes, best, block_rows).unionByName(own)).unionByName(lists), k))
     discard(placed, own, home, nodes, wanted)
     return found
 
 
+def _block_links(digits: int):
+    """Links that join what is alike in a block: each class or node to the smallest id it is joined with there."""
+
+    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if left.empty or right.empty:
+            return pd.DataFrame({"class_id": [], "node2": [], "similarity": []})
+        alike = np.round(_unit(np.vstack(left["vec"].to_numpy()).astype(float)) @ _unit(np.vstack(right["vec"].to_numpy()).astype(float)).T, digits) >= 1
+        ids, others = left["class_id"].to_numpy(), right["node_id"].to_numpy()
+        last = np.iinfo(np.int64).max
+        group, reached = ids.copy(), np.full(len(others), last)
+        while True:
+            reached = np.minimum(reached, np.where(alike, group[:, None], last).min(axis=0))
+            new = np.minimum(group, np.where(alike, reached[None, :], last).min(axis=1))
+            if (new == group).all():
+                break
+            group = new
+        met = alike.any(axis=0)
+        return pd.DataFrame({"class_id": np.append(ids, others[met]), "node2": np.append(group, reached[met]), "similarity": 1.0})
+
+    return run
+
+
+def alike_groups(vectors: DataFrame, *, digits: int = 6, block_rows: int = 1024) -> DataFrame:
+    """``(node_id, group_id)``: nodes joined by pairs whose cosine, rounded, is 1, directly or through others.
+
+    ``group_id`` is the smallest id of the group. Nodes like no other one and vectors of zeros have no row.
+    Equal vectors count as one, and blocks pass on one link per vector, so a large group needs no list of its pairs.
+    """
+    nonzero = vectors.where(F.exists("embedding", lambda x: x != 0))
+    members, classes, _ = _classes(nonzero, 0)
+    members, classes = write_and_read(members), write_and_read(classes)
+    if classes.isEmpty():
+        return members.select("node_id", F.col("class_id").alias("group_id"))
+    cells, placed = _Cells.of(classes, 0, block_rows)
+    home = write_and_read(cells.with_rings(placed))
+    limit = math.acos(1 - 10**-digits)
+    near = write_and_read(cells.within(classes.withColumn("bound", F.lit(limit)), len(cells.pivots), 1.0))
+    links = write_and_read(_meet(near, home.withColumnRenamed("class_id", "node_id"), _block_links(digits), block_rows).where("class_id != node2"))
+    parts = weakly_connected_components(classes, links, node_col="class_id", src="class_id", dst="node2", split_hubs=True)
+    parts = write_and_read(parts.select(F.col("node_id").alias("class_id"), F.col("component_id").alias("group_id")))
+    grouped = write_and_read(members.join(parts, "class_id").select("node_id", "group_id"))
+    several = grouped.groupBy("group_id").count().where("count > 1").select("group_id")
+    discard(placed, home, near, links)
+    return grouped.join(several, "group_id", "left_semi").select("node_id", "group_id")
+
+
 def knn(
     vectors: DataFrame, *, k: int = 5, digits: int = 6, block_rows: int = 1024, reach: float = 1.0
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from edgewise.operators import impact
 from edgewise.operators.components import strongly_connected_components, weakly_connected_components
 from edgewise.operators.iterate import write_and_read
 from edgewise.operators.medians import exact_medians
-from edgewise.operators.neighbors import knn
+from edgewise.operators.neighbors import alike_groups, knn
 from edgewise.operators.ranking import fastrp, pagerank
 
 MACHINE, SENSOR = "Machine", "Sensor"
@@ -214,6 +214,13 @@ def machine_knn(embeddings: DataFrame, machines: DataFrame, k: int = 5, reach: f
     return knn(machine_vectors(embeddings, machines), k=k, reach=reach)
 
 
+def interchangeable_machines(embeddings: DataFrame, machines: DataFrame) -> DataFrame:
+    """Groups of machines with the same place in the plant; machines without a double have no row."""
+    groups = write_and_read(alike_groups(machine_vectors(embeddings, machines)))
+    sizes = write_and_read(groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")))
+    return groups.join(sizes, "group_id").select(F.col("node_id").alias("machine_id"), "group_id", "group_size")
+
+
 def ranked_neighbors(pairs: DataFrame) -> DataFrame:
     """Neighbours of each machine with their rank, the most similar first."""
     order = Window.partitionBy("node1").orderBy(F.desc("similarity"), "node2")

@@ -130,6 +130,11 @@ def machine_knn_scaling(spark: SparkSession, source_dir: str) -> DataFrame:
     return core.ranked_neighbors(machine_knn(spark, source_dir))
 
 
+def interchangeable_machines(spark: SparkSession, source_dir: str) -> DataFrame:
+    emb = materialize(fastrp_embeddings(spark, source_dir))
+    return core.interchangeable_machines(emb, _read(spark, source_dir, "machines"))
+
+
 def structural_twins(spark: SparkSession, source_dir: str) -> DataFrame:
     return core.structural_twins(machine_knn(spark, source_dir))
 

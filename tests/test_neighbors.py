@@ -53,3 +53,19 @@ def test_compared_pairs_grow_slower_than_the_square(spark):
         sizes = home.groupBy("cell", "ring").count()
         compared.append(cells.within(asked, 5, 1.0).join(sizes, ["cell", "ring"]).agg({"count": "sum"}).first()[0])
     assert compared[1] < 4 * compared[0]  # per class; the input grows eightfold
+
+
+def test_groups_join_all_alike_pairs(spark):
+    rng = np.random.default_rng(9)
+    base = _vectors(30, 30)
+    turned = [np.cos(a) * np.eye(16)[0] + np.sin(a) * np.eye(16)[1] for a in np.arange(12) * 6e-4]  # each like the next, not like all
+    x = np.vstack([base, 3 * base[:9], base[:4], np.zeros((3, 16)), -base[:2], turned, np.repeat(rng.standard_normal((1, 16)), 40, axis=0)])
+    norms = np.linalg.norm(x, axis=1, keepdims=True)
+    unit = np.divide(x, norms, out=np.zeros_like(x), where=norms > 0)
+    alike = np.round(unit @ unit.T, 6) >= 1
+    group = np.arange(len(x))
+    for _ in x:
+        group = np.where(alike, group[None, :], len(x)).min(axis=1, initial=len(x)).clip(max=group)
+    want = {(i, int(g)) for i, g in enumerate(group) if (group == g).sum() > 1}
+    for block_rows in (8, 1024):
+        assert {tuple(r) for r in neighbors.alike_groups(_frame(spark, x), block_rows=block_rows).collect()} == want
