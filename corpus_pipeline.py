@@ -25,11 +25,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents whose long shared passages stay in one of them only."""
-    return passages.without_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    cut = passages.without_repeats(docs)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item. Those without an id stay, since an item is reported by id."""
     items = spark.read.parquet(f"{source_dir}/benchmark.parquet")
     leaving = write_and_read(contamination.contained_items(docs, items).select("doc_id").distinct())
     return docs.join(leaving, "doc_id", "left_anti").select(docs.columns)
