@@ -9,7 +9,8 @@ from edgewise.operators.components import weakly_connected_components
 from edgewise.operators.iterate import RoundLimitExceeded, discard, write_and_read
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Distinct links between different nodes, each in both directions."""
     pairs = edges.where("src != dst").select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
     return pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
@@ -23,7 +24,7 @@ def core_numbers(edges: DataFrame, *, max_rounds: int = 10_000) -> DataFrame:
     at the core numbers. Neighbours are counted by number, so a hub's links never meet in
     one task.
     """
-    links = write_and_read(_both_ways(edges))
+    links = write_and_read(both_ways(edges))
     state = write_and_read(links.groupBy(F.col("src").alias("node_id")).agg(F.count(F.lit(1)).cast("int").alias("core_number")))
     falling = Window.partitionBy("node_id").orderBy(F.desc("core_number"))
     for _ in range(max_rounds):
@@ -50,7 +51,7 @@ def rings(edges: DataFrame, cores: DataFrame) -> DataFrame:
     levels = F.filter(F.lit(numbers).cast("array<int>"), lambda level: level <= F.col("core_number"))
     copies = cores.select("node_id", F.explode(levels).alias("level"), F.col("core_number").alias("core"))
     copies = write_and_read(copies.withColumn("copy", F.monotonically_increasing_id()))
-    pairs = _both_ways(edges).where("src < dst")
+    pairs = both_ways(edges).where("src < dst")
     ends = lambda name: copies.select(F.col("node_id").alias(name), "level", F.col("copy").alias(f"{name}_copy"))
     inside = pairs.join(ends("src"), "src").join(ends("dst"), ["dst", "level"])
     parts = weakly_connected_components(copies, inside, node_col="copy", src="src_copy", dst="dst_copy", split_hubs=True)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from edgewise.functions.columns import trimmed
 from edgewise.graph import Graph
 from edgewise.operators import paths
+from edgewise.operators.weak_points import weak_points
 
 
 class UnknownStation(ValueError):
@@ -197,3 +198,12 @@ def default_closure(stations: DataFrame, links: DataFrame, route: list[int]) ->
         if not shortest_path(*exclude_nodes(stations, links, [stop]), route[0], route[-1]).isEmpty():
             return stop
     return inner[-1]
+
+
+def network_weak_points(stations: DataFrame, links: DataFrame) -> DataFrame:
+    """Stations and links whose closure cuts the network apart, with the number of stations each cuts off."""
+    graph = network(stations, links)
+    return weak_points(graph.nodes, graph.edges).select(
+        F.when(F.col("other_id").isNull(), "station").otherwise("link").alias("kind"),
+        F.col("node_id").alias("station_id"), F.col("other_id").alias("other_station_id"), "cut_off_count",
+    )

@@ -164,3 +164,7 @@ def transit_route_job(
     stored_stations = nodes.select(F.col("node_id").alias("station_id"), "station_name")
     stored_links = edges.select(F.col("src").alias("source_station_id"), F.col("dst").alias("target_station_id"))
     return core.named_route(stored_stations, stored_links, source_name, target_name)
+
+
+def network_weak_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    return core.network_weak_points(*_tables(spark, source_dir))
