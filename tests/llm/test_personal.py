@@ -51,6 +51,13 @@ def test_long_texts_of_one_kind_take_linear_time():
         assert sum(1 for _ in personal.proposals(text)) < 40 * len(text)
 
 
+def test_numbers_between_dots_and_other_signs_are_no_address():
+    # Made-up dates and numbers with three dots, some of whose parts hold a space, dash or bracket.
+    for text in ["open 3.5-7.5.2019", "1.2.3.4-29", "call +1.2.(3).4567 8", "12. 5. 7. 2019"]:
+        spans = list(personal.proposals(text))
+        assert spans and all(np.isfinite(personal._features(text, span)).all() for span in spans), text
+
+
 def test_boosted_trees_learn_an_interaction():
     rng = np.random.default_rng(5)
     x = rng.integers(0, 10, (4000, 3)).astype(float)
