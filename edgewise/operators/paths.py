@@ -1,10 +1,9 @@
-"""Fewest-hop paths by breadth-first search that advances several levels per round.
+"""Fewest-hop and cheapest paths by searches that settle distances first and read off the path last.
 
 A plain breadth-first search needs one Spark round per level, so a network
 with a diameter of hundreds pays hundreds of rounds. Before searching, a
 shortcut table is built by doubling: ``E_2k`` holds, for every pair within
-``2k`` hops, the fewest hops and the lexicographically smallest sequence
-of intermediate nodes, computed as ``E_k`` joined with itself. Doubling
+``2k`` hops, the fewest hops, computed as ``E_k`` joined with itself. Doubling
 stops at ``max_hops`` or as soon as the next table would exceed
 ``max_growth`` times the edge count; that bound is checked beforehand
 from the exact number of two-step paths (the sum over nodes of in-degree
@@ -12,12 +11,15 @@ times out-degree), so a hub never makes the table explode.
 
 Each round then joins the current frontier (all nodes at the deepest level
 reached) with the shortcut table and settles every node up to ``K`` levels
-further in one step. For each newly reached node the smallest
-``(hops, path)`` over all frontier nodes is kept; since every shortest path
-passes through the frontier level, and both its prefix and its suffix are
-themselves lexicographically smallest, this is the smallest of all its
-shortest paths. The next frontier is the set of nodes exactly ``K`` levels
-further, as every deeper node has a shortest path through them.
+further in one step. The next frontier is the set of nodes exactly ``K`` levels
+further, as every deeper node has a shortest path through them. Only ids of the
+frontier are broadcast, and each node is in one frontier at most; tables that
+grow with the network are shuffled.
+
+A path is found from the distances to its target: at every node the smallest
+neighbour that is one step nearer comes next, which makes the whole sequence the
+lexicographically smallest one. These steps are followed by doubling, too, so a
+path of a thousand stops takes ten rounds.
 
 Several searches that differ only in which node is closed run as one plain
 search keyed by scenario, so closing each stop of a route costs one pass.
@@ -28,10 +30,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.operators.iterate import RoundLimitExceeded, discard, materialize
+from edgewise.operators.iterate import RoundLimitExceeded, discard, materialize, shuffled
 
 _COMPACT_EVERY = 16
 _EMPTY_PATHS = "source_id long, target_id long, total_cost double, node_ids array<long>"
+#: Up to so many nodes of a frontier are sent to every task; larger ones are shuffled.
+_BROADCAST_NODES = 100_000
+
+
+def _moving(frontier: DataFrame, nodes: int) -> DataFrame:
+    return F.broadcast(frontier) if nodes <= _BROADCAST_NODES else shuffled(frontier)
 
 
 def _prepare(edges: DataFrame) -> DataFrame:
@@ -43,49 +51,78 @@ def _prepare(edges: DataFrame) -> DataFrame:
     return materialize(e.repartition("src"))
 
 
-def shortcuts(
-    edges: DataFrame, *, max_hops: int = 8, max_growth: float = 16.0, keep_paths: bool = True
-) -> tuple[DataFrame, int]:
-    """(src, dst, d, mids) for every pair within K hops, and K.
-
-    ``edges``: distinct (src, dst) without self-loops. ``mids`` is the
-    smallest sequence of intermediate nodes among the pair's shortest paths;
-    with ``keep_paths=False`` it is left empty, which is all that
-    reachability needs.
-    """
-    cur = materialize(
-        edges.select("src", "dst", F.lit(1).alias("d"), F.array().cast("array<long>").alias("mids"))
-    )
+def shortcuts(edges: DataFrame, *, max_hops: int = 8, max_growth: float = 16.0) -> tuple[DataFrame, int]:
+    """(src, dst, d) for every pair within K hops, and K. ``edges``: distinct (src, dst) without self-loops."""
+    cur = materialize(edges.select("src", "dst", F.lit(1).alias("d")))
     limit = max_growth * max(1, cur.count())
     k = 1
     while k * 2 <= max_hops:
         into = cur.groupBy(F.col("dst").alias("v")).agg(F.count(F.lit(1)).alias("i"))
         out = cur.groupBy(F.col("src").alias("v")).agg(F.count(F.lit(1)).alias("o"))
-        two_step = into.join(out, "v").agg(F.sum(F.col("i") * F.col("o"))).first()[0] or 0
+        two_step = into.join(shuffled(out), "v").agg(F.sum(F.col("i") * F.col("o"))).first()[0] or 0
         if two_step > limit:
             break
-        a = cur.select(F.col("src"), F.col("dst").alias("m"), F.col("d").alias("da"), F.col("mids").alias("ma"))
-        b = cur.select(F.col("src").alias("m"), F.col("dst"), F.col("d").alias("db"), F.col("mids").alias("mb"))
+        a = cur.select(F.col("src"), F.col("dst").alias("m"), F.col("d").alias("da"))
+        b = cur.select(F.col("src").alias("m"), F.col("dst"), F.col("d").alias("db"))
         composed = (
-            a.join(b, "m")
+            a.join(shuffled(b), "m")
             .where(F.col("src") != F.col("dst"))
-            .select(
-                "src", "dst", (F.col("da") + F.col("db")).alias("d"),
-                (F.concat("ma", F.array("m"), "mb") if keep_paths else F.col("ma")).alias("mids"),
-            )
-        )
-        nxt = (
-            cur.unionByName(composed)
-            .groupBy("src", "dst")
-            .agg(F.min(F.struct("d", "mids")).alias("best"))
-            .select("src", "dst", "best.d", "best.mids")
+            .select("src", "dst", (F.col("da") + F.col("db")).alias("d"))
         )
+        nxt = cur.unionByName(composed).groupBy("src", "dst").agg(F.min("d").alias("d"))
         old, cur = cur, materialize(nxt.repartition("src"))
         discard(old)
         k *= 2
     return cur, k
 
 
+def _levels(edges: DataFrame, start: int, *, until: int | None = None, max_levels: int, max_hops: int) -> tuple[DataFrame, int | None]:
+    """``(node_id, hops)`` of what ``start`` reaches, and the hops to ``until``.
+
+    The search ends once ``until`` is reached; all nodes nearer than it are then among the rows.
+    """
+    table, k = shortcuts(_prepare(edges), max_hops=max_hops)
+    frontier, nodes = materialize(edges.sparkSession.createDataFrame([(start,)], "node_id long")), 1
+    reached = frontier.select("node_id", F.lit(0).alias("hops"))
+    level = 0
+    while True:
+        if level > max_levels:
+            raise RoundLimitExceeded(f"search did not finish within {max_levels} levels")
+        settled = materialize(
+            table.join(_moving(frontier.withColumnRenamed("node_id", "src"), nodes), "src")
+            .groupBy(F.col("dst").alias("node_id"))
+            .agg((F.min("d") + F.lit(level)).cast("int").alias("hops"))
+            .join(shuffled(reached.select("node_id")), "node_id", "left_anti")
+        )
+        level += k
+        row = settled.agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(F.col("hops") == level).alias("last"),
+            F.min(F.when(F.col("node_id") == F.lit(until), F.col("hops"))).alias("found"),
+        ).first()
+        if row["n"]:
+            reached = reached.unionByName(settled)
+        if not row["last"] or row["found"] is not None:
+            return reached, row["found"]
+        if (level // k) % _COMPACT_EVERY == 0:
+            reached = materialize(reached)
+        frontier, nodes = settled.where(F.col("hops") == level).select("node_id"), row["last"]
+
+
+def _followed(onward: DataFrame, start: int, steps: int) -> DataFrame:
+    """One row ``(node_ids)``: ``start`` and the ``steps`` nodes after it, where ``onward`` holds one ``(node_id, next)`` a node."""
+    jumps = [materialize(onward)]
+    while 2 ** len(jumps) <= steps:
+        last = jumps[-1]
+        twice = last.withColumnRenamed("next", "via").join(shuffled(last.select(F.col("node_id").alias("via"), "next")), "via")
+        jumps.append(materialize(twice.select("node_id", "next")))
+    stops = onward.sparkSession.createDataFrame([(0, start)], "position int, node_id long")
+    for i in reversed(range(len(jumps))):
+        both = F.array(F.struct("position", "node_id"), F.struct((F.col("position") + 2**i).alias("position"), F.col("next").alias("node_id")))
+        # Each stop so far, and the one that lies 2**i steps after it.
+        stops = stops.join(shuffled(jumps[i]), "node_id", "left").select(F.inline(both)).where("node_id IS NOT NULL")
+    return stops.agg(F.transform(F.sort_array(F.collect_list(F.struct("position", "node_id"))), lambda s: s["node_id"]).alias("node_ids"))
+
+
 def shortest_path(
     nodes: DataFrame,
     edges: DataFrame,
@@ -107,42 +144,22 @@ def shortest_path(
         return spark.createDataFrame([], _EMPTY_PATHS)
     if source == target:
         return spark.createDataFrame([(source, target, 0.0, [source])], _EMPTY_PATHS)
-    table, k = shortcuts(_prepare(edges), max_hops=max_hops)
-    frontier = materialize(spark.createDataFrame([(source, [source])], "node_id long, path array<long>"))
-    visited = frontier.select("node_id")
-    level = 0
-    while True:
-        level += k
-        if level > max_levels + k:
-            raise RoundLimitExceeded(f"no path within {max_levels} levels")
-        settled = materialize(
-            frontier.join(table, frontier["node_id"] == table["src"])
-            .select(
-                F.col("dst").alias("node_id"),
-                F.col("d"),
-                F.concat("path", "mids", F.array("dst")).alias("path"),
-            )
-            .join(visited, "node_id", "left_anti")
-            .groupBy("node_id")
-            .agg(F.min(F.struct("d", "path")).alias("best"))
-            .select("node_id", "best.d", "best.path")
-        )
-        row = settled.agg(
-            F.count(F.lit(1)).alias("n"), F.max(F.col("node_id") == F.lit(target)).alias("hit")
-        ).first()
-        if row["n"] == 0:
-            return spark.createDataFrame([], _EMPTY_PATHS)
-        if row["hit"]:
-            return settled.where(F.col("node_id") == target).select(
-                F.lit(source).cast("long").alias("source_id"),
-                F.lit(target).cast("long").alias("target_id"),
-                (F.size("path") - 1).cast("double").alias("total_cost"),
-                F.col("path").alias("node_ids"),
-            )
-        visited = visited.unionByName(settled.select("node_id"))
-        if (level // k) % _COMPACT_EVERY == 0:
-            visited = materialize(visited)
-        frontier = settled.where(F.col("d") == k).select("node_id", "path")
+    edges = materialize(edges.select(F.col("src").cast("long").alias("src"), F.col("dst").cast("long").alias("dst")))
+    back = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    left, hops = _levels(back, target, until=source, max_levels=max_levels, max_hops=max_hops)
+    if hops is None:
+        return spark.createDataFrame([], _EMPTY_PATHS)
+    left = materialize(left.where(F.col("hops") <= hops))
+    onward = (
+        edges.join(shuffled(left.select(F.col("node_id").alias("src"), "hops")), "src")
+        .join(shuffled(left.select(F.col("node_id").alias("dst"), (F.col("hops") + 1).alias("hops"))), ["dst", "hops"])
+        .groupBy(F.col("src").alias("node_id"))
+        .agg(F.min("dst").alias("next"))
+    )
+    return _followed(onward, source, hops).select(
+        F.lit(source).cast("long").alias("source_id"), F.lit(target).cast("long").alias("target_id"),
+        F.lit(float(hops)).alias("total_cost"), "node_ids",
+    )
 
 
 def cheapest_path(
@@ -162,31 +179,19 @@ def cheapest_path(
     steps = materialize(
         edges.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.min("cost").cast("long").alias("cost"))
     )
-    labels = materialize(
-        spark.createDataFrame([(source, (0, 0, [source]), True)], "node_id long, best struct<cost:long,hops:int,path:array<long>>, fresh boolean")
-    )
+    # Cost and edges from each node to the target.
+    labels = materialize(spark.createDataFrame([(target, (0, 0), True)], "node_id long, best struct<cost:long,hops:int>, fresh boolean"))
     for _ in range(max_rounds):
-        state = labels.agg(
-            F.max("fresh").alias("fresh"), F.min(F.when(F.col("node_id") == target, F.col("best.cost"))).alias("bound")
-        ).first()
+        moving = labels.where("fresh")
+        state = labels.agg(F.count_if("fresh").alias("fresh"), F.min(F.when(F.col("node_id") == source, F.col("best"))).alias("best")).first()
         if not state["fresh"]:
             break
-        moving = labels.where("fresh")
-        if state["bound"] is not None:
-            moving = moving.where(F.col("best.cost") <= state["bound"])
+        if state["best"] is not None:
+            moving = moving.where(F.col("best.cost") <= state["best"]["cost"])
         offers = (
-            moving.join(steps, moving["node_id"] == steps["src"])
-            .where(~F.array_contains("best.path", F.col("dst")))
-            .select(
-                F.col("dst").alias("node_id"),
-                F.struct(
-                    (F.col("best.cost") + F.col("cost")).alias("cost"),
-                    (F.col("best.hops") + 1).alias("hops"),
-                    F.concat("best.path", F.array("dst")).alias("path"),
-                ).alias("offer"),
-            )
-            .groupBy("node_id")
-            .agg(F.min("offer").alias("offer"))
+            steps.join(_moving(moving.select(F.col("node_id").alias("dst"), "best"), state["fresh"]), "dst")
+            .groupBy(F.col("src").alias("node_id"))
+            .agg(F.min(F.struct((F.col("best.cost") + F.col("cost")).alias("cost"), (F.col("best.hops") + 1).alias("hops"))).alias("offer"))
         )
         better = F.col("offer").isNotNull() & (F.col("best").isNull() | (F.col("offer") < F.col("best")))
         old, labels = labels, materialize(
@@ -197,9 +202,20 @@ def cheapest_path(
         discard(old)
     else:
         raise RoundLimitExceeded(f"routes still improve after {max_rounds} rounds")
-    return labels.where(F.col("node_id") == target).select(
-        F.lit(source).cast("long").alias("source_id"), F.col("node_id").alias("target_id"),
-        F.col("best.cost").alias("total_cost"), F.col("best.path").alias("node_ids"),
+    if state["best"] is None:
+        return spark.createDataFrame([], "source_id long, target_id long, total_cost long, node_ids array<long>")
+    before = labels.select(F.col("node_id").alias("src"), F.col("best.cost").alias("total"), F.col("best.hops").alias("hops"))
+    after = labels.select(F.col("node_id").alias("dst"), F.col("best.cost").alias("rest"), (F.col("best.hops") + 1).alias("hops"))
+    onward = (
+        steps.join(shuffled(before.where(F.col("total") <= state["best"]["cost"])), "src")
+        .join(shuffled(after), ["dst", "hops"])
+        .where(F.col("total") == F.col("cost") + F.col("rest"))
+        .groupBy(F.col("src").alias("node_id"))
+        .agg(F.min("dst").alias("next"))
+    )
+    return _followed(onward, source, state["best"]["hops"]).select(
+        F.lit(source).cast("long").alias("source_id"), F.lit(target).cast("long").alias("target_id"),
+        F.lit(state["best"]["cost"]).cast("long").alias("total_cost"), "node_ids",
     )
 
 
@@ -210,29 +226,7 @@ def hop_distances(
     spark = nodes.sparkSession
     if nodes.where(F.col("node_id") == source).isEmpty():
         return spark.createDataFrame([], "node_id long, hops int")
-    table, k = shortcuts(_prepare(edges), max_hops=max_hops)
-    table = materialize(table.select("src", "dst", "d"))
-    frontier = materialize(spark.createDataFrame([(source,)], "node_id long"))
-    reached = frontier.select("node_id", F.lit(0).alias("hops"))
-    level = 0
-    while True:
-        if level > max_levels:
-            raise RoundLimitExceeded(f"search did not finish within {max_levels} levels")
-        settled = materialize(
-            frontier.join(table, frontier["node_id"] == table["src"])
-            .select(F.col("dst").alias("node_id"), "d")
-            .join(reached.select("node_id"), "node_id", "left_anti")
-            .groupBy("node_id")
-            .agg(F.min("d").alias("d"))
-            .select("node_id", (F.col("d") + F.lit(level)).cast("int").alias("hops"))
-        )
-        if settled.isEmpty():
-            return reached
-        reached = reached.unionByName(settled)
-        level += k
-        if (level // k) % _COMPACT_EVERY == 0:
-            reached = materialize(reached)
-        frontier = settled.where(F.col("hops") == level).select("node_id")
+    return _levels(edges, source, max_levels=max_levels, max_hops=max_hops)[0]
 
 
 def hops_with_closures(
@@ -257,11 +251,11 @@ def hops_with_closures(
         if level > max_levels:
             raise RoundLimitExceeded(f"search did not finish within {max_levels} levels")
         nxt = (
-            frontier.join(e, frontier["node_id"] == e["src"])
+            frontier.join(shuffled(e), frontier["node_id"] == e["src"])
             .where(F.col("dst") != F.col("closed_id"))
             .select("scenario", "closed_id", F.col("dst").alias("node_id"))
             .distinct()
-            .join(visited, ["scenario", "node_id"], "left_anti")
+            .join(shuffled(visited), ["scenario", "node_id"], "left_anti")
         )
         step = materialize(nxt)
         hit = materialize(step.where(F.col("node_id") == F.lit(target)).select("scenario", F.lit(level).alias("hops")))
