@@ -34,17 +34,19 @@ def _ends(stations: DataFrame, links: DataFrame, source_id: int | None, target_i
     return source_id, target_id
 
 
-def _names(stations: DataFrame, links: DataFrame, source_name: str | None, target_name: str | None) -> tuple[str, str]:
+def _names(
+    stations: DataFrame, links: DataFrame, source_name: str | None, target_name: str | None, ids: tuple[int, int] | None = None
+) -> tuple[str, str]:
     if source_name is None or target_name is None:
-        ids = _ends(stations, links, None, None)
+        ids = ids or _ends(stations, links, None, None)
         rows = stations.where(F.col("station_id").isin(*ids)).select("station_id", "station_name").collect()
         names = {r["station_id"]: r["station_name"] for r in rows}
         source_name, target_name = source_name or names[ids[0]], target_name or names[ids[1]]
     return source_name, target_name
 
 
-def _route(stations: DataFrame, links: DataFrame) -> list[int]:
-    return list(core.shortest_path(stations, links, *_ends(stations, links, None, None)).first()["node_ids"])
+def _route(stations: DataFrame, links: DataFrame, ids: tuple[int, int] | None = None) -> list[int]:
+    return list(core.shortest_path(stations, links, *(ids or _ends(stations, links, None, None))).first()["node_ids"])
 
 
 def route_parameters(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,8 +54,9 @@ def route_parameters(spark: SparkSession, source_dir: str) -> DataFrame:
     stations, links = _tables(spark, source_dir)
     schema = "source_id long, target_id long, closed_station_id long"
     rows = []
-    if core.default_ends(stations, links) is not None:
-        route = _route(stations, links)
+    ends = core.default_ends(stations, links)
+    if ends is not None:
+        route = _route(stations, links, ends)
         rows = [(route[0], route[-1], core.default_closure(stations, links, route))]
     names = stations.select("station_id", trimmed("station_name").alias("name"))
     return (
@@ -113,9 +116,10 @@ def reroute_after_closure(
     closed_id: int | None = None,
 ) -> DataFrame:
     stations, links = _tables(spark, source_dir)
-    names = _names(stations, links, source_name, target_name)
+    ends = _ends(stations, links, None, None) if None in (source_name, target_name, closed_id) else None
+    names = _names(stations, links, source_name, target_name, ends)
     if closed_id is None:
-        closed_id = core.default_closure(stations, links, _route(stations, links))
+        closed_id = core.default_closure(stations, links, _route(stations, links, ends))
     return core.reroute_after_closure(stations, links, *names, closed_id)
 
 
