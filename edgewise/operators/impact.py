@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.operators.components import strongly_connected_components
-from edgewise.operators.iterate import RoundLimitExceeded, discard, write_and_read
+from edgewise.operators.iterate import RoundLimitExceeded, discard, shuffled, write_and_read
 
 _STEPS_AT_ONCE = 3
 
@@ -25,7 +25,7 @@ def reachable_pairs(edges: DataFrame, *, max_rounds: int = 64) -> DataFrame:
     size = found.count()
     for _ in range(max_rounds):
         onward = found.select(F.col("src").alias("dst"), F.col("dst").alias("next"))
-        longer = found.join(onward, "dst").select("src", F.col("next").alias("dst"))
+        longer = found.join(shuffled(onward), "dst").select("src", F.col("next").alias("dst"))
         before, found = (found, size), write_and_read(found.unionByName(longer).distinct())
         discard(before[0])
         size = found.count()
@@ -39,11 +39,11 @@ def downstream_counts(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     parts = write_and_read(strongly_connected_components(nodes, edges))
     sizes = write_and_read(parts.groupBy("scc_id").agg(F.count(F.lit(1)).alias("size")))
     ends = lambda name: parts.select(F.col("node_id").alias(name), F.col("scc_id").alias(f"{name}_part"))
-    between = edges.join(ends("src"), "src").join(ends("dst"), "dst").select(F.col("src_part").alias("src"), F.col("dst_part").alias("dst"))
+    between = edges.join(shuffled(ends("src")), "src").join(shuffled(ends("dst")), "dst").select(F.col("src_part").alias("src"), F.col("dst_part").alias("dst"))
     reached = reachable_pairs(between.where("src != dst"))
-    beyond = reached.join(sizes, reached["dst"] == sizes["scc_id"]).groupBy("src").agg(F.sum("size").alias("beyond"))
-    total = sizes.join(beyond, sizes["scc_id"] == beyond["src"], "left").select("scc_id", (F.col("size") - 1 + F.coalesce("beyond", F.lit(0))).alias("downstream_count"))
-    return parts.join(total, "scc_id").select("node_id", "downstream_count")
+    beyond = reached.join(shuffled(sizes), reached["dst"] == sizes["scc_id"]).groupBy("src").agg(F.sum("size").alias("beyond"))
+    total = sizes.join(shuffled(beyond), sizes["scc_id"] == beyond["src"], "left").select("scc_id", (F.col("size") - 1 + F.coalesce("beyond", F.lit(0))).alias("downstream_count"))
+    return parts.join(shuffled(total), "scc_id").select("node_id", "downstream_count")
 
 
 def starving_pairs(nodes: DataFrame, edges: DataFrame, *, max_rounds: int = 10_000) -> DataFrame:
@@ -52,14 +52,14 @@ def starving_pairs(nodes: DataFrame, edges: DataFrame, *, max_rounds: int = 10_0
     Entries are nodes without an edge to them. Nodes that none reaches have no rows.
     """
     edges = write_and_read(edges.select("src", "dst").where("src != dst").distinct())
-    entries = nodes.select("node_id").distinct().join(edges.select(F.col("dst").alias("node_id")), "node_id", "left_anti")
+    entries = nodes.select("node_id").distinct().join(shuffled(edges.select(F.col("dst").alias("node_id"))), "node_id", "left_anti")
     entries = write_and_read(entries.select("node_id", F.col("node_id").alias("cause")))
 
     def step(state: DataFrame) -> DataFrame:
-        passed = edges.join(state.withColumnRenamed("node_id", "src"), "src")
+        passed = edges.join(shuffled(state.withColumnRenamed("node_id", "src")), "src")
         # Every node before this one that is reached so far has itself among its causes.
         before = passed.groupBy("dst").agg(F.count_if(F.col("cause") == F.col("src")).alias("before"))
-        common = passed.groupBy("dst", "cause").agg(F.count(F.lit(1)).alias("n")).join(before, "dst")
+        common = passed.groupBy("dst", "cause").agg(F.count(F.lit(1)).alias("n")).join(shuffled(before), "dst")
         causes = common.where("n = before").select(F.col("dst").alias("node_id"), "cause")
         return entries.unionByName(causes).unionByName(before.select(F.col("dst").alias("node_id"), F.col("dst").alias("cause"))).distinct()
 
@@ -89,6 +89,6 @@ def failure_impact(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     starved = starving_pairs(nodes, edges).where("node_id != cause").groupBy("cause").agg(F.count(F.lit(1)).alias("starved_count"))
     return (
         downstream_counts(nodes, edges.where("src != dst"))
-        .join(starved.withColumnRenamed("cause", "node_id"), "node_id", "left")
+        .join(shuffled(starved.withColumnRenamed("cause", "node_id")), "node_id", "left")
         .select("node_id", "downstream_count", F.coalesce("starved_count", F.lit(0)).alias("starved_count"))
     )

@@ -2,7 +2,7 @@
 
 import pytest
 
-from edgewise.operators import paths
+from edgewise.operators import components, impact, paths, weak_points
 from edgewise.operators.iterate import write_and_read
 
 _LINKS = [(i, i + 1) for i in range(12)] + [(12, 0), (3, 20), (20, 21), (21, 3)]
@@ -14,8 +14,10 @@ _LINKS = [(i, i + 1) for i in range(12)] + [(12, 0), (3, 20), (20, 21), (21, 3)]
         lambda nodes, edges: paths.hop_distances(nodes, edges, 0),
         lambda nodes, edges: paths.shortest_path(nodes, edges, 0, 12),
         lambda nodes, edges: paths.cheapest_path(nodes, edges.selectExpr("*", "1 AS cost"), 0, 5),
+        lambda nodes, edges: components.strongly_connected_components(nodes, edges),
+        lambda nodes, edges: weak_points.weak_points(nodes, edges),
     ],
-    ids=["hops", "path", "cheapest"],
+    ids=["hops", "path", "cheapest", "strong components", "weak points"],
 )
 def test_growing_tables_are_not_broadcast(spark, monkeypatch, run):
     plans = []
@@ -24,7 +26,7 @@ def test_growing_tables_are_not_broadcast(spark, monkeypatch, run):
         plans.append(df._jdf.queryExecution().sparkPlan().toString())
         return write_and_read(df)
 
-    for module in (paths,):
+    for module in (components, impact, paths, weak_points):
         for name in {"materialize", "write_and_read"} & set(vars(module)):
             # Parquet files, whose small size makes Spark choose a broadcast unless told otherwise.
             monkeypatch.setattr(module, name, noted)
