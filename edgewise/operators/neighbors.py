@@ -10,11 +10,15 @@ list minus itself.
 Classes are found again over an index of pivots. About the square root of their number serve
 as pivots; every class belongs to the cell of its nearest pivot, and large cells are cut into
 rings by the angle to the pivot. Each class first meets its own ring, which gives an upper
-bound for the angle of its k-th neighbour. Angles obey the triangle inequality, so a ring is
-skipped when the angles of class and ring to its pivot differ by more than that bound, or when
-the border of its cell is farther away. The result is the same as that of comparing all pairs.
+bound for the angle of its k-th neighbour. Angles obey the triangle inequality, so a cell is
+skipped when the angle of the class to its pivot exceeds the cell's width by more than that bound,
+or when the border of the cell is farther away. The result is the same as that of comparing all pairs.
 
-With a ``reach`` under 1 that share of the bound is used, which skips more rings and can miss
+In many dimensions most cells stay in reach of most classes. A class is therefore not sent to every
+cell: cells are gathered into a few large shares, a class goes once to each share with the list of its
+cells there, and matrix products compare them. What is shuffled grows with the number of shares.
+
+With a ``reach`` under 1 that share of the bound is used, which skips more cells and can miss
 neighbours in them. A missed neighbour is never nearer than ``reach`` times the bound, however
 many nodes there are, and the scores returned are exact.
 
@@ -38,11 +42,18 @@ from edgewise.operators.iterate import discard, write_and_read
 
 _PAIR_SCHEMA = "class_id long, node2 long, similarity double"
 _IN_RING = "class_id long, vec array<double>, cell int, ring long"
+_TO_SHARE = "class_id long, vec array<double>, least double, share int, cells binary"
 #: Pivots are sent to every task; with more classes the cells grow instead.
 _MOST_PIVOTS = 2048
 _ROWS_AT_ONCE = 1024
 #: Nearest pivots whose borders with a cell are looked at before the cell is searched.
 _BORDERS = 8
+#: Nodes in a share of cells, and classes that meet it in one task.
+_SHARE_NODES = 131_072
+_SHARE_CLASSES = 65_536
+#: Screening by single precision errs by less than this.
+_SLACK = 1e-5
+_MOST_CANDIDATES = 2_000_000
 
 
 def _classes(vectors: DataFrame, k: int, digits: int = 9):
@@ -93,25 +104,61 @@ def _unit(m: np.ndarray) -> np.ndarray:
     return out
 
 
-def _block_top(k: int, digits: int):
+def _first_of_each(row: np.ndarray, score: np.ndarray, ids: np.ndarray, keep: int) -> np.ndarray:
+    """Positions of the ``keep`` best of every row, by falling score and then by id."""
+    order = np.lexsort((ids, -score, row))
+    rank = np.arange(len(row)) - np.searchsorted(row[order], row[order])
+    return order[rank < keep]
+
+
+def _nearest(k: int, digits: int):
+    """The ``k + 1`` nearest nodes of each class among those it is compared with.
+
+    Classes may come with the score of their ``k + 1``-th node so far (``least``) and with the cells
+    to look at (``cells``, one bit each, for the nodes' ``place``).
+    """
     keep = k + 1
 
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({"class_id": [], "node2": [], "similarity": []})
-        q = _unit(np.vstack(left["vec"].to_numpy()).astype(float))
-        r = _unit(np.vstack(right["vec"].to_numpy()).astype(float))
-        sims = np.round(q @ r.T, digits)
-        ids = right["node_id"].to_numpy()
-        out_c, out_n, out_s = [], [], []
-        for row, cid in enumerate(left["class_id"].to_numpy()):
-            order = np.lexsort((ids, -sims[row]))[:keep]
-            out_c.append(np.full(len(order), cid))
-            out_n.append(ids[order])
-            out_s.append(sims[row, order])
-        return pd.DataFrame(
-            {"class_id": np.concatenate(out_c), "node2": np.concatenate(out_n), "similarity": np.concatenate(out_s)}
-        )
+        if "place" in right:
+            right = right.sort_values("place")
+            wanted = np.unpackbits(np.frombuffer(b"".join(left["cells"]), np.uint8).reshape(len(left), -1), axis=1)
+            places, starts = np.unique(right["place"].to_numpy(), return_index=True)
+            blocks = [(np.flatnonzero(wanted[:, p]), i, j) for p, i, j in zip(places, starts, [*starts[1:], len(right)])]
+            least = left["least"].fillna(-2).to_numpy(np.float32, copy=True)
+        else:
+            blocks, least = [(np.arange(len(left)), 0, len(right))], np.full(len(left), -2, np.float32)
+        q, r = (_unit(np.vstack(side["vec"].to_numpy()).astype(float)) for side in (left, right))
+        rough_q, rough_r, ids = q.astype(np.float32), r.astype(np.float32), right["node_id"].to_numpy()
+        best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        new, waiting = [], 0
+
+        def settled():
+            row, other = (np.concatenate(x) for x in zip(*new)) if new else best[:2]
+            score = np.concatenate([np.round(np.einsum("ij,ij->i", q[row[i : i + 65536]], r[other[i : i + 65536]]), digits) for i in range(0, len(row), 65536)] or [best[2]])
+            row, other, score = (np.concatenate(x) for x in zip(best, (row, other, score))) if new else best
+            first = _first_of_each(row, score, ids[other], keep)
+            row, other, score = row[first], other[first], score[first]
+            full = np.flatnonzero(np.bincount(row, minlength=len(q)) == keep)
+            least[full] = np.maximum(least[full], score[np.searchsorted(row, full, "right") - 1])
+            return row, other, score
+
+        for rows, start, end in blocks:
+            for some in (rows[i : i + _ROWS_AT_ONCE] for i in range(0, len(rows), _ROWS_AT_ONCE)):
+                for at in range(start, end, _ROWS_AT_ONCE):
+                    rough = rough_q[some] @ rough_r[at : min(at + _ROWS_AT_ONCE, end)].T
+                    unknown = np.flatnonzero(least[some] < -1)
+                    if len(unknown) and rough.shape[1] >= keep:
+                        least[some[unknown]] = np.partition(rough[unknown], -keep, axis=1)[:, -keep]
+                    row, other = np.divmod(np.flatnonzero(rough >= least[some][:, None] - np.float32(_SLACK)), rough.shape[1])
+                    new.append((some[row], other + at))
+                    waiting += len(row)
+                    if waiting > _MOST_CANDIDATES:
+                        best, new, waiting = settled(), [], 0
+        row, other, score = settled()
+        return pd.DataFrame({"class_id": left["class_id"].to_numpy()[row], "node2": ids[other], "similarity": score})
 
     return run
 
@@ -121,17 +168,20 @@ class _Cells:
 
     def __init__(self, pivots: np.ndarray):
         self.pivots = pivots
-        self.rings, self.widest = np.zeros(len(pivots), np.int64), np.zeros(len(pivots))
+        self.rings, self.widest, self.sizes = np.zeros(len(pivots), np.int64), np.zeros(len(pivots)), np.zeros(len(pivots), np.int64)
+        self.apart = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0))
 
     @classmethod
     def of(cls, classes: DataFrame, k: int, block_rows: int) -> tuple[_Cells, DataFrame]:
         """Cells of the given classes, and ``(class_id, vec, cell, angle)``, the place of each class."""
         wanted = min(_MOST_PIVOTS, max(k + 2, math.isqrt(classes.count())))
         some = classes.orderBy(F.xxhash64("class_id"), "class_id").limit(wanted).collect()
-        cells = cls(_unit(np.array([r["vec"] for r in some], float)))
+        pivots = _unit(np.array([r["vec"] for r in some], float))
+        # Cells that lie in one direction stand together, and so get into one share.
+        cells = cls(pivots[np.argsort((pivots @ pivots[: math.isqrt(len(pivots))].T).argmax(axis=1), kind="stable")])
         placed = write_and_read(classes.mapInArrow(cells._place, "class_id long, vec array<double>, cell int, angle double"))
         for r in placed.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("angle").alias("widest")).collect():
-            cells.rings[r["cell"]], cells.widest[r["cell"]] = -(-r["n"] // block_rows), r["widest"]
+            cells.rings[r["cell"]], cells.widest[r["cell"]], cells.sizes[r["cell"]] = -(-r["n"] // block_rows), r["widest"], r["n"]
         return cells, placed
 
     def _angles(self, vec: pa.Array) -> np.ndarray:
@@ -158,32 +208,87 @@ class _Cells:
 
         return placed.mapInArrow(run, _IN_RING)
 
+    def _reached(self, bounded: Iterator[pa.RecordBatch], k: int, reach: float) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+        """Classes with their angles to the pivots, their bounds, and which cells can hold a neighbour no farther than that."""
+        for whole in bounded:
+            for batch in (whole.slice(i, _ROWS_AT_ONCE) for i in range(0, len(whole), _ROWS_AT_ONCE)):
+                angles = self._angles(batch.column("vec"))
+                # As many pivots lie within this angle as are needed, besides the class itself.
+                bound = np.partition(angles, k, axis=1)[:, k] if angles.shape[1] > k else np.full(len(batch), np.pi)
+                bound = np.fmin(bound, batch.column("bound").to_numpy(zero_copy_only=False).astype(float))[:, None] * reach + 1e-6
+                near = (angles - bound <= self.widest) & (self.rings > 0)
+                # A cell lies wholly on its pivot's side of the plane halfway to any other pivot.
+                cosines, sine = np.cos(angles), np.sin(np.minimum(bound, np.pi / 2))
+                borders = min(_BORDERS, angles.shape[1])
+                for other in np.argpartition(angles, borders - 1, axis=1)[:, :borders].T:
+                    near &= cosines[np.arange(len(other)), other][:, None] - cosines <= self.apart[other] * sine + 1e-9
+                yield batch, angles, bound, near
+
     def within(self, bounded: DataFrame, k: int, reach: float) -> DataFrame:
         """``(class_id, vec, cell, ring)``: the rings that can hold a neighbour no farther than ``bound``, null for unknown."""
-        apart = np.sqrt(np.maximum(2 - 2 * self.pivots @ self.pivots.T, 0))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for whole in batches:
-                for batch in (whole.slice(i, _ROWS_AT_ONCE) for i in range(0, len(whole), _ROWS_AT_ONCE)):
-                    angles = self._angles(batch.column("vec"))
-                    # As many pivots lie within this angle as are needed, besides the class itself.
-                    bound = np.sort(angles, axis=1)[:, min(k, angles.shape[1] - 1)] if angles.shape[1] > k else np.full(len(batch), np.pi)
-                    bound = np.fmin(bound, batch.column("bound").to_numpy(zero_copy_only=False).astype(float))[:, None] * reach + 1e-6
-                    near = (angles - bound <= self.widest) & (self.rings > 0)
-                    # A cell lies wholly on its pivot's side of the plane halfway to any other pivot.
-                    cosines, sine = np.cos(angles), np.sin(np.minimum(bound, np.pi / 2))
-                    for other in np.argsort(angles, axis=1)[:, :_BORDERS].T:
-                        near &= cosines[np.arange(len(other)), other][:, None] - cosines <= apart[other] * sine + 1e-9
-                    row, cell = np.nonzero(near)
-                    first = self.ring(cell, np.maximum(angles - bound, 0)[row, cell])
-                    several = self.ring(cell, (angles + bound)[row, cell]) - first + 1
-                    again = np.repeat(np.arange(len(row)), several)
-                    rings = first[again] + np.arange(len(again)) - np.repeat(np.cumsum(several) - several, several)
-                    taken = batch.select(["class_id", "vec"]).take(pa.array(row[again]))
-                    yield taken.append_column("cell", pa.array(cell[again], pa.int32())).append_column("ring", pa.array(rings, pa.int64()))
+            for batch, angles, bound, near in self._reached(batches, k, reach):
+                row, cell = np.nonzero(near)
+                first = self.ring(cell, np.maximum(angles - bound, 0)[row, cell])
+                several = self.ring(cell, (angles + bound)[row, cell]) - first + 1
+                again = np.repeat(np.arange(len(row)), several)
+                rings = first[again] + np.arange(len(again)) - np.repeat(np.cumsum(several) - several, several)
+                taken = batch.select(["class_id", "vec"]).take(pa.array(row[again]))
+                yield taken.append_column("cell", pa.array(cell[again], pa.int32())).append_column("ring", pa.array(rings, pa.int64()))
 
         return bounded.mapInArrow(run, _IN_RING)
 
+    def shares(self) -> list[tuple[int, int, int, int]]:
+        """``(cell, share, place, parts)``: the share of each cell and its place there. A cell too large for one fills the next ``parts`` shares."""
+        out, share, place, held = [], 0, 0, 0
+        for cell, n in enumerate(self.sizes.tolist()):
+            if place and held + n > _SHARE_NODES:
+                share, place, held = share + 1, 0, 0
+            parts = max(1, -(-n // _SHARE_NODES))
+            out.append((cell, share, place, parts))
+            share, place, held = (share, place + 1, held + n) if parts == 1 else (share + parts, 0, 0)
+        return out
+
+    def toward(self, bounded: DataFrame, k: int, reach: float) -> DataFrame:
+        """``(class_id, vec, least, share, cells)``: the shares that can hold a neighbour no farther than ``bound``, and the cells there as bits."""
+        of_share: dict[int, list[int]] = {}
+        for cell, share, _, parts in self.shares():
+            for part in range(parts):
+                of_share.setdefault(share + part, []).append(cell)
+        width = max(map(len, of_share.values()))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch, _, _, near in self._reached(batches, k, reach):
+                for share, cells in of_share.items():
+                    wanted = np.zeros((len(batch), width), bool)
+                    wanted[:, : len(cells)] = near[:, cells]
+                    rows = np.flatnonzero(wanted.any(axis=1))
+                    if len(rows):
+                        bits = [b.tobytes() for b in np.packbits(wanted[rows], axis=1)]
+                        taken = batch.select(["class_id", "vec", "least"]).take(pa.array(rows))
+                        yield taken.append_column("share", pa.array(np.full(len(rows), share), pa.int32())).append_column("cells", pa.array(bits, pa.binary()))
+
+        return bounded.mapInArrow(run, _TO_SHARE)
+
+
+def _meet_in_shares(cells: _Cells, bounded: DataFrame, nodes: DataFrame, k: int, digits: int, reach: float) -> DataFrame:
+    """The nearest nodes of each class in every share that it can have neighbours in, no farther than those it has."""
+    spark, classes = nodes.sparkSession, int(cells.sizes.sum())
+    places = cells.shares()
+    shares = places[-1][1] + places[-1][3]
+    # Enough groups to keep all cores busy, unless they would be tiny.
+    lefts = max(-(-classes // _SHARE_CLASSES), min(-(-classes // _ROWS_AT_ONCE), -(-3 * spark.sparkContext.defaultParallelism // shares)))
+    placed = F.broadcast(spark.createDataFrame(places, "cell int, share int, place int, parts int"))
+    every = F.explode(F.sequence(F.lit(0), F.lit(lefts - 1))).alias("l")
+    rights = nodes.join(placed, "cell").select(
+        "node_id", "vec", "place", (F.col("share") + F.pmod(F.xxhash64("node_id"), F.col("parts"))).cast("int").alias("share"), every
+    )
+    asking = cells.toward(bounded, k, reach).withColumn("l", F.pmod(F.xxhash64("class_id"), F.lit(lefts)).cast("int"))
+    # Few bytes take long to compare, so the number of tasks follows the groups and not the size.
+    group = (2 * lefts * shares, "share", "l")
+    return asking.repartition(*group).groupBy("share", "l").cogroup(rights.repartition(*group).groupBy("share", "l")).applyInPandas(_nearest(k, digits), _PAIR_SCHEMA)
+
 
 def _meet(left: DataFrame, right: DataFrame, compare: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], block_rows: int) -> DataFrame:
     """What ``compare`` returns for the classes of ``left`` and the nodes of ``right`` in every ring. Large rings meet in blocks."""
@@ -214,14 +319,14 @@ def _lists(classes: DataFrame, reps: DataFrame, k: int, digits: int, block_rows:
     cells, placed = _Cells.of(classes, k, block_rows)
     home = write_and_read(cells.with_rings(placed))
     nodes = write_and_read(reps.select("class_id", "node_id").join(home, "class_id"))
-    best = _block_top(k, digits)
-    own = write_and_read(_top_per_class(_meet(home, nodes, best, block_rows), k))
+    own = write_and_read(_top_per_class(_meet(home, nodes, _nearest(k, digits), block_rows), k))
     # Similarities are compared rounded, so equal ones may lie a little beyond.
-    worst = F.when(F.count(F.lit(1)) > k, F.acos(F.greatest(F.min("similarity") - 2 * 10**-digits, F.lit(-1.0))))
-    bounds = own.groupBy("class_id").agg(worst.alias("bound"))
-    wanted = write_and_read(cells.within(home.join(bounds, "class_id", "left").select("class_id", "vec", "bound"), k, reach))
-    found = write_and_read(_top_per_class(_best_of(_meet(wanted, nodes, best, block_rows).unionByName(own)).unionByName(lists), k))
-    discard(placed, own, home, nodes, wanted)
+    bounds = own.groupBy("class_id").agg(F.when(F.count(F.lit(1)) > k, F.min("similarity")).alias("least"))
+    bound = F.acos(F.greatest(F.col("least") - 2 * 10**-digits, F.lit(-1.0))).alias("bound")
+    bounded = home.join(bounds, "class_id", "left").select("class_id", "vec", "least", bound)
+    met = _meet_in_shares(cells, bounded, nodes, k, digits, reach)
+    found = write_and_read(_top_per_class(_best_of(met.unionByName(own)).unionByName(lists), k))
+    discard(placed, own, home, nodes)
     return found
 
 

@@ -55,6 +55,24 @@ def test_compared_pairs_grow_slower_than_the_square(spark):
     assert compared[1] < 4 * compared[0]  # per class; the input grows eightfold
 
 
+def test_a_class_is_sent_once_to_each_share_of_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "_SHARE_NODES", 150)
+    monkeypatch.setattr(neighbors, "_SHARE_CLASSES", 200)
+    x = np.vstack([_vectors(400, 400), _vectors(300, 1, seed=2)])  # the last ones fill cells larger than a share
+    sent, toward = [], neighbors._Cells.toward
+
+    def counted(cells, *args):
+        out = toward(cells, *args)
+        sent.append((out.count(), out.select("class_id", "share").distinct().count(), out.select("share").distinct().count()))
+        return out
+
+    monkeypatch.setattr(neighbors._Cells, "toward", counted)
+    got = {(a, round(s, 5)) for a, _, s in neighbors.knn(_frame(spark, x), block_rows=64).collect()}
+    assert got == {(a, round(s, 5)) for a, _, s in _all_pairs(x, 5)}
+    (rows, once, shares), = sent
+    assert rows == once <= len(x) * shares and 5 <= shares <= 12
+
+
 def test_groups_join_all_alike_pairs(spark):
     rng = np.random.default_rng(9)
     base = _vectors(30, 30)
