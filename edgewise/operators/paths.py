@@ -1,45 +1,39 @@
 """Fewest-hop and cheapest paths by searches that settle distances first and read off the path last.
 
-A plain breadth-first search needs one Spark round per level, so a network
-with a diameter of hundreds pays hundreds of rounds. Before searching, a
-shortcut table is built by doubling: ``E_2k`` holds, for every pair within
-``2k`` hops, the fewest hops, computed as ``E_k`` joined with itself. Doubling
-stops at ``max_hops`` or as soon as the next table would exceed
-``max_growth`` times the edge count; that bound is checked beforehand
-from the exact number of two-step paths (the sum over nodes of in-degree
-times out-degree), so a hub never makes the table explode.
-
-Each round then joins the current frontier (all nodes at the deepest level
-reached) with the shortcut table and settles every node up to ``K`` levels
-further in one step. The next frontier is the set of nodes exactly ``K`` levels
-further, as every deeper node has a shortest path through them. Only ids of the
-frontier are broadcast, and each node is in one frontier at most; tables that
-grow with the network are shuffled.
+A plain search needs one Spark round per hop, so a network with a diameter of
+hundreds pays hundreds of rounds. Here nodes that lie near each other are
+gathered in regions first. A round searches every region that was entered anew
+on its own, all of them at once, and passes on only what crosses a border. So the
+number of rounds follows the regions on the way, not the hops, and between rounds
+only nodes at borders are kept. A last pass settles all nodes of the regions.
+
+Regions only decide how fast a search is, never what it finds. They grow with the
+square root of the network, and one with very many links is dealt out by node.
 
 A path is found from the distances to its target: at every node the smallest
 neighbour that is one step nearer comes next, which makes the whole sequence the
-lexicographically smallest one. These steps are followed by doubling, too, so a
+lexicographically smallest one. These steps are followed by doubling, so a
 path of a thousand stops takes ten rounds.
 
-Several searches that differ only in which node is closed run as one plain
-search keyed by scenario, so closing each stop of a route costs one pass.
+Closing each stop of a route in turn takes one search, too. The way around a closed
+stop leaves the route before it and comes back after it, so the search starts at all
+stops at once. Of the ways to a node it keeps those that leave earlier or are shorter.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import heapq
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgewise.operators.iterate import RoundLimitExceeded, discard, materialize, shuffled
+from edgewise.operators.iterate import RoundLimitExceeded, discard, materialize, shuffled, write_and_read
 
-_COMPACT_EVERY = 16
 _EMPTY_PATHS = "source_id long, target_id long, total_cost double, node_ids array<long>"
-#: Up to so many nodes of a frontier are sent to every task; larger ones are shuffled.
-_BROADCAST_NODES = 100_000
-
-
-def _moving(frontier: DataFrame, nodes: int) -> DataFrame:
-    return F.broadcast(frontier) if nodes <= _BROADCAST_NODES else shuffled(frontier)
+#: A region with more links than this is dealt out by node.
+_REGION_LINKS = 400_000
 
 
 def _prepare(edges: DataFrame) -> DataFrame:
@@ -76,36 +70,159 @@ def shortcuts(edges: DataFrame, *, max_hops: int = 8, max_growth: float = 16.0)
     return cur, k
 
 
-def _levels(edges: DataFrame, start: int, *, until: int | None = None, max_levels: int, max_hops: int) -> tuple[DataFrame, int | None]:
-    """``(node_id, hops)`` of what ``start`` reaches, and the hops to ``until``.
+def _regions(edges: DataFrame, reach: int) -> DataFrame:
+    """``(node_id, region)`` of every end of an edge; nodes of a region mostly lie near each other.
 
-    The search ends once ``until`` is reached; all nodes nearer than it are then among the rows.
+    Every node joins the one with the smallest hash within ``reach`` steps. The groups
+    are gathered in the same way, until there are few of them.
     """
-    table, k = shortcuts(_prepare(edges), max_hops=max_hops)
-    frontier, nodes = materialize(edges.sparkSession.createDataFrame([(start,)], "node_id long")), 1
-    reached = frontier.select("node_id", F.lit(0).alias("hops"))
-    level = 0
+    ends = edges.select(F.col("src").alias("node_id"), F.col("dst").alias("near"))
+    both = ends.unionByName(ends.select(F.col("near").alias("node_id"), F.col("node_id").alias("near")))
+    links = write_and_read(both.unionByName(both.select("node_id", F.col("node_id").alias("near"))).distinct())
+    member, nodes, before = None, 0, None
     while True:
-        if level > max_levels:
-            raise RoundLimitExceeded(f"search did not finish within {max_levels} levels")
-        settled = materialize(
-            table.join(_moving(frontier.withColumnRenamed("node_id", "src"), nodes), "src")
-            .groupBy(F.col("dst").alias("node_id"))
-            .agg((F.min("d") + F.lit(level)).cast("int").alias("hops"))
-            .join(shuffled(reached.select("node_id")), "node_id", "left_anti")
+        lead = links.where("node_id = near").select("node_id", F.struct(F.xxhash64("node_id"), F.col("node_id").alias("region")).alias("lead"))
+        for _ in range(reach):
+            lead = links.join(shuffled(lead.withColumnRenamed("node_id", "near")), "near").groupBy("node_id").agg(F.min("lead").alias("lead"))
+        lead = write_and_read(lead.select("node_id", "lead.region"))
+        size = lead.agg(F.count(F.lit(1)).alias("nodes"), F.count_distinct("region").alias("regions")).first()
+        nodes = nodes or size["nodes"]
+        part = lead.withColumnRenamed("node_id", "part")
+        member = lead if member is None else write_and_read(
+            member.withColumnRenamed("region", "part").join(shuffled(part), "part").select("node_id", "region")
         )
-        level += k
-        row = settled.agg(
-            F.count(F.lit(1)).alias("n"), F.count_if(F.col("hops") == level).alias("last"),
-            F.min(F.when(F.col("node_id") == F.lit(until), F.col("hops"))).alias("found"),
+        if (4 * size["regions"]) ** 2 <= nodes or size["regions"] == before:
+            return member
+        before = size["regions"]
+        links = write_and_read(
+            links.join(shuffled(lead), "node_id").join(shuffled(lead.withColumnsRenamed({"node_id": "near", "region": "to"})), "near")
+            .select(F.col("region").alias("node_id"), F.col("to").alias("near")).distinct()
+        )
+
+
+def _explored(links: pd.DataFrame, entries: pd.DataFrame) -> list[tuple[int, int, int, int]]:
+    """``(node_id, origin, cost, hops)`` of what the entries reach over links that start in their region.
+
+    A node is reached again at a higher cost only from a smaller origin.
+    """
+    links = links.sort_values("src")
+    starts, first, many = np.unique(links["src"].to_numpy(), return_index=True, return_counts=True)
+    onward = {node: range(i, i + n) for node, i, n in zip(starts.tolist(), first.tolist(), many.tolist())}
+    ends, costs = links["dst"].tolist(), links["cost"].tolist()
+    least: dict[int, int] = {}
+    found = []
+    waiting = list(zip(*(entries[c].tolist() for c in ("cost", "hops", "origin", "node_id"))))
+    heapq.heapify(waiting)
+    while waiting:
+        cost, hops, origin, node = heapq.heappop(waiting)
+        if node not in least or origin < least[node]:
+            least[node] = origin
+            found.append((node, origin, cost, hops))
+            for i in onward.get(node, ()):
+                if ends[i] not in least or origin < least[ends[i]]:
+                    heapq.heappush(waiting, (cost + costs[i], hops + 1, origin, ends[i]))
+    return found
+
+
+def _search(links: DataFrame, entries: DataFrame, inside: bool, until: int | None = None) -> DataFrame:
+    """``(node_id, region, origin, cost, hops)`` found from the entries, region by region.
+
+    With ``inside`` for the nodes of the regions themselves, else for those behind their borders and ``until``.
+    """
+    columns = ["node_id", "origin", "cost", "hops", "region"]
+
+    def run(key: tuple, links: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
+        beyond = links[links["dst_region"] != key[0]]
+        region = dict(zip(beyond["dst"].tolist(), beyond["dst_region"].tolist()))
+        found = _explored(links, entries) if len(entries) else []
+        rows = [
+            (*label, region.get(label[0], key[0])) for label in found
+            if (label[0] not in region if inside else label[0] in region or label[0] == until)
+        ]
+        return pd.DataFrame(rows, columns=columns, dtype="int64")
+
+    schema = ", ".join(f"{c} long" for c in columns)
+    return links.groupBy("region").cogroup(entries.drop("fresh").groupBy("region")).applyInPandas(run, schema)
+
+
+def _in_regions(edges: DataFrame, reach: int) -> tuple[DataFrame, DataFrame]:
+    """``(node_id, region)``, and ``(region, src, dst, cost, dst_region)`` where the region is that of ``src``."""
+    member = _regions(edges, reach)
+    # Of a region with very many links, every part is a region of its own.
+    parts = (
+        edges.join(shuffled(member.withColumnRenamed("node_id", "src")), "src")
+        .groupBy("region").agg(F.ceil(F.count(F.lit(1)) / _REGION_LINKS).alias("parts"))
+    )
+    part = F.when(F.col("parts") > 1, F.xxhash64("region", F.pmod(F.xxhash64("node_id"), "parts"))).otherwise(F.col("region"))
+    member = write_and_read(member.join(shuffled(parts), "region", "left").select("node_id", part.alias("region")))
+    links = (
+        edges.join(shuffled(member.withColumnRenamed("node_id", "src")), "src")
+        .join(shuffled(member.withColumnsRenamed({"node_id": "dst", "region": "dst_region"})), "dst")
+    )
+    return member, write_and_read(links.select("region", "src", "dst", "cost", "dst_region"))
+
+
+def _distances(edges: DataFrame, starts: DataFrame, *, until: int | None = None, max_rounds: int, reach: int) -> tuple[DataFrame, tuple[int, int] | None]:
+    """``(node_id, origin, cost, hops)`` of what the starts reach, and the cost and hops to ``until``.
+
+    ``edges``: distinct (src, dst, cost); ``starts``: (node_id, origin, cost, hops). The least cost counts,
+    then the fewest hops. A node has further rows for ways that cost more but have a smaller origin. With
+    ``until``, nodes that cost more than it may be missing or have too high a cost.
+    """
+    member, links = _in_regions(edges, reach)
+    columns = ["node_id", "region", "origin", "cost", "hops", "fresh"]
+    cheaper = Window.partitionBy("node_id").orderBy("cost", "hops", "origin", "fresh").rowsBetween(Window.unboundedPreceding, -1)
+    entries = write_and_read(
+        starts.join(shuffled(member), "node_id", "left")
+        .withColumns({"region": F.coalesce("region", "node_id"), "fresh": F.lit(True)}).select(columns)
+    )
+    for _ in range(max_rounds):
+        state = entries.agg(
+            F.count_if("fresh").alias("fresh"), F.min(F.when(F.col("node_id") == F.lit(until), F.struct("cost", "hops"))).alias("found")
         ).first()
-        if row["n"]:
-            reached = reached.unionByName(settled)
-        if not row["last"] or row["found"] is not None:
-            return reached, row["found"]
-        if (level // k) % _COMPACT_EVERY == 0:
-            reached = materialize(reached)
-        frontier, nodes = settled.where(F.col("hops") == level).select("node_id"), row["last"]
+        if not state["fresh"]:
+            break
+        active = entries.where("fresh").select("region").distinct()
+        offers = _search(
+            links.join(shuffled(active), "region", "left_semi"), entries.join(shuffled(active), "region", "left_semi"), False, until
+        ).withColumn("fresh", ~F.col("node_id").eqNullSafe(F.lit(until)))
+        if state["found"] is not None:
+            offers = offers.where(F.col("cost") <= state["found"]["cost"])
+        old, entries = entries, write_and_read(
+            entries.withColumn("fresh", F.lit(False)).unionByName(offers)
+            .withColumn("smallest", F.min("origin").over(cheaper))
+            .where("smallest IS NULL OR origin < smallest").select(columns)
+        )
+        discard(old)
+    else:
+        raise RoundLimitExceeded(f"distances still fall after {max_rounds} rounds")
+    settled = write_and_read(_search(links, entries, True).select("node_id", "origin", "cost", "hops"))
+    discard(links, entries, member)
+    return settled, state["found"] and (state["found"]["cost"], state["found"]["hops"])
+
+
+def _start(edges: DataFrame, node: int) -> DataFrame:
+    return edges.sparkSession.createDataFrame([(node, 0, 0, 0)], "node_id long, origin long, cost long, hops long")
+
+
+def _route(edges: DataFrame, source: int, target: int, max_rounds: int, reach: int) -> tuple[int, int, DataFrame] | None:
+    """Cost, hops and nodes of the best route over distinct ``edges`` (src, dst, cost), None without one."""
+    back = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "cost")
+    left, found = _distances(back, _start(back, target), until=source, max_rounds=max_rounds, reach=reach)
+    if found is None:
+        return None
+    cost, hops = found
+    left = left.where(F.col("cost") <= cost)
+    before = left.select(F.col("node_id").alias("src"), F.col("cost").alias("total"), "hops")
+    after = left.select(F.col("node_id").alias("dst"), F.col("cost").alias("rest"), (F.col("hops") + 1).alias("hops"))
+    onward = (
+        edges.join(shuffled(before), "src")
+        .join(shuffled(after), ["dst", "hops"])
+        .where(F.col("total") == F.col("cost") + F.col("rest"))
+        .groupBy(F.col("src").alias("node_id"))
+        .agg(F.min("dst").alias("next"))
+    )
+    return cost, hops, _followed(onward, source, hops)
 
 
 def _followed(onward: DataFrame, start: int, steps: int) -> DataFrame:
@@ -129,13 +246,14 @@ def shortest_path(
     source: int,
     target: int,
     *,
-    max_levels: int = 100_000,
-    max_hops: int = 8,
+    max_rounds: int = 100_000,
+    max_hops: int = 2,
 ) -> DataFrame:
     """One row (source_id, target_id, total_cost, node_ids) when ``target`` is reachable, else none.
 
     ``nodes``: (node_id); ``edges``: (src, dst), directed, each costing 1.
-    Ties go to the lexicographically smallest id sequence.
+    Ties go to the lexicographically smallest id sequence. ``max_hops`` is how far
+    nodes look for the region that they join; it changes the time only.
     """
     spark = nodes.sparkSession
     ids = nodes.select(F.col("node_id").cast("long").alias("node_id"))
@@ -144,21 +262,12 @@ def shortest_path(
         return spark.createDataFrame([], _EMPTY_PATHS)
     if source == target:
         return spark.createDataFrame([(source, target, 0.0, [source])], _EMPTY_PATHS)
-    edges = materialize(edges.select(F.col("src").cast("long").alias("src"), F.col("dst").cast("long").alias("dst")))
-    back = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    left, hops = _levels(back, target, until=source, max_levels=max_levels, max_hops=max_hops)
-    if hops is None:
+    route = _route(_prepare(edges).withColumn("cost", F.lit(1).cast("long")), source, target, max_rounds, max_hops)
+    if route is None:
         return spark.createDataFrame([], _EMPTY_PATHS)
-    left = materialize(left.where(F.col("hops") <= hops))
-    onward = (
-        edges.join(shuffled(left.select(F.col("node_id").alias("src"), "hops")), "src")
-        .join(shuffled(left.select(F.col("node_id").alias("dst"), (F.col("hops") + 1).alias("hops"))), ["dst", "hops"])
-        .groupBy(F.col("src").alias("node_id"))
-        .agg(F.min("dst").alias("next"))
-    )
-    return _followed(onward, source, hops).select(
+    return route[2].select(
         F.lit(source).cast("long").alias("source_id"), F.lit(target).cast("long").alias("target_id"),
-        F.lit(float(hops)).alias("total_cost"), "node_ids",
+        F.lit(float(route[1])).alias("total_cost"), "node_ids",
     )
 
 
@@ -168,105 +277,56 @@ def cheapest_path(
     """One row (source_id, target_id, total_cost, node_ids) when ``target`` is reachable, else none.
 
     ``edges``: (src, dst, cost) with costs of zero or more. Fewer edges win among
-    equal costs, then the lexicographically smallest id sequence. Each round
-    passes on the labels that improved in the round before, unless they already
-    cost more than the best route found to the target.
+    equal costs, then the lexicographically smallest id sequence.
     """
     spark = nodes.sparkSession
+    empty = "source_id long, target_id long, total_cost long, node_ids array<long>"
     found = nodes.where(F.col("node_id").isin(source, target)).select("node_id").distinct().count()
     if found < (1 if source == target else 2):
-        return spark.createDataFrame([], "source_id long, target_id long, total_cost long, node_ids array<long>")
+        return spark.createDataFrame([], empty)
+    if source == target:
+        return spark.createDataFrame([(source, target, 0, [source])], empty)
     steps = materialize(
         edges.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.min("cost").cast("long").alias("cost"))
     )
-    # Cost and edges from each node to the target.
-    labels = materialize(spark.createDataFrame([(target, (0, 0), True)], "node_id long, best struct<cost:long,hops:int>, fresh boolean"))
-    for _ in range(max_rounds):
-        moving = labels.where("fresh")
-        state = labels.agg(F.count_if("fresh").alias("fresh"), F.min(F.when(F.col("node_id") == source, F.col("best"))).alias("best")).first()
-        if not state["fresh"]:
-            break
-        if state["best"] is not None:
-            moving = moving.where(F.col("best.cost") <= state["best"]["cost"])
-        offers = (
-            steps.join(_moving(moving.select(F.col("node_id").alias("dst"), "best"), state["fresh"]), "dst")
-            .groupBy(F.col("src").alias("node_id"))
-            .agg(F.min(F.struct((F.col("best.cost") + F.col("cost")).alias("cost"), (F.col("best.hops") + 1).alias("hops"))).alias("offer"))
-        )
-        better = F.col("offer").isNotNull() & (F.col("best").isNull() | (F.col("offer") < F.col("best")))
-        old, labels = labels, materialize(
-            labels.select("node_id", "best").join(offers, "node_id", "full").select(
-                "node_id", F.when(better, F.col("offer")).otherwise(F.col("best")).alias("best"), better.alias("fresh")
-            )
-        )
-        discard(old)
-    else:
-        raise RoundLimitExceeded(f"routes still improve after {max_rounds} rounds")
-    if state["best"] is None:
-        return spark.createDataFrame([], "source_id long, target_id long, total_cost long, node_ids array<long>")
-    before = labels.select(F.col("node_id").alias("src"), F.col("best.cost").alias("total"), F.col("best.hops").alias("hops"))
-    after = labels.select(F.col("node_id").alias("dst"), F.col("best.cost").alias("rest"), (F.col("best.hops") + 1).alias("hops"))
-    onward = (
-        steps.join(shuffled(before.where(F.col("total") <= state["best"]["cost"])), "src")
-        .join(shuffled(after), ["dst", "hops"])
-        .where(F.col("total") == F.col("cost") + F.col("rest"))
-        .groupBy(F.col("src").alias("node_id"))
-        .agg(F.min("dst").alias("next"))
-    )
-    return _followed(onward, source, state["best"]["hops"]).select(
+    route = _route(steps, source, target, max_rounds, 2)
+    if route is None:
+        return spark.createDataFrame([], empty)
+    return route[2].select(
         F.lit(source).cast("long").alias("source_id"), F.lit(target).cast("long").alias("target_id"),
-        F.lit(state["best"]["cost"]).cast("long").alias("total_cost"), "node_ids",
+        F.lit(route[0]).cast("long").alias("total_cost"), "node_ids",
     )
 
 
 def hop_distances(
-    nodes: DataFrame, edges: DataFrame, source: int, *, max_levels: int = 100_000, max_hops: int = 8
+    nodes: DataFrame, edges: DataFrame, source: int, *, max_rounds: int = 100_000, max_hops: int = 2
 ) -> DataFrame:
     """(node_id, hops) for every node reachable from ``source``, the source at 0."""
     spark = nodes.sparkSession
     if nodes.where(F.col("node_id") == source).isEmpty():
         return spark.createDataFrame([], "node_id long, hops int")
-    return _levels(edges, source, max_levels=max_levels, max_hops=max_hops)[0]
+    roads = _prepare(edges).withColumn("cost", F.lit(1).cast("long"))
+    return _distances(roads, _start(roads, source), max_rounds=max_rounds, reach=max_hops)[0].select("node_id", F.col("hops").cast("int").alias("hops"))
 
 
-def hops_with_closures(
-    nodes: DataFrame, edges: DataFrame, source: int, target: int, closed: DataFrame, *, max_levels: int = 100_000
-) -> DataFrame:
-    """Fewest hops from ``source`` to ``target`` once per closed node, in one search.
+def hops_with_closures(edges: DataFrame, route: DataFrame, *, max_rounds: int = 100_000, max_hops: int = 2) -> DataFrame:
+    """``(closed_id, hops)``: fewest hops between the ends of ``route`` with one of its inner stops closed.
 
-    ``closed``: (scenario, closed_id). Returns (scenario, hops) for the
-    scenarios in which the target stays reachable. Shortcuts are not used
-    here, as each scenario removes a different node from the network.
+    ``route``: one row with the ``node_ids`` of a path of fewest hops. Stops that cut the
+    ends apart have no row.
     """
-    spark = nodes.sparkSession
-    e = _prepare(edges)
-    sc = closed.select("scenario", F.col("closed_id").cast("long").alias("closed_id"))
-    sc = materialize(sc.where(F.col("closed_id") != F.lit(source)))
-    frontier = materialize(sc.select("scenario", "closed_id", F.lit(source).cast("long").alias("node_id")))
-    visited = frontier.select("scenario", "node_id")
-    results = None
-    level = 0
-    while not frontier.isEmpty():
-        level += 1
-        if level > max_levels:
-            raise RoundLimitExceeded(f"search did not finish within {max_levels} levels")
-        nxt = (
-            frontier.join(shuffled(e), frontier["node_id"] == e["src"])
-            .where(F.col("dst") != F.col("closed_id"))
-            .select("scenario", "closed_id", F.col("dst").alias("node_id"))
-            .distinct()
-            .join(shuffled(visited), ["scenario", "node_id"], "left_anti")
-        )
-        step = materialize(nxt)
-        hit = materialize(step.where(F.col("node_id") == F.lit(target)).select("scenario", F.lit(level).alias("hops")))
-        results = hit if results is None else materialize(results.unionByName(hit))
-        # Scenarios that reached the target stop searching.
-        old_frontier, old_visited = frontier, visited
-        frontier = materialize(step.join(hit, "scenario", "left_anti"))
-        visited = materialize(visited.unionByName(frontier.select("scenario", "node_id")))
-        discard(old_frontier, step)
-        if level > 1:
-            discard(old_visited)
-    if results is None:
-        return spark.createDataFrame([], "scenario string, hops int")
-    return results
+    roads = _prepare(edges).withColumn("cost", F.lit(1).cast("long"))
+    stops = materialize(route.select(F.posexplode("node_ids").alias("position", "node_id"), (F.size("node_ids") - 1).alias("length")))
+    on = lambda end: shuffled(stops.select(F.col("node_id").alias(end), F.col("position").cast("long").alias("origin")))
+    # A way around never uses the route itself between leaving it and coming back.
+    away = write_and_read(roads.join(on("src"), "src", "left_anti"))
+    starts = roads.join(on("src"), "src").join(on("dst"), "dst", "left_anti").select(
+        F.col("dst").alias("node_id"), "origin", (F.col("origin") + 1).alias("cost"), (F.col("origin") + 1).alias("hops")
+    )
+    found, _ = _distances(away, starts, max_rounds=max_rounds, reach=max_hops)
+    around = (
+        found.join(shuffled(stops), "node_id").where("origin + 1 < position")
+        .select((F.col("hops") + F.col("length") - F.col("position")).alias("hops"), F.explode(F.sequence(F.col("origin") + 1, F.col("position") - F.lit(1).cast("long"))).alias("position"))
+        .groupBy("position").agg(F.min("hops").cast("int").alias("hops"))
+    )
+    return stops.join(shuffled(around), "position").select(F.col("node_id").alias("closed_id"), "hops")

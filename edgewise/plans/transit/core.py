@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from edgewise.functions.columns import trimmed
 from edgewise.graph import Graph
 from edgewise.operators import paths
+from edgewise.operators.iterate import materialize, shuffled
 from edgewise.operators.weak_points import weak_points
 
 
@@ -26,8 +27,8 @@ def network(stations: DataFrame, links: DataFrame) -> Graph:
     ids = stations.select("station_id")
     edges = (
         links.select(F.col("source_station_id").alias("src"), F.col("target_station_id").alias("dst"))
-        .join(ids.withColumnRenamed("station_id", "src"), "src", "left_semi")
-        .join(ids.withColumnRenamed("station_id", "dst"), "dst", "left_semi")
+        .join(shuffled(ids.withColumnRenamed("station_id", "src")), "src", "left_semi")
+        .join(shuffled(ids.withColumnRenamed("station_id", "dst")), "dst", "left_semi")
         .where(F.col("src") != F.col("dst"))
         .distinct()
         .withColumn("rel_type", F.lit("GOES_TO"))
@@ -85,7 +86,7 @@ def decode_path(stations: DataFrame, path: DataFrame) -> DataFrame:
     names = stations.select("station_id", trimmed("station_name").alias("station_name"))
     stops = path.select(F.posexplode("node_ids").alias("position", "station_id"))
     return (
-        stops.join(names, "station_id", "left")
+        stops.join(shuffled(names), "station_id", "left")
         .select(F.col("position").cast("int").alias("position"), "station_id", "station_name")
         .orderBy("position")
     )
@@ -112,7 +113,7 @@ def reroute_after_closure(
     st2, lk2 = exclude_nodes(stations, links, [closed_id])
     closed = shortest_path(st2, lk2, src, dst).withColumn("scenario", F.lit("closed"))
     both = base.unionByName(closed)
-    stops = both.select("scenario", F.posexplode("node_ids").alias("pos", "station_id")).join(names, "station_id", "left")
+    stops = both.select("scenario", F.posexplode("node_ids").alias("pos", "station_id")).join(shuffled(names), "station_id", "left")
     named = stops.groupBy("scenario").agg(
         F.sort_array(F.collect_list(F.struct("pos", "station_name"))).alias("s")
     )
@@ -126,16 +127,16 @@ def reroute_after_closure(
 
 def closure_sensitivity(stations: DataFrame, links: DataFrame, source_id: int, target_id: int) -> DataFrame:
     """For each inner stop of the route, the route length once that stop closes."""
-    base = shortest_path(stations, links, source_id, target_id)
+    g = network(stations, links)
+    edges = materialize(g.edges)
+    base = materialize(paths.shortest_path(g.nodes, edges, source_id, target_id))
     inner = base.select(
         F.col("total_cost").cast("int").alias("baseline_hops"),
         F.explode(F.slice("node_ids", 2, F.greatest(F.size("node_ids") - 2, F.lit(0)))).alias("closed_station_id"),
     )
-    g = network(stations, links)
-    scenarios = inner.select(F.col("closed_station_id").cast("string").alias("scenario"), F.col("closed_station_id").alias("closed_id"))
-    hops = paths.hops_with_closures(g.nodes, g.edges, source_id, target_id, scenarios)
+    hops = paths.hops_with_closures(edges, base).withColumnRenamed("closed_id", "closed_station_id")
     return (
-        inner.join(hops, inner["closed_station_id"].cast("string") == hops["scenario"], "left")
+        inner.join(shuffled(hops), "closed_station_id", "left")
         .select(
             "closed_station_id",
             "baseline_hops",
@@ -151,8 +152,8 @@ def weighted_route(stations: DataFrame, links: DataFrame, source_id: int, target
     timed = (
         links.where(F.col("travel_seconds") >= 0)
         .select(F.col("source_station_id").alias("src"), F.col("target_station_id").alias("dst"), F.col("travel_seconds").alias("cost"))
-        .join(ids.withColumnRenamed("station_id", "src"), "src", "left_semi")
-        .join(ids.withColumnRenamed("station_id", "dst"), "dst", "left_semi")
+        .join(shuffled(ids.withColumnRenamed("station_id", "src")), "src", "left_semi")
+        .join(shuffled(ids.withColumnRenamed("station_id", "dst")), "dst", "left_semi")
     )
     route = paths.cheapest_path(ids.withColumnRenamed("station_id", "node_id"), timed, source_id, target_id)
     return route.withColumnRenamed("total_cost", "total_seconds")
@@ -175,16 +176,17 @@ def default_ends(stations: DataFrame, links: DataFrame) -> tuple[int, int] | Non
     g = network(stations, links)
     unique = _named_alone(stations)
     # Whoever reaches a station in two hops or more has one exactly two hops away.
-    a = g.edges.select(F.col("src").alias("station_id"), F.col("dst").alias("via"))
-    b = g.edges.select(F.col("src").alias("via"), F.col("dst").alias("end"))
-    two = a.join(b, "via").where(F.col("station_id") != F.col("end")).select("station_id", "end")
-    far = two.join(a.withColumnRenamed("via", "end"), ["station_id", "end"], "left_anti")
-    starts = unique.join(far, "station_id", "left_semi").select("station_id")
+    edges = materialize(g.edges)
+    a = edges.select(F.col("src").alias("station_id"), F.col("dst").alias("via"))
+    b = edges.select(F.col("src").alias("via"), F.col("dst").alias("end"))
+    two = a.join(shuffled(b), "via").where(F.col("station_id") != F.col("end")).select("station_id", "end")
+    far = two.join(shuffled(a.withColumnRenamed("via", "end")), ["station_id", "end"], "left_anti")
+    starts = materialize(unique.join(shuffled(far), "station_id", "left_semi").select("station_id"))
     row = starts.agg(F.min("station_id").alias("source")).first()
     while row["source"] is not None:
         source = int(row["source"])
-        reached = hop_distances(stations, links, source).where(F.col("hops") >= 2)
-        end = reached.join(unique, "station_id").orderBy(F.col("hops").desc(), "station_id").first()
+        reached = paths.hop_distances(g.nodes, edges, source).where(F.col("hops") >= 2).withColumnRenamed("node_id", "station_id")
+        end = reached.join(shuffled(unique), "station_id").orderBy(F.col("hops").desc(), "station_id").first()
         if end is not None:
             return source, int(end["station_id"])
         row = starts.where(F.col("station_id") > source).agg(F.min("station_id").alias("source")).first()
