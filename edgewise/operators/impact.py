@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from edgewise.operators.components import strongly_connected_components
 from edgewise.operators.iterate import RoundLimitExceeded, discard, shuffled, write_and_read
 
-_STEPS_AT_ONCE = 3
-
 
 def reachable_pairs(edges: DataFrame, *, max_rounds: int = 64) -> DataFrame:
     """All ``(src, dst)`` with a way from one to the other, for a graph without loops."""
@@ -46,7 +44,7 @@ def downstream_counts(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return parts.join(shuffled(total), "scc_id").select("node_id", "downstream_count")
 
 
-def starving_pairs(nodes: DataFrame, edges: DataFrame, *, max_rounds: int = 10_000) -> DataFrame:
+def starving_pairs(nodes: DataFrame, edges: DataFrame, *, max_rounds: int = 30_000) -> DataFrame:
     """``(node_id, cause)``: nodes that no entry reaches once ``cause`` is gone, each node itself included.
 
     Entries are nodes without an edge to them. Nodes that none reaches have no rows.
@@ -66,10 +64,8 @@ def starving_pairs(nodes: DataFrame, edges: DataFrame, *, max_rounds: int = 10_0
     mark = lambda df: tuple(df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node_id", "cause"))).first())
     state, last = entries, mark(entries)
     for _ in range(max_rounds):
-        new = state
-        for _ in range(_STEPS_AT_ONCE):
-            new = step(new)
-        new = write_and_read(new)
+        # A step uses the one before it several times, so a plan of several steps would multiply.
+        new = write_and_read(step(state))
         if state is not entries:
             discard(state)
         state, now = new, mark(new)

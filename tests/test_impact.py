@@ -2,6 +2,7 @@
 
 import random
 
+from edgewise.operators import impact
 from edgewise.operators.impact import failure_impact
 from edgewise.plans.plant import jobs
 from tests.helpers import data_dir
@@ -46,3 +47,18 @@ def test_outage_impact_of_a_plant(spark, data_root):
     feeds = [(r["src_machine_id"], r["dst_machine_id"]) for r in jobs.merge_feed_edges(spark, src).collect()]
     machines = {r["machine_id"] for r in jobs.merge_machine_nodes(spark, src).collect()}
     assert {tuple(r) for r in jobs.machine_outage_impact(spark, src).collect()} == _one_by_one(machines, feeds)
+
+
+def test_plans_of_rounds_stay_small(spark, monkeypatch):
+    joins, write = [], impact.write_and_read
+
+    def noted(df):
+        joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join"))
+        return write(df)
+
+    monkeypatch.setattr(impact, "write_and_read", noted)
+    nodes = spark.range(9).withColumnRenamed("id", "node_id")
+    edges = spark.createDataFrame([(i, i + 1) for i in range(8)], "src long, dst long")
+    assert impact.starving_pairs(nodes, edges).count() == 45
+    # Every task reports on each part of its plan, so large plans send much to the driver.
+    assert max(joins) <= 6
