@@ -1,6 +1,9 @@
 """Nearest neighbours over the pivot index against comparing all pairs."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from edgewise.operators import neighbors
@@ -87,3 +90,14 @@ def test_groups_join_all_alike_pairs(spark):
     want = {(i, int(g)) for i, g in enumerate(group) if (group == g).sum() > 1}
     for block_rows in (8, 1024):
         assert {tuple(r) for r in neighbors.alike_groups(_frame(spark, x), block_rows=block_rows).collect()} == want
+
+
+def test_finding_cells_takes_little_memory():
+    x = _vectors(10_000, 50)
+    batch = pa.record_batch([pa.array(range(len(x))), pa.array(x.tolist())], ["class_id", "vec"])
+    cells = neighbors._Cells(neighbors._unit(_vectors(2048, 2048)))
+    tracemalloc.start()
+    placed = sum(len(part) for part in cells._place(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert placed == len(x) and peak < 100e6
